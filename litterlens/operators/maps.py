@@ -88,18 +88,22 @@ def heatmap_points(images: DataFrame, as_of: datetime, period: str | None = "all
                        F.lit(1.0).alias("weight"))
 
 
-def _heat_cells(points: DataFrame, zoom: int) -> DataFrame:
+def _heat_cells_by(points: DataFrame, zoom: int, keys: list[str]) -> DataFrame:
     cx, cy = mercator_cell(F.col("lat"), F.col("lng"), zoom, HEAT_PX)
     scale = 2.0 ** (-min(max(HEAT_FULL_ZOOM - zoom, 0), 12))
-    cells = (points.select(cx.alias("cx"), cy.alias("cy"), "lat", "lng", "weight")
-             .groupBy("cx", "cy")
+    cells = (points.select(*keys, cx.alias("cx"), cy.alias("cy"), "lat", "lng", "weight")
+             .groupBy(*keys, "cx", "cy")
              .agg(F.sum("weight").alias("weight"), F.avg("lat").alias("lat"),
                   F.avg("lng").alias("lng")))
-    return cells.select(F.lit(zoom).cast("int").alias("zoom"), "cx", "cy", "weight",
+    return cells.select(*keys, F.lit(zoom).cast("int").alias("zoom"), "cx", "cy", "weight",
                         F.least(F.lit(1.0), F.col("weight") * F.lit(scale)).alias("intensity"),
                         "lat", "lng")
 
 
+def _heat_cells(points: DataFrame, zoom: int) -> DataFrame:
+    return _heat_cells_by(points, zoom, [])
+
+
 def heat_order():
     return [F.col("weight").desc(), F.col("cx").asc(), F.col("cy").asc()]
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from litterlens import DEFAULT_AS_OF
 from litterlens.functions.time import as_utc
-from litterlens.operators import classify, dashboard, edits, evaluation, features, filters, maps
+from litterlens.operators import (audit, classify, dashboard, display, edits, evaluation,
+                                  features, filters, geocode, ingest, maps, resample)
+from litterlens.plans import batch
 from litterlens.sources.tables import Tables, scan_store
 
 
@@ -238,3 +240,153 @@ def luminance_histogram(spark, tables_dir):
 
 def range_features(spark, tables_dir):
     return features.range_features(Tables(spark, tables_dir).read("photo_files"))
+
+
+# Submissions --------------------------------------------------------------------------
+
+def validate_submissions(spark, tables_dir):
+    return ingest.validate_submissions(Tables(spark, tables_dir).read("submissions"))
+
+
+def normalize_text(spark, tables_dir):
+    return ingest.normalize_text(Tables(spark, tables_dir).read("submissions"))
+
+
+def parse_coordinates(spark, tables_dir):
+    return ingest.parse_coordinates(Tables(spark, tables_dir).read("submissions"))
+
+
+def sanitize_filenames(spark, tables_dir):
+    return ingest.sanitize_filenames(Tables(spark, tables_dir).read("submissions"))
+
+
+def storage_paths(spark, tables_dir):
+    return ingest.storage_paths(Tables(spark, tables_dir).read("submissions"))
+
+
+def resolve_coordinates(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return ingest.resolve_coordinates(t.read("submissions"), t.read("exif_tags"))
+
+
+def submission_outcomes_daily(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return ingest.submission_outcomes_daily(t.read("submissions"), t.read("photo_files"))
+
+
+# Corpus files ---------------------------------------------------------------------------
+
+def list_corpus_files(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return ingest.list_corpus_files(t.read("folders"), t.read("photo_files").select("path"))
+
+
+def filter_image_files(spark, tables_dir):
+    return ingest.filter_image_files(Tables(spark, tables_dir).read("photo_files").select("path"))
+
+
+def skip_imported(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return ingest.skip_imported(t.read("folders"), t.read("photo_files"), scan_store(t))
+
+
+def orphan_media(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return ingest.orphan_media(t.read("photo_files"), scan_store(t))
+
+
+# Display texts ------------------------------------------------------------------------------
+
+def format_size(spark, tables_dir):
+    return display.format_size(_images(spark, tables_dir))
+
+
+def format_dates(spark, tables_dir):
+    return display.format_dates(_images(spark, tables_dir))
+
+
+def format_details(spark, tables_dir):
+    return display.format_details(_images(spark, tables_dir))
+
+
+def format_address(spark, tables_dir):
+    return display.format_address(Tables(spark, tables_dir).read("gazetteer"))
+
+
+# Geocoding -------------------------------------------------------------------------------------
+
+def reverse_geocode(spark, tables_dir, radius_m=geocode.DEFAULT_RADIUS_M):
+    t = Tables(spark, tables_dir)
+    points = filters.filter_geolocated(t.images()).select("id", "latitude", "longitude")
+    return geocode.reverse_geocode(points, t.read("gazetteer"), radius_m)
+
+
+def fill_addresses(spark, tables_dir, radius_m=geocode.DEFAULT_RADIUS_M):
+    t = Tables(spark, tables_dir)
+    return geocode.fill_addresses(t.images(), t.read("gazetteer"), radius_m)
+
+
+# Data quality and demo data ----------------------------------------------------------------------
+
+def audit_records(spark, tables_dir, as_of=None):
+    return audit.audit_records(_images(spark, tables_dir), _as_of(as_of))
+
+
+def resample_timestamps(spark, tables_dir, seed=0, as_of=None):
+    return resample.resample_timestamps(_images(spark, tables_dir), _as_of(as_of), seed)
+
+
+# Jobs that write -------------------------------------------------------------------------------
+
+def _store(spark, store_root=None):
+    return batch.ReportStore(spark, store_root)
+
+
+def apply_annotations(spark, tables_dir, store_root=None):
+    """Label edits merged into the store, written as a new snapshot."""
+    return batch.apply_annotations(Tables(spark, tables_dir), _store(spark, store_root))
+
+
+def apply_locations(spark, tables_dir, store_root=None):
+    """Location edits merged into the store, written as a new snapshot."""
+    return batch.apply_locations(Tables(spark, tables_dir), _store(spark, store_root))
+
+
+def invalid_edits(spark, tables_dir, store_root=None):
+    """Edits that cannot apply, written to their own quarantine table."""
+    return batch.invalid_edits(Tables(spark, tables_dir), _store(spark, store_root))
+
+
+def current_images(spark, tables_dir, store_root=None):
+    """Compacted current store (both edit logs, rule label) as a new snapshot."""
+    return batch.current_images(Tables(spark, tables_dir), _store(spark, store_root))
+
+
+def ingest_submissions(spark, tables_dir, store_root=None):
+    """Upload posts to appended report rows, with quarantine and media copies."""
+    return batch.ingest_submissions(Tables(spark, tables_dir), _store(spark, store_root))
+
+
+def archive_media(spark, tables_dir, store_root=None):
+    return batch.archive_media(Tables(spark, tables_dir), _store(spark, store_root))
+
+
+def import_dataset(spark, tables_dir, store_root=None, as_of=None):
+    """Incremental load of the labelled corpus folders; per-file status."""
+    return batch.import_dataset(Tables(spark, tables_dir), _store(spark, store_root),
+                                _as_of(as_of))
+
+
+def dashboard_refresh(spark, tables_dir, store_root=None, as_of=None):
+    return batch.dashboard_refresh(_images(spark, tables_dir), _store(spark, store_root),
+                                   _as_of(as_of))
+
+
+def map_refresh(spark, tables_dir, store_root=None, as_of=None):
+    return batch.map_refresh(_images(spark, tables_dir), _store(spark, store_root),
+                             _as_of(as_of))
+
+
+def export_payloads(spark, tables_dir, store_root=None, as_of=None):
+    return batch.export_payloads(_images(spark, tables_dir), _store(spark, store_root),
+                                 _as_of(as_of))
