@@ -236,11 +236,14 @@ def skip_imported(folders: DataFrame, files: DataFrame, store: DataFrame) -> Dat
 
 
 def import_plan(folders: DataFrame, files: DataFrame, exif_tags: DataFrame, store: DataFrame,
-                as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """(per-file status, new store rows) of one incremental corpus import."""
+                as_of: datetime, skip_against: DataFrame | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """(per-file status, new store rows) of one incremental corpus import.
+    ``store`` gives the id maximum; ``skip_against`` (default ``store``) the
+    stored (source, name) pairs that make a file 'skipped'."""
+    seen = stored_names(store if skip_against is None else skip_against)
     corpus = (list_corpus_files(folders, files.select("path")).filter(has_image_extension("name"))
-              .join(stored_names(store).withColumn("_stored", F.lit(True)), ["source", "name"],
-                    "left"))
+              .join(seen.withColumn("_stored", F.lit(True)), ["source", "name"], "left"))
     fresh = corpus.filter(F.col("_stored").isNull())
     measured = measure_wanted(files, fresh)
     lengths = files.select("path", F.col("length").alias("file_size"))

@@ -37,6 +37,7 @@ def apply_annotations(tables: Tables, store: ReportStore) -> DataFrame:
     return tables.spark.read.parquet(store.write_snapshot("manual_labels", result))
 
 
+
 def apply_locations(tables: Tables, store: ReportStore) -> DataFrame:
     result = edits.apply_locations(scan_store(tables), tables.read("location_edits"))
     return tables.spark.read.parquet(store.write_snapshot("locations", result))
@@ -71,6 +72,18 @@ def _store_rows(tables: Tables, store: ReportStore) -> DataFrame:
     return base
 
 
+def prior_rows(tables: Tables, store: ReportStore, before_batch: int) -> DataFrame:
+    """Rows stored before micro-batch ``before_batch``: the input tables plus the
+    appended batches with a lower number (a replayed batch ignores its own
+    earlier attempt)."""
+    base = scan_store(tables)
+    appended = store.read_table("images")
+    if appended is not None:
+        earlier = appended.filter(F.col("_batch").cast("long") < F.lit(int(before_batch)))
+        base = base.unionByName(earlier.select(*IMAGE_FIELDS))
+    return base
+
+
 def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFrame | None = None,
                        batch_id: int | str = 0, prior: DataFrame | None = None) -> DataFrame:
     """Validate, decode, classify and append one batch of upload posts.
@@ -100,6 +113,14 @@ def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFram
     return ingested.select(*ingest.INGEST_COLUMNS)
 
 
+def ingest_result_schema():
+    from pyspark.sql import types as T
+    from litterlens.sources.tables import IMAGES_SCHEMA
+    fields = [T.StructField("submission_id", T.LongType())] + list(IMAGES_SCHEMA.fields) + [
+        T.StructField("automatic_label", T.StringType())]
+    return T.StructType(fields)
+
+
 def archive_media(tables: Tables, store: ReportStore) -> DataFrame:
     """The stored photo bytes of an ingest, keyed by storage path."""
     ingest_submissions(tables, store)
@@ -108,14 +129,15 @@ def archive_media(tables: Tables, store: ReportStore) -> DataFrame:
 
 def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
                    files: DataFrame | None = None, batch_id: int | str = 0,
-                   prior: DataFrame | None = None) -> DataFrame:
+                   prior: DataFrame | None = None, skip_against: DataFrame | None = None
+                   ) -> DataFrame:
     """One incremental corpus import: per-file status, appended rows and the
     imported bytes. One bad file only yields an 'error' status."""
     spark = tables.spark
     files = tables.read("photo_files") if files is None else files
     stored = _store_rows(tables, store) if prior is None else prior
     status, rows = ingest.import_plan(tables.read("folders"), files, tables.read("exif_tags"),
-                                      stored, as_of)
+                                      stored, as_of, skip_against)
     # Materialise the decoded rows once; the id assignment reads them twice.
     staged = spark.read.parquet(store.write_batch("import_staged", rows, batch_id))
     status_path = store.write_batch("import_status", status, batch_id)

@@ -2,15 +2,16 @@
 
 A store is a folder on shared storage:
 
-* ``images/batch=<id>/``      rows appended by one ingest batch (Parquet)
-* ``quarantine/batch=<id>/``  rejected inputs with their reason
-* ``media/batch=<id>/``       original photo bytes keyed by storage path
-* ``snapshots/<name>/<stamp>/`` immutable full snapshots (compactions, refreshes)
-
-Every batch folder is written with overwrite, so replaying a batch (a retried
-job or a replayed stream micro-batch) replaces its own output instead of adding
-rows twice. A snapshot is a new folder; readers only pick folders whose write
-finished, so they see either the old or the new snapshot.
+* ``images/batch=<id>/attempt=<stamp>/``      rows appended by one ingest batch
+* ``quarantine/batch=<id>/attempt=<stamp>/``  rejected inputs with their reason
+* ``media/batch=<id>/attempt=<stamp>/``       original photo bytes by storage path
+* ``snapshots/<name>/<stamp>/``               immutable full snapshots
+
+Nothing is ever overwritten or deleted. A batch that runs again (a retried job
+or a replayed stream micro-batch) writes a new attempt folder, and readers take
+only the newest finished attempt of each batch, so a replay never adds rows
+twice. A folder counts as finished once Spark's commit wrote its ``_SUCCESS``
+marker, so readers see either the old or the new state, never half of a write.
 """
 
 from __future__ import annotations
@@ -19,21 +20,48 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litterlens.session import new_location
 
 
+def _stamp() -> str:
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 class ReportStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_location(spark, "store")).rstrip("/")
 
-    def _batch_path(self, table: str, batch_id) -> str:
-        return f"{self.root}/{table}/batch={batch_id}"
+    # Hadoop file system access (metadata only, on the Spark driver) ----------------
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+    def _finished_children(self, path: str) -> list[str]:
+        fs, base = self._fs(path)
+        if not fs.exists(base):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for status in fs.listStatus(base):
+            p = status.getPath()
+            if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+                out.append(p.toString())
+        return sorted(out)
+
+    def _subdirs(self, path: str) -> list[str]:
+        fs, base = self._fs(path)
+        if not fs.exists(base):
+            return []
+        return sorted(s.getPath().toString() for s in fs.listStatus(base) if s.isDirectory())
+
+    # Batches -------------------------------------------------------------------------
     def write_batch(self, table: str, df: DataFrame, batch_id) -> str:
-        path = self._batch_path(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/{table}/batch={batch_id}/attempt={_stamp()}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def append_images(self, df: DataFrame, batch_id) -> str:
@@ -45,26 +73,37 @@ class ReportStore:
     def store_media(self, df: DataFrame, batch_id) -> str:
         return self.write_batch("media", df, batch_id)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+    def batch_paths(self, table: str) -> dict[str, str]:
+        """Newest finished attempt of every batch of ``table``."""
+        chosen = {}
+        for batch_dir in self._subdirs(f"{self.root}/{table}"):
+            name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
+            if not name.startswith("batch="):
+                continue
+            attempts = self._finished_children(batch_dir)
+            if attempts:
+                chosen[name[len("batch="):]] = attempts[-1]
+        return chosen
 
     def read_table(self, table: str, schema=None) -> DataFrame | None:
-        """All batches of a table, or None when nothing was written yet."""
-        path = f"{self.root}/{table}"
-        if not self._exists(path):
+        """All batches of a table with a ``_batch`` column, or None when empty."""
+        paths = self.batch_paths(table)
+        if not paths:
             return None
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
-
+        df = reader.parquet(*paths.values())
+        for extra in ("batch", "attempt"):
+            if extra in df.columns:
+                df = df.drop(extra)
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([^/]+)/", 1)
+        return df.withColumn("_batch", batch)
+
+    # Snapshots ---------------------------------------------------------------------------
     def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new immutable snapshot folder and return its path."""
-        stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/snapshots/{name}/{stamp}"
+        path = f"{self.root}/snapshots/{name}/{_stamp()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -72,15 +111,6 @@ class ReportStore:
         return path
 
     def latest_snapshot(self, name: str) -> str | None:
-        """Newest finished snapshot folder of ``name`` (one with a success marker)."""
-        jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots/{name}")
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return None
-        done = []
-        for status in fs.listStatus(base):
-            p = status.getPath()
-            if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-                done.append(p.toString())
-        return max(done) if done else None
+        """Newest finished snapshot folder of ``name``."""
+        done = self._finished_children(f"{self.root}/snapshots/{name}")
+        return done[-1] if done else None
