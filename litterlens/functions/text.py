@@ -12,9 +12,11 @@ from pyspark.sql.functions import pandas_udf
 
 from litterlens.functions.rounding import fixed_text
 
-# Leading or trailing Unicode white space (spaces, tabs, newlines, no-break
-# spaces and the other space separators).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Leading or trailing white space as Python's str.strip() sees it: Unicode white
+# space (spaces, tabs, newlines, no-break spaces, other space separators) and the
+# four ASCII information separators.
+_SPACE_CLASS = r"[\s\x1c-\x1f]"
+_EDGE_SPACE = rf"(?U)^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 # A decimal number as Python's float() reads it: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent; single underscores

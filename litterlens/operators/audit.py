@@ -57,3 +57,31 @@ def audit_records(images: DataFrame, as_of: datetime) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("failing"),
                               F.col("_total").alias("total")) for n in names])
     return both.select(F.explode(rows).alias("r")).select("r.*")
+
+
+# DuckDB statement of the expected result (as_of 2025-09-28 12:00:00 UTC).
+_AUDIT_CHECKS_SQL = {
+    "source_domain": "source IS NULL OR source NOT IN ('upload', 'dataset_clean', "
+                     "'dataset_dirty', 'dataset_no_label', 'dataset_test')",
+    "label_domain": "manual_label IS NOT NULL AND manual_label NOT IN ('clean', 'dirty')",
+    "half_location": "(latitude IS NULL) <> (longitude IS NULL)",
+    "lat_range": "abs(latitude) > 90",
+    "lng_range": "abs(longitude) > 180",
+    "zero_point": "latitude = 0 AND longitude = 0",
+    "colour_range": " OR ".join(f"{c} < 0 OR {c} > 255" for c in (
+        "avg_red", "avg_green", "avg_blue", "brightness", "edge_score")),
+    "contrast_range": "contrast < 0 OR contrast > 127.5",
+    "ratio_range": "dark_ratio < 0 OR dark_ratio > 100 OR bright_ratio < 0 OR bright_ratio > 100"
+                   " OR dark_ratio + bright_ratio > 100",
+    "missing_ratios": "dark_ratio IS NULL OR bright_ratio IS NULL",
+    "bad_size": "file_size <= 0 OR width <= 0 OR height <= 0",
+    "future_date": "upload_date > TIMESTAMPTZ '2025-09-28 12:00:00+00'",
+}
+
+AUDIT_RECORDS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS check, CAST(count(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT)"
+     f" AS failing, CAST(count(*) AS BIGINT) AS total FROM images"
+     for name, cond in _AUDIT_CHECKS_SQL.items()]
+    + ["SELECT 'dup_filepath', CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM "
+       "images GROUP BY filepath HAVING count(*) > 1)), 0) AS BIGINT), "
+       "CAST((SELECT count(*) FROM images) AS BIGINT)"])

@@ -114,3 +114,27 @@ def classify_configurable(images: DataFrame, rules: DataFrame, rule_set: str = "
     thresholds; the score cut-offs are those of the default rules."""
     score = rules_score(load_rule_set(rules, rule_set))
     return images.select("id", score.alias("score"), label_from_score(score).alias("label"))
+
+
+# DuckDB statement of the rule label over a relation with the feature columns,
+# used to check the Spark expression independently.
+RULE_LABEL_SQL = """CASE
+  WHEN (CAST(brightness < 105 AS INT) + CAST(contrast > 55 AS INT)
+        + CAST(edge_score > 18 AS INT) + CAST(file_size > 750000 AS INT)) >= 3 THEN 'dirty'
+  WHEN (CAST(brightness < 105 AS INT) + CAST(contrast > 55 AS INT)
+        + CAST(edge_score > 18 AS INT) + CAST(file_size > 750000 AS INT)) <= 1
+       AND brightness >= 95 THEN 'clean'
+  ELSE 'unknown' END"""
+
+CLASSIFY_RULES_SQL = f"""
+SELECT id,
+  CAST(CAST(brightness < 105 AS INT) + CAST(contrast > 55 AS INT)
+       + CAST(edge_score > 18 AS INT) + CAST(file_size > 750000 AS INT) AS INT) AS score,
+  {RULE_LABEL_SQL} AS automatic_label
+FROM images"""
+
+CLASSIFY_CASCADE_SQL = """
+SELECT id, CASE WHEN brightness < 100 AND contrast > 50 AND edge_score > 10 THEN 'dirty'
+                WHEN brightness >= 150 AND edge_score < 8 THEN 'clean'
+                WHEN brightness < 120 THEN 'dirty' ELSE 'clean' END AS label
+FROM images"""

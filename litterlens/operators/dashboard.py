@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from litterlens.functions.ordering import top_k_ranked, with_global_rank
 from litterlens.functions.rounding import percent, round_half_even
 from litterlens.functions.time import period_cutoff, ts_lit, utc_date, utc_day_bounds
-from litterlens.operators.classify import automatic_label
+from litterlens.operators.classify import RULE_LABEL_SQL, automatic_label
 from litterlens.operators.evaluation import class_counts, unrounded_metrics
 from litterlens.operators.filters import UNLABELLED, filter_label_gallery
 from litterlens.sources.tables import IMAGE_FIELDS
@@ -274,3 +274,170 @@ def risk_zones(images: DataFrame, k: int = 10) -> DataFrame:
     top = top_k_ranked(per_place, [F.col("reports").desc(), F.col("address").asc()], k)
     return top.select("address", "reports", "dirty_reports",
                       percent(F.col("dirty_reports"), F.col("reports")).alias("dirty_pct"), "rank")
+
+
+# DuckDB statements of the expected results (as_of 2025-09-28 12:00:00 UTC).
+# Percentages round like Python through printf on the exact binary value.
+def _pct_sql(part: str, whole: str) -> str:
+    return (f"CASE WHEN {whole} > 0 THEN CAST(printf('%.1f', ({part}) / ({whole}) * 100) "
+            f"AS DOUBLE) ELSE 0.0 END")
+
+
+def _auto() -> str:
+    return RULE_LABEL_SQL
+
+
+TOTAL_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS total FROM images"
+
+MANUAL_LABEL_COUNTS_SQL = """
+SELECT d.label, CAST(count(i.id) AS BIGINT) AS count
+FROM (VALUES ('clean'), ('dirty'), ('non_annotee')) AS d(label)
+LEFT JOIN images i ON coalesce(i.manual_label, 'non_annotee') = d.label
+GROUP BY d.label"""
+
+AUTOMATIC_LABEL_COUNTS_SQL = f"""
+SELECT {_auto()} AS label, CAST(count(*) AS BIGINT) AS count FROM images GROUP BY 1"""
+
+SOURCE_COUNTS_SQL = "SELECT source, CAST(count(*) AS BIGINT) AS count FROM images GROUP BY source"
+
+GEOLOCATION_RATE_SQL = f"""
+SELECT geolocated, total, {_pct_sql('geolocated', 'total')} AS rate FROM (
+  SELECT CAST(count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS BIGINT)
+         AS geolocated, CAST(count(*) AS BIGINT) AS total FROM images)"""
+
+ANNOTATION_RATE_SQL = f"""
+SELECT labelled, total, {_pct_sql('labelled', 'total')} AS rate FROM (
+  SELECT CAST(count(manual_label) AS BIGINT) AS labelled, CAST(count(*) AS BIGINT) AS total
+  FROM images)"""
+
+ACCURACY_SQL = f"""
+SELECT labelled, agree, {_pct_sql('agree', 'labelled')} AS accuracy FROM (
+  SELECT CAST(count(manual_label) AS BIGINT) AS labelled,
+         CAST(count(*) FILTER (WHERE manual_label = {_auto()}) AS BIGINT) AS agree
+  FROM images)"""
+
+WEEK_ACTIVITY_SQL = """
+SELECT week_count, CAST(printf('%.1f', week_count / 7) AS DOUBLE) AS per_day FROM (
+  SELECT CAST(count(*) FILTER (WHERE upload_date >= TIMESTAMPTZ '2025-09-21 12:00:00+00')
+         AS BIGINT) AS week_count FROM images)"""
+
+TODAY_COUNT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE upload_date >= TIMESTAMPTZ '2025-09-28 00:00:00+00'
+                             AND upload_date < TIMESTAMPTZ '2025-09-29 00:00:00+00') AS BIGINT)
+       AS today FROM images"""
+
+DAILY_TIMELINE_SQL = """
+SELECT date, count, CAST(row_number() OVER (ORDER BY date) AS INT) AS pos FROM (
+  SELECT CAST(timezone('UTC', upload_date) AS DATE) AS date, CAST(count(*) AS BIGINT) AS count
+  FROM images GROUP BY 1 ORDER BY 1 DESC LIMIT 30)"""
+
+TOP_LOCATIONS_SQL = """
+SELECT address, count, CAST(rank AS INT) AS rank FROM (
+  SELECT address, count, row_number() OVER (ORDER BY count DESC, address COLLATE "C") AS rank
+  FROM (SELECT coalesce(location_address, 'Non localisé') AS address,
+               CAST(count(*) AS BIGINT) AS count FROM images GROUP BY 1))
+WHERE rank <= 10"""
+
+BRIGHTNESS_SERIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INT) AS n, id, brightness
+FROM images WHERE brightness IS NOT NULL ORDER BY id DESC LIMIT 100"""
+
+RECENT_IMAGES_SQL = """
+SELECT *, CAST(row_number() OVER (ORDER BY id DESC) AS INT) AS rank
+FROM images ORDER BY id DESC LIMIT 6"""
+
+GALLERY_SQL = """
+SELECT *, CAST(row_number() OVER (ORDER BY id DESC) AS INT) AS rank FROM images"""
+
+LOOKUP_IMAGE_SQL = "SELECT * FROM images WHERE id = (SELECT min(id) FROM images)"
+
+DAILY_LABEL_TREND_SQL = f"""
+SELECT date, total, manual_clean, manual_dirty, unlabelled, auto_clean, auto_dirty, auto_unknown,
+       {_pct_sql('dirty', 'total')} AS dirty_pct FROM (
+  SELECT CAST(timezone('UTC', upload_date) AS DATE) AS date, CAST(count(*) AS BIGINT) AS total,
+    CAST(count(*) FILTER (WHERE manual_label = 'clean') AS BIGINT) AS manual_clean,
+    CAST(count(*) FILTER (WHERE manual_label = 'dirty') AS BIGINT) AS manual_dirty,
+    CAST(count(*) FILTER (WHERE manual_label IS NULL) AS BIGINT) AS unlabelled,
+    CAST(count(*) FILTER (WHERE auto = 'clean') AS BIGINT) AS auto_clean,
+    CAST(count(*) FILTER (WHERE auto = 'dirty') AS BIGINT) AS auto_dirty,
+    CAST(count(*) FILTER (WHERE auto = 'unknown') AS BIGINT) AS auto_unknown,
+    CAST(count(*) FILTER (WHERE manual_label = 'dirty'
+                          OR (manual_label IS NULL AND auto = 'dirty')) AS BIGINT) AS dirty
+  FROM (SELECT *, {_auto()} AS auto FROM images) GROUP BY 1)"""
+
+RISK_ZONES_SQL = f"""
+SELECT address, reports, dirty_reports, {_pct_sql('dirty_reports', 'reports')} AS dirty_pct,
+       CAST(rank AS INT) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY reports DESC, address COLLATE "C") AS rank FROM (
+    SELECT location_address AS address, CAST(count(*) AS BIGINT) AS reports,
+      CAST(count(*) FILTER (WHERE manual_label = 'dirty'
+                            OR (manual_label IS NULL AND auto = 'dirty')) AS BIGINT)
+        AS dirty_reports
+    FROM (SELECT *, {_auto()} AS auto FROM images)
+    WHERE location_address IS NOT NULL GROUP BY 1))
+WHERE rank <= 10"""
+
+FILE_SIZE_HISTOGRAM_SQL = """
+WITH s AS (SELECT file_size / 1048576 AS s FROM images),
+b AS (SELECT CASE WHEN min(s) = max(s) THEN min(s) - 0.5 ELSE min(s) END AS lo,
+             CASE WHEN min(s) = max(s) THEN max(s) + 0.5 ELSE max(s) END AS hi FROM s),
+e AS (SELECT lo, (hi - lo) / 15 AS w FROM b WHERE lo IS NOT NULL),
+k AS (SELECT range AS k FROM range(1, 15)),
+binned AS (
+  SELECT (SELECT count(*) FROM k, e WHERE e.lo + k.k * e.w <= s.s) AS bin FROM s),
+counts AS (SELECT bin, count(*) AS c FROM binned GROUP BY bin)
+SELECT CAST(r.range AS INT) AS bin, e.lo + r.range * e.w AS lo_mb,
+       e.lo + (r.range + 1) * e.w AS hi_mb,
+       printf('%.1f', e.lo + r.range * e.w) || '-' || printf('%.1f', e.lo + (r.range + 1) * e.w)
+         AS label,
+       CAST(coalesce(c.c, 0) AS BIGINT) AS count
+FROM e, range(0, 15) r LEFT JOIN counts c ON c.bin = r.range"""
+
+SCAN_IMAGES_SQL = """
+SELECT * FROM images
+UNION ALL
+SELECT id, filename, original_filename, filepath, source, upload_date,
+       NULL::VARCHAR AS location_address, NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude,
+       NULL::DOUBLE AS location_accuracy, manual_label, file_size, width, height, avg_red,
+       avg_green, avg_blue, brightness, contrast, edge_score, NULL::DOUBLE AS dark_ratio,
+       NULL::DOUBLE AS bright_ratio
+FROM images_legacy"""
+
+
+def _metric_sql(c: str) -> str:
+    """Precision, recall and F1 of class ``c`` from columns c_tp, c_fp, c_fn."""
+    p = f"(CASE WHEN {c}_tp + {c}_fp > 0 THEN {c}_tp / ({c}_tp + {c}_fp) ELSE 0 END)"
+    r = f"(CASE WHEN {c}_tp + {c}_fn > 0 THEN {c}_tp / ({c}_tp + {c}_fn) ELSE 0 END)"
+    f1 = f"(CASE WHEN {p} + {r} > 0 THEN 2 * {p} * {r} / ({p} + {r}) ELSE 0 END)"
+    return ", ".join(f"CAST(printf('%.1f', {v} * 100) AS DOUBLE) AS {c}_{name}"
+                     for name, v in (("precision", p), ("recall", r), ("f1", f1)))
+
+
+def _counts_sql(c: str) -> str:
+    other = "dirty" if c == "clean" else "clean"
+    return (f"count(*) FILTER (WHERE manual_label = '{c}' AND auto = '{c}') AS {c}_tp, "
+            f"count(*) FILTER (WHERE manual_label = '{other}' AND auto = '{c}') AS {c}_fp, "
+            f"count(*) FILTER (WHERE manual_label = '{c}' AND auto <> '{c}') AS {c}_fn")
+
+
+DASHBOARD_KPIS_SQL = f"""
+SELECT total, n_clean, n_dirty, n_unlabelled,
+  {_pct_sql('geo', 'total')} AS geolocation_rate,
+  {_pct_sql('n_clean + n_dirty', 'total')} AS annotation_rate,
+  {_pct_sql('agree', 'n_clean + n_dirty')} AS accuracy,
+  week_count, CAST(printf('%.1f', week_count / 7) AS DOUBLE) AS week_per_day, today_count,
+  {_metric_sql('clean')}, {_metric_sql('dirty')}
+FROM (
+  SELECT CAST(count(*) AS BIGINT) AS total,
+    CAST(count(*) FILTER (WHERE manual_label = 'clean') AS BIGINT) AS n_clean,
+    CAST(count(*) FILTER (WHERE manual_label = 'dirty') AS BIGINT) AS n_dirty,
+    CAST(count(*) FILTER (WHERE manual_label IS NULL) AS BIGINT) AS n_unlabelled,
+    count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS geo,
+    count(*) FILTER (WHERE manual_label = auto) AS agree,
+    CAST(count(*) FILTER (WHERE upload_date >= TIMESTAMPTZ '2025-09-21 12:00:00+00') AS BIGINT)
+      AS week_count,
+    CAST(count(*) FILTER (WHERE upload_date >= TIMESTAMPTZ '2025-09-28 00:00:00+00'
+                          AND upload_date < TIMESTAMPTZ '2025-09-29 00:00:00+00') AS BIGINT)
+      AS today_count,
+    {_counts_sql('clean')}, {_counts_sql('dirty')}
+  FROM (SELECT *, {RULE_LABEL_SQL} AS auto FROM images))"""

@@ -43,3 +43,41 @@ def format_address(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.select("place_id", address_text(
         "house_number", "road", "suburb", "city", "town", "village", "postcode",
         "display_name").alias("address"))
+
+
+# DuckDB statements of the expected results.
+FORMAT_SIZE_SQL = """
+SELECT id, CASE WHEN file_size >= 1048576 THEN printf('%.2f', file_size / 1048576) || ' Mo'
+                ELSE printf('%.1f', file_size / 1024) || ' Ko' END AS size_text
+FROM images"""
+
+FORMAT_DATES_SQL = """
+SELECT id, strftime(timezone('UTC', upload_date), '%Y-%m-%d %H:%M:%S') AS second_text,
+       strftime(timezone('UTC', upload_date), '%Y-%m-%d %H:%M') AS minute_text,
+       strftime(timezone('UTC', upload_date), '%Y-%m-%d') AS day_text,
+       CAST(timezone('UTC', upload_date) AS DATE) AS day
+FROM images"""
+
+FORMAT_DETAILS_SQL = """
+SELECT id, coalesce(location_address, 'non renseignee') AS address_text,
+  CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+       THEN printf('%.4f', latitude) || ', ' || printf('%.4f', longitude)
+       ELSE 'non renseigne' END AS gps_text,
+  CAST(round_even(location_accuracy, 0) AS BIGINT) AS accuracy_m,
+  CAST(width AS VARCHAR) || ' × ' || CAST(height AS VARCHAR) || ' px' AS dims_text,
+  CASE WHEN file_size >= 1048576 THEN printf('%.2f', file_size / 1048576) || ' Mo'
+       ELSE printf('%.1f', file_size / 1024) || ' Ko' END AS size_text
+FROM images"""
+
+FORMAT_ADDRESS_SQL = """
+WITH g AS (
+  SELECT place_id, display_name,
+    nullif(house_number, '') AS hn, nullif(road, '') AS rd, nullif(suburb, '') AS sb,
+    coalesce(nullif(city, ''), nullif(town, ''), nullif(village, '')) AS loc,
+    nullif(postcode, '') AS pc FROM gazetteer),
+h AS (SELECT *, coalesce(hn || ' ', '') || coalesce(rd, '') AS head FROM g),
+s AS (SELECT *, head || CASE WHEN sb IS NULL THEN '' WHEN head <> '' THEN ', ' || sb ELSE sb END
+                  AS s1 FROM h),
+t AS (SELECT *, s1 || CASE WHEN loc IS NULL THEN '' WHEN s1 <> '' THEN ', ' || loc ELSE loc END
+                  || CASE WHEN pc IS NULL THEN '' ELSE ' ' || pc END AS s2 FROM s)
+SELECT place_id, CASE WHEN s2 <> '' THEN s2 ELSE display_name END AS address FROM t"""

@@ -106,3 +106,68 @@ def invalid_edits(store: DataFrame, annotation_edits: DataFrame,
               .when(F.col("_bad_label"), F.lit("bad_label")))
     return (both.select("log", "seq", "id", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+# DuckDB statements of the expected results.
+_STORE_SQL = """(SELECT id, manual_label, latitude, longitude, location_address, location_accuracy
+  FROM images
+  UNION ALL
+  SELECT id, manual_label, NULL, NULL, NULL, NULL FROM images_legacy)"""
+
+# Number parsing as Python's float(): strip white space, accept decimal forms
+# with single underscores between digits, inf/infinity/nan; NaN becomes NULL.
+SPACE_SQL = ("[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+             "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+
+
+def strip_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{SPACE_SQL}+|{SPACE_SQL}+$', '', 'g')"
+
+
+def number_sql(col: str) -> str:
+    t = strip_sql(col)
+    digits = "[0-9](_?[0-9])*"
+    pattern = (f"^[+-]?({digits}(\\.({digits})?)?|\\.{digits})([eE][+-]?{digits})?$")
+    return (f"CASE WHEN {col} IS NULL OR {col} = '' THEN NULL "
+            f"WHEN regexp_full_match({t}, '{pattern}') "
+            f"THEN TRY_CAST(replace({t}, '_', '') AS DOUBLE) "
+            f"WHEN regexp_full_match(lower({t}), '[+-]?(inf|infinity)') "
+            f"THEN CASE WHEN {t} LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END "
+            f"ELSE NULL END")
+
+
+APPLY_ANNOTATIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT seq, id, manual_label FROM annotation_edits
+           WHERE manual_label IN ('clean', 'dirty', 'unknown')),
+latest AS (SELECT id, arg_max(manual_label, seq) AS v FROM e GROUP BY id)
+SELECT s.id, CASE WHEN l.id IS NULL THEN s.manual_label
+                  WHEN l.v = 'unknown' THEN NULL ELSE l.v END AS manual_label,
+       l.id IS NOT NULL AS edited
+FROM {_STORE_SQL} s LEFT JOIN latest l ON s.id = l.id"""
+
+APPLY_LOCATIONS_SQL = f"""
+WITH picked AS (SELECT id, arg_max({{'la': latitude, 'lo': longitude, 'ad': location_address}},
+                                   seq) AS e
+                FROM (SELECT DISTINCT seq, id, latitude, longitude, location_address
+                      FROM location_edits) GROUP BY id),
+latest AS (SELECT id, e.la AS la, e.lo AS lo, e.ad AS ad FROM picked),
+parsed AS (SELECT id, {number_sql('la')} AS lat, {number_sql('lo')} AS lng,
+                  nullif({strip_sql('ad')}, '') AS addr FROM latest)
+SELECT s.id,
+  CASE WHEN p.id IS NULL THEN s.latitude ELSE p.lat END AS latitude,
+  CASE WHEN p.id IS NULL THEN s.longitude ELSE p.lng END AS longitude,
+  CASE WHEN p.id IS NULL THEN s.location_address ELSE p.addr END AS location_address,
+  s.location_accuracy, p.id IS NOT NULL AS edited
+FROM {_STORE_SQL} s LEFT JOIN parsed p ON s.id = p.id"""
+
+INVALID_EDITS_SQL = f"""
+WITH ids AS (SELECT id FROM {_STORE_SQL}),
+a AS (SELECT DISTINCT 'annotation' AS log, seq, id, manual_label FROM annotation_edits),
+l AS (SELECT DISTINCT 'location' AS log, seq, id FROM location_edits)
+SELECT log, seq, id, 'unknown_id' AS reason FROM a WHERE id NOT IN (SELECT id FROM ids)
+UNION ALL
+SELECT log, seq, id, 'bad_label' FROM a
+WHERE id IN (SELECT id FROM ids)
+  AND (manual_label IS NULL OR manual_label NOT IN ('clean', 'dirty', 'unknown'))
+UNION ALL
+SELECT log, seq, id, 'unknown_id' FROM l WHERE id NOT IN (SELECT id FROM ids)"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from litterlens.functions.rounding import percent, round_half_even
 from litterlens.operators.classify import (CLEAN_MAX_SCORE, CLEAN_MIN_BRIGHTNESS, DIRTY_SCORE,
-                                           EDGES_ABOVE, SIZE_ABOVE, automatic_label)
+                                           EDGES_ABOVE, RULE_LABEL_SQL, SIZE_ABOVE,
+                                           automatic_label)
 
 CLASSES = ("clean", "dirty")
 
@@ -185,3 +186,60 @@ def tune_thresholds(images: DataFrame) -> DataFrame:
                          ((F.col("clean_f1") + F.col("dirty_f1")) / 2).desc(),
                          F.col("b").asc(), F.col("c").asc()).limit(1)
     return best.select("b", "c", round_half_even(F.col("accuracy"), 1).alias("accuracy"))
+
+
+# DuckDB statements of the expected results.
+_AUTO = RULE_LABEL_SQL
+
+_LABELLED = f"(SELECT manual_label, {_AUTO} AS auto FROM images WHERE manual_label IS NOT NULL)"
+
+CONFUSION_COUNTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS class,
+  CAST(count(*) FILTER (WHERE manual_label = '{c}' AND auto = '{c}') AS BIGINT) AS tp,
+  CAST(count(*) FILTER (WHERE manual_label <> '{c}' AND auto = '{c}') AS BIGINT) AS fp,
+  CAST(count(*) FILTER (WHERE manual_label = '{c}' AND auto <> '{c}') AS BIGINT) AS fn,
+  CAST(count(*) FILTER (WHERE manual_label <> '{c}' AND auto <> '{c}') AS BIGINT) AS tn
+FROM {_LABELLED}""" for c in CLASSES)
+
+CLASS_METRICS_SQL = f"""
+SELECT class,
+  CAST(printf('%.1f', p * 100) AS DOUBLE) AS precision,
+  CAST(printf('%.1f', r * 100) AS DOUBLE) AS recall,
+  CAST(printf('%.1f', CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0 END * 100) AS DOUBLE)
+    AS f1
+FROM (SELECT class, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r
+      FROM ({CONFUSION_COUNTS_SQL}))"""
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT d.manual,
+  CAST(count(*) FILTER (WHERE a.auto = 'clean') AS BIGINT) AS predicted_clean,
+  CAST(count(*) FILTER (WHERE a.auto = 'dirty') AS BIGINT) AS predicted_dirty,
+  CAST(count(*) FILTER (WHERE a.auto = 'unknown') AS BIGINT) AS predicted_unknown
+FROM (VALUES ('clean'), ('dirty'), ('non_annotee')) AS d(manual)
+LEFT JOIN (SELECT coalesce(manual_label, 'non_annotee') AS manual, {_AUTO} AS auto FROM images) a
+  ON a.manual = d.manual
+GROUP BY d.manual"""
+
+ACCURACY_BY_SOURCE_SQL = f"""
+WITH c AS (
+  SELECT source, count(*) AS labelled, count(*) FILTER (WHERE manual_label = auto) AS agree,
+    count(*) FILTER (WHERE manual_label = 'clean' AND auto = 'clean') AS ctp,
+    count(*) FILTER (WHERE manual_label = 'dirty' AND auto = 'clean') AS cfp,
+    count(*) FILTER (WHERE manual_label = 'clean' AND auto <> 'clean') AS cfn,
+    count(*) FILTER (WHERE manual_label = 'dirty' AND auto = 'dirty') AS dtp,
+    count(*) FILTER (WHERE manual_label = 'clean' AND auto = 'dirty') AS dfp,
+    count(*) FILTER (WHERE manual_label = 'dirty' AND auto <> 'dirty') AS dfn
+  FROM (SELECT *, {_AUTO} AS auto FROM images WHERE manual_label IS NOT NULL) GROUP BY source),
+m AS (
+  SELECT *, CASE WHEN ctp + cfp > 0 THEN ctp / (ctp + cfp) ELSE 0 END AS cp,
+            CASE WHEN ctp + cfn > 0 THEN ctp / (ctp + cfn) ELSE 0 END AS cr,
+            CASE WHEN dtp + dfp > 0 THEN dtp / (dtp + dfp) ELSE 0 END AS dp,
+            CASE WHEN dtp + dfn > 0 THEN dtp / (dtp + dfn) ELSE 0 END AS dr FROM c)
+SELECT source, CAST(labelled AS BIGINT) AS labelled, CAST(agree AS BIGINT) AS agree,
+  CAST(printf('%.1f', agree / labelled * 100) AS DOUBLE) AS accuracy,
+  CAST(printf('%.1f', CASE WHEN cp + cr > 0 THEN 2 * cp * cr / (cp + cr) ELSE 0 END * 100)
+       AS DOUBLE) AS clean_f1,
+  CAST(printf('%.1f', CASE WHEN dp + dr > 0 THEN 2 * dp * dr / (dp + dr) ELSE 0 END * 100)
+       AS DOUBLE) AS dirty_f1
+FROM m"""

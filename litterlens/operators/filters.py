@@ -46,3 +46,13 @@ def filter_period(images: DataFrame, as_of: datetime, period: str | None = "week
     if cutoff is None:
         return images
     return images.filter(F.col("upload_date") >= ts_lit(cutoff))
+
+
+# DuckDB statements of the expected results at the default parameters.
+FILTER_GEOLOCATED_SQL = """
+SELECT id, latitude, longitude FROM images WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+FILTER_LABEL_MAP_SQL = "SELECT id, manual_label FROM images"
+
+FILTER_PERIOD_SQL = """
+SELECT id, upload_date FROM images WHERE upload_date >= TIMESTAMPTZ '2025-09-21 12:00:00+00'"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from litterlens.functions.geo import EARTH_RADIUS_M, haversine_m
 from litterlens.functions.text import format_address
+from litterlens.operators.display import FORMAT_ADDRESS_SQL
 
 DEFAULT_RADIUS_M = 250.0
 POLAR_LAT = 89.0  # beyond this latitude a band is one longitude cell
@@ -113,3 +114,21 @@ def fill_addresses(images: DataFrame, gazetteer: DataFrame,
     use = F.col("_found").isNotNull()
     return joined.select("id", F.when(use, F.col("_found")).otherwise(F.col("location_address"))
                          .alias("location_address"), use.alias("geocoded"))
+
+
+# DuckDB statement of the expected result: every place compared with every
+# located report (a brute-force check for small tables, not a plan for scale).
+REVERSE_GEOCODE_SQL = f"""
+WITH pts AS (SELECT id, latitude AS la, longitude AS lo FROM images
+             WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT p.id, g.place_id,
+    2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(g.latitude - p.la) / 2), 2)
+      + cos(radians(p.la)) * cos(radians(g.latitude))
+        * pow(sin(radians(g.longitude - p.lo) / 2), 2)))) AS d
+  FROM pts p, gazetteer g),
+best AS (SELECT id, arg_min(place_id, (d, place_id)) AS place_id, min(d) AS distance_m
+         FROM pairs WHERE d <= 250 GROUP BY id)
+SELECT pts.id, best.place_id, best.distance_m, a.address
+FROM pts LEFT JOIN best ON pts.id = best.id
+LEFT JOIN ({FORMAT_ADDRESS_SQL}) a ON a.place_id = best.place_id"""

@@ -21,6 +21,8 @@ from litterlens.functions.text import (base_name, blank_to_null, has_image_exten
                                        parent_dir, parse_number, sanitize_filename)
 from litterlens.functions.time import ts_lit
 from litterlens.operators.classify import automatic_label
+from litterlens.operators.edits import number_sql as _number_sql
+from litterlens.operators.edits import strip_sql as _strip_sql
 from litterlens.operators.features import STAT_FIELDS, exif_gps, measure_files
 from litterlens.sources.tables import IMAGE_FIELDS
 
@@ -276,3 +278,56 @@ def orphan_media(files: DataFrame, store: DataFrame) -> DataFrame:
         "path", "length", "modificationTime")
     referenced = store.select(F.col("filepath").alias("path"))
     return media.join(referenced, "path", "left_anti")
+
+
+# DuckDB statements of the expected results.
+
+_UNIQUE_SUBS = "(SELECT DISTINCT * FROM submissions)"
+_EXT_OK = ("(position('.' IN {c}) > 0 AND lower(regexp_extract({c}, '[^.]*$')) "
+           "IN ('jpg', 'jpeg', 'png'))")
+
+VALIDATE_SUBMISSIONS_SQL = f"""
+SELECT submission_id, reason AS reject_reason,
+       CASE WHEN reason IS NULL THEN nullif(manual_label, '') END AS manual_label
+FROM (SELECT *, CASE
+        WHEN path IS NULL OR filename IS NULL OR filename = '' THEN 'no_file'
+        WHEN NOT {_EXT_OK.format(c='filename')} THEN 'bad_extension'
+        WHEN manual_label IS NOT NULL AND manual_label NOT IN ('', 'clean', 'dirty')
+          THEN 'bad_label' END AS reason
+      FROM {_UNIQUE_SUBS})"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT submission_id, nullif({_strip_sql('location_address')}, '') AS location_address,
+       nullif(manual_label, '') AS manual_label
+FROM {_UNIQUE_SUBS}"""
+
+PARSE_COORDINATES_SQL = f"""
+SELECT submission_id, {_number_sql('latitude')} AS latitude,
+       {_number_sql('longitude')} AS longitude,
+       {_number_sql('location_accuracy')} AS location_accuracy
+FROM {_UNIQUE_SUBS}"""
+
+FILTER_IMAGE_FILES_SQL = f"""
+SELECT path, lower(regexp_extract(name, '[^.]*$')) AS ext
+FROM (SELECT path, regexp_extract(path, '[^/]*$') AS name FROM photo_files)
+WHERE {_EXT_OK.format(c='name')}"""
+
+_CORPUS = """(
+SELECT p.path, regexp_extract(p.path, '[^/]*$') AS name, f.folder, f.source, f.manual_label
+FROM photo_files p JOIN folders f
+  ON CASE WHEN position('/' IN p.path) > 0 THEN regexp_extract(p.path, '^(.*)/[^/]*$', 1)
+          ELSE '' END = f.folder)"""
+
+LIST_CORPUS_FILES_SQL = f"SELECT * FROM {_CORPUS}"
+
+SKIP_IMPORTED_SQL = f"""
+SELECT c.path, c.name, c.source FROM {_CORPUS} c
+WHERE {_EXT_OK.format(c='c.name')}
+  AND NOT EXISTS (SELECT 1 FROM (SELECT source, original_filename FROM images
+                                 UNION ALL SELECT source, original_filename FROM images_legacy) s
+                  WHERE s.source = c.source AND s.original_filename = c.name)"""
+
+ORPHAN_MEDIA_SQL = """
+SELECT path, length, modificationTime FROM photo_files
+WHERE starts_with(path, 'uploads/')
+  AND path NOT IN (SELECT filepath FROM images UNION ALL SELECT filepath FROM images_legacy)"""

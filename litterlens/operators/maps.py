@@ -121,3 +121,69 @@ def weekly_dirty_hotspots(images: DataFrame, as_of: datetime, k: int = 10,
     of the last seven days."""
     cells = _heat_cells(heatmap_points(images, as_of, "week"), zoom)
     return top_k_ranked(cells, heat_order(), k)
+
+
+# DuckDB statements of the expected results (as_of 2025-09-28 12:00:00 UTC, filters
+# at their defaults). The Web Mercator cell is restated in SQL.
+def _cell_sql(px: int, zoom: int = DEFAULT_ZOOM) -> str:
+    w = 256 * 2 ** zoom
+    phi = "radians(least(greatest(lat, -85.0511), 85.0511))"
+    x = f"({w} * (lng + 180) / 360)"
+    y = f"({w} * (0.5 - ln(tan(pi() / 4 + {phi} / 2)) / (2 * pi())))"
+    return f"CAST(floor({x} / {px}) AS BIGINT) AS cx, CAST(floor({y} / {px}) AS BIGINT) AS cy"
+
+
+def _auto_sql() -> str:
+    from litterlens.operators.classify import RULE_LABEL_SQL
+    return RULE_LABEL_SQL
+
+
+MAP_MARKERS_SQL = f"""
+SELECT id, latitude AS lat, longitude AS lng, coalesce(manual_label, 'non_annotee') AS label,
+  {_auto_sql()} AS auto_label, location_address AS address,
+  strftime(timezone('UTC', upload_date), '%Y-%m-%d') AS date, '/' || filepath AS thumbnail,
+  CAST(row_number() OVER (ORDER BY upload_date DESC, id DESC) AS INT) AS rank
+FROM images WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+MARKER_BOUNDS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS count, max(latitude) AS north, min(latitude) AS south,
+       max(longitude) AS east, min(longitude) AS west
+FROM images WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
+MARKER_CLUSTERS_SQL = f"""
+SELECT 6 AS zoom, cx, cy, CAST(count(*) AS BIGINT) AS size,
+  CAST(count(*) FILTER (WHERE manual_label = 'dirty') AS BIGINT) AS n_dirty,
+  CAST(count(*) FILTER (WHERE manual_label = 'clean') AS BIGINT) AS n_clean,
+  CASE WHEN count(*) FILTER (WHERE manual_label = 'dirty')
+            > count(*) FILTER (WHERE manual_label = 'clean') THEN 'dirty'
+       WHEN count(*) FILTER (WHERE manual_label = 'clean')
+            > count(*) FILTER (WHERE manual_label = 'dirty') THEN 'clean'
+       ELSE 'mixed' END AS class,
+  avg(lat) AS lat, avg(lng) AS lng
+FROM (SELECT *, {_cell_sql(CLUSTER_PX)} FROM (
+        SELECT manual_label, latitude AS lat, longitude AS lng FROM images
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL))
+GROUP BY cx, cy"""
+
+_HEAT_POINTS = f"""
+SELECT id, latitude AS lat, longitude AS lng, 1.0::DOUBLE AS weight, upload_date FROM images
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  AND (manual_label = 'dirty' OR (manual_label IS NULL AND {_auto_sql()} = 'dirty'))"""
+
+HEATMAP_POINTS_SQL = f"SELECT id, lat, lng, weight FROM ({_HEAT_POINTS})"
+
+
+def _heat_grid_sql(where: str, limit: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT 6 AS zoom, cx, cy, weight, least(1.0::DOUBLE, weight * {2.0 ** -11}) AS intensity, lat, lng,
+         CAST(row_number() OVER (ORDER BY weight DESC, cx, cy) AS INT) AS rank
+  FROM (SELECT cx, cy, sum(weight) AS weight, avg(lat) AS lat, avg(lng) AS lng
+        FROM (SELECT *, {_cell_sql(HEAT_PX)} FROM ({_HEAT_POINTS}) {where})
+        GROUP BY cx, cy))
+{limit}"""
+
+
+HEAT_GRID_SQL = _heat_grid_sql("", "")
+WEEKLY_DIRTY_HOTSPOTS_SQL = _heat_grid_sql(
+    "WHERE upload_date >= TIMESTAMPTZ '2025-09-21 12:00:00+00'", "WHERE rank <= 10")

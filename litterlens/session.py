@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     # batch of 12-megapixel photos still fits in a Python worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
