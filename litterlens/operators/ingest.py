@@ -131,7 +131,7 @@ def resolve_coordinates(submissions: DataFrame, exif_tags: DataFrame) -> DataFra
 def measure_wanted(files: DataFrame, wanted_paths: DataFrame) -> DataFrame:
     """Decode only the files whose path is wanted, each once."""
     wanted = wanted_paths.select("path").distinct()
-    chosen = files.select("path", "content").join(wanted, "path", "left_semi")
+    chosen = files.select("path", "content", "length").join(wanted, "path", "left_semi")
     return measure_files(chosen)
 
 
@@ -149,8 +149,7 @@ def assess_submissions(submissions: DataFrame, files: DataFrame) -> DataFrame:
                .withColumn("_reason", metadata_reject_reason(F.col("_known"))).drop("_known"))
     passed = checked.filter(F.col("_reason").isNull()).select("path")
     measured = measure_wanted(files, passed)
-    lengths = files.select("path", F.col("length").alias("file_size"))
-    joined = checked.join(measured, "path", "left").join(lengths, "path", "left")
+    joined = checked.join(measured, "path", "left")
     outcome = F.coalesce(F.col("_reason"),
                          F.when(F.coalesce(F.col("error"), F.lit(True)), F.lit("corrupt")),
                          F.lit(ACCEPTED))
@@ -248,8 +247,7 @@ def import_plan(folders: DataFrame, files: DataFrame, exif_tags: DataFrame, stor
               .join(seen.withColumn("_stored", F.lit(True)), ["source", "name"], "left"))
     fresh = corpus.filter(F.col("_stored").isNull())
     measured = measure_wanted(files, fresh)
-    lengths = files.select("path", F.col("length").alias("file_size"))
-    assessed = corpus.join(measured, "path", "left").join(lengths, "path", "left")
+    assessed = corpus.join(measured, "path", "left")
     status = (F.when(F.col("_stored"), F.lit("skipped"))
               .when(F.coalesce(F.col("error"), F.lit(True)), F.lit("error"))
               .otherwise(F.lit("imported")))
