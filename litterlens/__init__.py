@@ -15,3 +15,19 @@ scalars (a handful of per-partition counts).
 __version__ = "0.1.0"
 
 DEFAULT_AS_OF = "2025-09-28 12:00:00"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so the Python code that runs
+    inside Spark tasks (photo decoding, name folding) reaches every worker
+    without installing the package there."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

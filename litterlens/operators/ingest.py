@@ -128,10 +128,30 @@ def resolve_coordinates(submissions: DataFrame, exif_tags: DataFrame) -> DataFra
                          F.coalesce("_lng", "_elng").alias("longitude"))
 
 
+# Most paths a wanted-file list may hold to be broadcast to the file scan
+# (about 100 MB of path text); larger lists are joined with a shuffle.
+BROADCAST_PATHS_MAX = 1_000_000
+
+
 def measure_wanted(files: DataFrame, wanted_paths: DataFrame) -> DataFrame:
-    """Decode only the files whose path is wanted, each once."""
-    wanted = wanted_paths.select("path").distinct()
-    chosen = files.select("path", "content", "length").join(wanted, "path", "left_semi")
+    """Decode only the files whose path is wanted, each once.
+
+    The wanted paths are materialised with a reliable checkpoint and counted.
+    Under ``BROADCAST_PATHS_MAX`` they are broadcast, so the file table is
+    filtered where it is scanned and photo bytes are never shuffled; above it
+    the semi-join shuffles both sides. When the scan has fewer partitions than
+    the cluster has cores (small inputs), the chosen files are spread evenly so
+    decoding uses every core."""
+    spark = files.sparkSession
+    wanted = wanted_paths.select("path").distinct().checkpoint(eager=True)
+    chosen = files.select("path", "content", "length")
+    if wanted.count() <= BROADCAST_PATHS_MAX:
+        chosen = chosen.join(F.broadcast(wanted), "path", "left_semi")
+        cores = spark.sparkContext.defaultParallelism
+        if files.select("path").rdd.getNumPartitions() < cores:
+            chosen = chosen.repartition(cores, "path")
+    else:
+        chosen = chosen.join(wanted, "path", "left_semi")
     return measure_files(chosen)
 
 
@@ -236,22 +256,30 @@ def skip_imported(folders: DataFrame, files: DataFrame, store: DataFrame) -> Dat
         "path", "name", "source")
 
 
-def import_plan(folders: DataFrame, files: DataFrame, exif_tags: DataFrame, store: DataFrame,
-                as_of: datetime, skip_against: DataFrame | None = None
-                ) -> tuple[DataFrame, DataFrame]:
-    """(per-file status, new store rows) of one incremental corpus import.
-    ``store`` gives the id maximum; ``skip_against`` (default ``store``) the
-    stored (source, name) pairs that make a file 'skipped'."""
-    seen = stored_names(store if skip_against is None else skip_against)
+def assess_corpus(folders: DataFrame, files: DataFrame, store: DataFrame) -> DataFrame:
+    """Every corpus image file with its status ('skipped' when its (source,
+    name) is stored, else 'error' when it does not decode, else 'imported')
+    and, for files that were decoded, their unrounded pixel statistics."""
     corpus = (list_corpus_files(folders, files.select("path")).filter(has_image_extension("name"))
-              .join(seen.withColumn("_stored", F.lit(True)), ["source", "name"], "left"))
+              .join(stored_names(store).withColumn("_stored", F.lit(True)), ["source", "name"],
+                    "left"))
     fresh = corpus.filter(F.col("_stored").isNull())
     measured = measure_wanted(files, fresh)
     assessed = corpus.join(measured, "path", "left")
     status = (F.when(F.col("_stored"), F.lit("skipped"))
               .when(F.coalesce(F.col("error"), F.lit(True)), F.lit("error"))
               .otherwise(F.lit("imported")))
-    assessed = assessed.withColumn("status", status)
+    return assessed.withColumn("status", status).drop("_stored", "min_rgb", "max_rgb")
+
+
+def import_status(assessed: DataFrame) -> DataFrame:
+    return assessed.select("path", "source", F.col("name").alias("original_filename"), "status")
+
+
+def corpus_rows(assessed: DataFrame, exif_tags: DataFrame, store: DataFrame,
+                as_of: datetime) -> DataFrame:
+    """New store rows for the imported files of an assessment, with ids above
+    the stored maximum (in path order)."""
     gps = exif_gps(exif_tags).select("path", F.col("latitude").alias("_elat"),
                                      F.col("longitude").alias("_elng"))
     imported = assessed.filter(F.col("status") == "imported").join(gps, "path", "left")
@@ -265,8 +293,18 @@ def import_plan(folders: DataFrame, files: DataFrame, exif_tags: DataFrame, stor
         "file_size", "width", "height", *rounded_features(), "path")
     rows = rows.withColumn("automatic_label", automatic_label())
     rows = with_new_ids(rows, store, [F.col("path").asc()])
-    return (assessed.select("path", "source", F.col("name").alias("original_filename"), "status"),
-            rows.select(*IMAGE_FIELDS, "automatic_label", "path"))
+    return rows.select(*IMAGE_FIELDS, "automatic_label", "path")
+
+
+def import_plan(folders: DataFrame, files: DataFrame, exif_tags: DataFrame, store: DataFrame,
+                as_of: datetime, skip_against: DataFrame | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """(per-file status, new store rows) of one incremental corpus import.
+    ``store`` gives the id maximum; ``skip_against`` (default ``store``) the
+    stored (source, name) pairs that make a file 'skipped'. Both outputs are
+    lazy over the same assessment; materialise it first to decode once."""
+    assessed = assess_corpus(folders, files, store if skip_against is None else skip_against)
+    return import_status(assessed), corpus_rows(assessed, exif_tags, store, as_of)
 
 
 def orphan_media(files: DataFrame, store: DataFrame) -> DataFrame:

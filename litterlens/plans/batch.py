@@ -136,11 +136,14 @@ def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
     spark = tables.spark
     files = tables.read("photo_files") if files is None else files
     stored = _store_rows(tables, store) if prior is None else prior
-    status, rows = ingest.import_plan(tables.read("folders"), files, tables.read("exif_tags"),
-                                      stored, as_of, skip_against)
-    # Materialise the decoded rows once; the id assignment reads them twice.
+    assessed = ingest.assess_corpus(tables.read("folders"), files,
+                                    stored if skip_against is None else skip_against)
+    # Materialise the assessment once: photos are decoded a single time and the
+    # status table, the appended rows and their ids all read this copy.
+    assessed = spark.read.parquet(store.write_batch("import_assessed", assessed, batch_id))
+    status_path = store.write_batch("import_status", ingest.import_status(assessed), batch_id)
+    rows = ingest.corpus_rows(assessed, tables.read("exif_tags"), stored, as_of)
     staged = spark.read.parquet(store.write_batch("import_staged", rows, batch_id))
-    status_path = store.write_batch("import_status", status, batch_id)
     store.append_images(staged.select(*CURRENT_COLUMNS), batch_id)
     media = staged.select("filepath", "path").join(
         files.select("path", "content", "length"), "path").drop("path")
