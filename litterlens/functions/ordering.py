@@ -5,6 +5,11 @@
 rows inside each sorted partition, and adds the number of rows held by earlier
 partitions. The only data that crosses partitions is one count per partition,
 a table bounded by the partition count, which is broadcast.
+
+The sorted, numbered rows are materialised once with a reliable checkpoint
+(in ``spark.checkpoint.dir``) before they are counted: the counts and the rows
+must see the very same partitions, which two separate evaluations of the sort
+do not guarantee once adaptive execution merges small partitions.
 """
 
 from __future__ import annotations
@@ -12,14 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litterlens.session import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1-based position in ``order``, which must be a total order
     (end it with a unique key) so reruns and task retries give the same ranks."""
-    tagged = (df.sort(*order)
-              .withColumn("_rk_mid", F.monotonically_increasing_id())
+    tagged = (checkpointed(df.sort(*order).withColumn("_rk_mid", F.monotonically_increasing_id()))
               .withColumn("_rk_part", F.shiftright(F.col("_rk_mid"), _ROW_BITS))
               .withColumn("_rk_pos", F.col("_rk_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     per_part = tagged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))

@@ -24,6 +24,7 @@ from litterlens.operators.classify import automatic_label
 from litterlens.operators.edits import number_sql as _number_sql
 from litterlens.operators.edits import strip_sql as _strip_sql
 from litterlens.operators.features import STAT_FIELDS, exif_gps, measure_files
+from litterlens.session import checkpointed
 from litterlens.sources.tables import IMAGE_FIELDS
 
 UPLOAD_SOURCE = "upload"
@@ -143,7 +144,7 @@ def measure_wanted(files: DataFrame, wanted_paths: DataFrame) -> DataFrame:
     the cluster has cores (small inputs), the chosen files are spread evenly so
     decoding uses every core."""
     spark = files.sparkSession
-    wanted = wanted_paths.select("path").distinct().checkpoint(eager=True)
+    wanted = checkpointed(wanted_paths.select("path").distinct())
     chosen = files.select("path", "content", "length")
     if wanted.count() <= BROADCAST_PATHS_MAX:
         chosen = chosen.join(F.broadcast(wanted), "path", "left_semi")

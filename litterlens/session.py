@@ -65,3 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_location(spark: SparkSession, kind: str) -> str:
     """A fresh, never used folder below the shared root for one run's output."""
     return f"{shared_root(spark)}/litterlens/{kind}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` materialised with a reliable checkpoint in the shared folder, so
+    later stages and retries after a lost executor read the same rows instead
+    of recomputing them."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
