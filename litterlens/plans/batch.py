@@ -30,6 +30,26 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def write_all(spark: SparkSession, outputs: dict[str, tuple[DataFrame, str, list[str] | None]]
+              ) -> dict[str, int]:
+    """Write independent outputs as concurrent Spark jobs (one driver thread
+    each) and return their row counts. The outputs only read an already
+    materialised snapshot, so running them together changes no result; the
+    scheduler interleaves their tasks on free cores."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        name, (df, path, partition_by) = item
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return name, _count(spark, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(outputs), 16))) as pool:
+        return dict(pool.map(one, outputs.items()))
+
+
 # Edits ------------------------------------------------------------------------------
 
 def apply_annotations(tables: Tables, store: ReportStore) -> DataFrame:
@@ -189,11 +209,9 @@ def dashboard_refresh(images: DataFrame, store: ReportStore, as_of: datetime) ->
         "recent_images": dashboard.recent_images(snap),
     }
     stamp_root = store.write_snapshot("dashboard_marker", spark.range(0))
-    counts = []
-    for name, df in outputs.items():
-        path = f"{stamp_root}_tables/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        counts.append((name, _count(spark, path)))
+    written = write_all(spark, {name: (df, f"{stamp_root}_tables/{name}", None)
+                                for name, df in outputs.items()})
+    counts = [(name, written[name]) for name in outputs]
     manifest = spark.createDataFrame(counts, "output string, rows long")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{stamp_root}_tables/_manifest")
     return spark.read.parquet(f"{stamp_root}_tables/_manifest")
@@ -271,11 +289,11 @@ def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataF
     bounds, clusters, heat = map_layers(snap, as_of)
     stamp_root = store.write_snapshot("map_marker", spark.range(0))
     layers = {"marker_bounds": bounds, "marker_clusters": clusters, "heat_grid": heat}
+    write_all(spark, {name: (df, f"{stamp_root}_tables/{name}", ["period", "label"])
+                      for name, df in layers.items()})
     manifest_parts = []
-    for name, df in layers.items():
-        path = f"{stamp_root}_tables/{name}"
-        df.write.mode("errorifexists").partitionBy("period", "label").parquet(path)
-        written = spark.read.parquet(path)
+    for name in layers:
+        written = spark.read.parquet(f"{stamp_root}_tables/{name}")
         labels = ("all",) if name == "heat_grid" else MAP_LABELS
         domain = spark.createDataFrame([(p, l) for p in MAP_PERIODS for l in labels],
                                        "period string, label string")
