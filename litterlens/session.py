@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     # Photos are decoded inside Arrow batches; keep a batch to a few images so a
     # batch of 12-megapixel photos still fits in a Python worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    # Streaming state (submission ids seen, counts per day) lives on disk in
+    # RocksDB rather than on the executor heap, so it can grow with the data.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
