@@ -19,7 +19,7 @@ from litterlens.functions.rounding import round_half_even
 from litterlens.functions.text import (base_name, blank_to_null, has_image_extension,
                                        last_extension, name_suffix, normalize_address,
                                        parent_dir, parse_number, sanitize_filename)
-from litterlens.functions.time import ts_lit
+from litterlens.functions.time import ts_lit, utc_date
 from litterlens.operators.classify import automatic_label
 from litterlens.operators.edits import number_sql as _number_sql
 from litterlens.operators.edits import strip_sql as _strip_sql
@@ -156,6 +156,18 @@ def measure_wanted(files: DataFrame, wanted_paths: DataFrame) -> DataFrame:
     return measure_files(chosen)
 
 
+def copy_media(files: DataFrame, targets: DataFrame) -> DataFrame:
+    """(filepath, content, length) for each (path, filepath) target: the photo
+    bytes under their storage path. The target list (materialised by the
+    caller) is broadcast to the file scan when it holds at most
+    ``BROADCAST_PATHS_MAX`` rows, so bytes are read where they lie and written
+    once; larger lists use a shuffle join."""
+    source = files.select("path", "content", "length")
+    small = targets.count() <= BROADCAST_PATHS_MAX
+    side = F.broadcast(targets) if small else targets
+    return source.join(side, "path").select("filepath", "content", "length")
+
+
 def rounded_features() -> list[Column]:
     return [round_half_even(F.col(n), 2).alias(n) for n in STAT_FIELDS]
 
@@ -179,7 +191,6 @@ def assess_submissions(submissions: DataFrame, files: DataFrame) -> DataFrame:
 
 def submission_outcomes_daily(submissions: DataFrame, files: DataFrame) -> DataFrame:
     """Per UTC day of receipt and outcome, the number of unique posts."""
-    from litterlens.functions.time import utc_date
     assessed = assess_submissions(submissions, files)
     return (assessed.groupBy(utc_date("received_at").alias("date"), "outcome")
             .agg(F.count(F.lit(1)).cast("long").alias("count")))

@@ -9,19 +9,21 @@ executor re-reads the copy instead of decoding photos again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from litterlens.functions.geo import mercator_cell
 from litterlens.functions.ordering import with_global_rank
-from litterlens.functions.time import PERIODS, period_cutoff, ts_lit
+from litterlens.functions.time import period_cutoff, ts_lit
 from litterlens.operators import dashboard, edits, ingest, maps
 from litterlens.operators.classify import automatic_label
 from litterlens.operators.filters import filter_geolocated
 from litterlens.sources.store import ReportStore
-from litterlens.sources.tables import IMAGE_FIELDS, Tables, scan_store
+from litterlens.sources.tables import IMAGE_FIELDS, IMAGES_SCHEMA, Tables, scan_store
 
 CURRENT_COLUMNS = IMAGE_FIELDS + ["automatic_label"]
 
@@ -36,8 +38,6 @@ def write_all(spark: SparkSession, outputs: dict[str, tuple[DataFrame, str, list
     each) and return their row counts. The outputs only read an already
     materialised snapshot, so running them together changes no result; the
     scheduler interleaves their tasks on free cores."""
-    from concurrent.futures import ThreadPoolExecutor
-
     def one(item):
         name, (df, path, partition_by) = item
         writer = df.write.mode("errorifexists")
@@ -57,7 +57,6 @@ def apply_annotations(tables: Tables, store: ReportStore) -> DataFrame:
     return tables.spark.read.parquet(store.write_snapshot("manual_labels", result))
 
 
-
 def apply_locations(tables: Tables, store: ReportStore) -> DataFrame:
     result = edits.apply_locations(scan_store(tables), tables.read("location_edits"))
     return tables.spark.read.parquet(store.write_snapshot("locations", result))
@@ -111,8 +110,8 @@ def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFram
     Writes the assessment once (photos decoded a single time), then derives the
     appended rows (ids above the stored maximum), the quarantine of rejected
     posts with their reason, and the media copies keyed by storage path. Every
-    output folder is per batch and overwritten, so a replayed batch adds
-    nothing twice."""
+    output is a new attempt of this batch and readers keep the newest, so a
+    replayed batch adds nothing twice."""
     spark = tables.spark
     subs = tables.read("submissions") if submissions is None else submissions
     files = tables.read("photo_files")
@@ -127,15 +126,12 @@ def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFram
     store.quarantine(assessed.filter(F.col("outcome") != ingest.ACCEPTED).select(
         "submission_id", "received_at", "path", "filename",
         F.col("outcome").alias("reason")), batch_id)
-    media = ingested.select("filepath", "path").join(
-        files.select("path", "content", "length"), "path").drop("path")
-    store.store_media(media, batch_id)
+    store.store_media(ingest.copy_media(files, ingested.select("path", "filepath")), batch_id)
     return ingested.select(*ingest.INGEST_COLUMNS)
 
 
-def ingest_result_schema():
-    from pyspark.sql import types as T
-    from litterlens.sources.tables import IMAGES_SCHEMA
+def ingest_result_schema() -> T.StructType:
+    """Schema of ingested rows: the submission id, the stored columns, the rule label."""
     fields = [T.StructField("submission_id", T.LongType())] + list(IMAGES_SCHEMA.fields) + [
         T.StructField("automatic_label", T.StringType())]
     return T.StructType(fields)
@@ -165,9 +161,7 @@ def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
     rows = ingest.corpus_rows(assessed, tables.read("exif_tags"), stored, as_of)
     staged = spark.read.parquet(store.write_batch("import_staged", rows, batch_id))
     store.append_images(staged.select(*CURRENT_COLUMNS), batch_id)
-    media = staged.select("filepath", "path").join(
-        files.select("path", "content", "length"), "path").drop("path")
-    store.store_media(media, batch_id)
+    store.store_media(ingest.copy_media(files, staged.select("path", "filepath")), batch_id)
     return spark.read.parquet(status_path)
 
 

@@ -4,7 +4,6 @@ import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from litterlens.functions.text import (format_address, format_size, normalize_address,
                                        parse_number, sanitize_filename)
@@ -98,4 +97,3 @@ def test_format_address(spark):
         "house_number", "road", "suburb", "city", "town", "village", "postcode",
         "display_name").alias("a")).collect()]
     assert got == ["12 Rue A, B 75001", "Fallback", "7 , S, V", "Road, Town", "Sub 1", None]
-    assert F is not None
