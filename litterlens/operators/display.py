@@ -33,7 +33,8 @@ def format_details(images: DataFrame) -> DataFrame:
                                 fixed_text(F.col("longitude"), 4))).otherwise(F.lit(NO_GPS))
     return images.select(
         "id", F.coalesce(F.col("location_address"), F.lit(NO_ADDRESS)).alias("address_text"),
-        gps.alias("gps_text"), F.rint(F.col("location_accuracy")).cast("long").alias("accuracy_m"),
+        gps.alias("gps_text"),
+        F.rint(F.col("location_accuracy")).try_cast("long").alias("accuracy_m"),
         F.concat(F.col("width").cast("string"), F.lit(f" {TIMES} "), F.col("height").cast("string"),
                  F.lit(" px")).alias("dims_text"),
         size_text("file_size").alias("size_text"))
