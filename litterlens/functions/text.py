@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -69,13 +69,38 @@ def parse_number(col: Column | str) -> Column:
 
 @pandas_udf(T.StringType())
 def ascii_fold(names: pd.Series) -> pd.Series:
-    """Unicode compatibility decomposition, then drop every non-ASCII character.
-    Spark has no Unicode normalisation function, so this one step runs as an
-    Arrow-batched helper; the rest of name sanitising is JVM-side."""
+    """Unicode compatibility decomposition, then drop every non-ASCII character,
+    as an Arrow-batched helper (used when ICU is not on the JVM class path)."""
     return names.map(lambda s: None if s is None else
                      unicodedata.normalize("NFKD", s).encode("ascii", "ignore").decode("ascii"))
 
 
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
+
+def _jvm_has_icu() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(_ICU_NORMALIZER)
+    except Exception:
+        return False
+    return True
+
+
+def compatibility_fold(col: Column | str) -> Column:
+    """NFKD decomposition with every non-ASCII character dropped. Runs in the
+    JVM through ICU (shipped with Spark for collations) when it is there, so
+    the step stays in the same stage as the rest of the name cleaning."""
+    c = _c(col)
+    if not _jvm_has_icu():
+        return ascii_fold(c)
+    decomposed = F.when(c.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("decompose"),
+                                                 c, F.lit(True)))
+    return F.regexp_replace(decomposed, "[^\\x00-\\x7F]", "")
+
+
 # White space as Python's str.split() sees it within ASCII text.
 _ASCII_SPACE = "[ \\t\\n\\r\\x0b\\x0c\\x1c-\\x1f]"
 
@@ -84,7 +109,7 @@ def sanitize_filename(col: Column | str) -> Column:
     """Reduce a client file name to a safe ASCII storage name: NFKD, drop
     non-ASCII, '/' to space, join words with '_', keep only A-Za-z0-9_.- and
     strip leading and trailing '.' and '_'. The result may be empty."""
-    folded = F.regexp_replace(ascii_fold(_c(col)), "/", " ")
+    folded = F.regexp_replace(compatibility_fold(col), "/", " ")
     trimmed = F.regexp_replace(folded, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
     joined = F.regexp_replace(trimmed, f"{_ASCII_SPACE}+", "_")
     kept = F.regexp_replace(joined, "[^A-Za-z0-9_.-]", "")

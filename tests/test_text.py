@@ -97,3 +97,11 @@ def test_format_address(spark):
         "house_number", "road", "suburb", "city", "town", "village", "postcode",
         "display_name").alias("a")).collect()]
     assert got == ["12 Rue A, B 75001", "Fallback", "7 , S, V", "Road, Town", "Sub 1", None]
+
+
+def test_jvm_fold_equals_python_fold(spark):
+    from litterlens.functions.text import ascii_fold, compatibility_fold
+    names = NAMES + ["ﬁle².jpg", "Ａｂｃ.png", "Ærø Ŀ.png", None]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    rows = df.select("i", compatibility_fold("n").alias("a"), ascii_fold("n").alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
