@@ -39,13 +39,21 @@ def filter_label_gallery(images: DataFrame, label: str | None = None) -> DataFra
     return images.filter(F.col("manual_label") == F.lit(label))
 
 
+DAY_COLUMN = "upload_day"  # UTC date of upload_date, the partition column of snapshots
+
+
 def filter_period(images: DataFrame, as_of: datetime, period: str | None = "week") -> DataFrame:
     """Rows uploaded at or after ``as_of`` minus 24 hours, 7 or 30 days. There is
-    no upper bound, so future-dated rows are kept; other periods keep all."""
+    no upper bound, so future-dated rows are kept; other periods keep all.
+    On a store partitioned by ``upload_day`` the same bound is also stated on
+    the day, so whole day folders before the cut-off are never listed."""
     cutoff = period_cutoff(as_of, period)
     if cutoff is None:
         return images
-    return images.filter(F.col("upload_date") >= ts_lit(cutoff))
+    kept = images.filter(F.col("upload_date") >= ts_lit(cutoff))
+    if DAY_COLUMN in images.columns:
+        kept = kept.filter(F.col(DAY_COLUMN) >= F.lit(cutoff.date()))
+    return kept
 
 
 # DuckDB statements of the expected results at the default parameters.

@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from litterlens.functions.geo import mercator_cell
 from litterlens.functions.ordering import with_global_rank
-from litterlens.functions.time import period_cutoff, ts_lit
+from litterlens.functions.time import period_cutoff, ts_lit, utc_date
 from litterlens.operators import dashboard, edits, ingest, maps
 from litterlens.operators.classify import automatic_label
-from litterlens.operators.filters import filter_geolocated
+from litterlens.operators.filters import DAY_COLUMN, filter_geolocated
 from litterlens.sources.store import ReportStore
 from litterlens.sources.tables import IMAGE_FIELDS, IMAGES_SCHEMA, Tables, scan_store
 
@@ -70,16 +70,25 @@ def invalid_edits(tables: Tables, store: ReportStore) -> DataFrame:
 
 def current_images(tables: Tables, store: ReportStore) -> DataFrame:
     """Compaction: both edit logs applied to every stored row plus the rule
-    label, written as a new snapshot sorted by upload time within each file so
-    Parquet statistics let period filters skip row groups."""
+    label, written as a new snapshot partitioned by UTC upload day (so period
+    filters prune whole days) and sorted by upload time inside each file (so
+    Parquet statistics skip row groups within a day)."""
     state = edits.current_state(scan_store(tables), tables.read("annotation_edits"),
                                 tables.read("location_edits"))
-    result = state.withColumn("automatic_label", automatic_label()).sortWithinPartitions(
-        "upload_date")
-    path = store.write_snapshot("current_images", result.select(*CURRENT_COLUMNS))
+    result = (state.withColumn("automatic_label", automatic_label())
+              .withColumn(DAY_COLUMN, utc_date("upload_date"))
+              .sortWithinPartitions(DAY_COLUMN, "upload_date"))
+    path = store.write_snapshot("current_images", result.select(*CURRENT_COLUMNS, DAY_COLUMN),
+                                partition_by=[DAY_COLUMN])
     return tables.spark.read.parquet(path).select(*CURRENT_COLUMNS)
 
 
+def read_current(store: ReportStore) -> DataFrame | None:
+    """The newest compacted snapshot with its ``upload_day`` partition column."""
+    path = store.latest_snapshot("current_images")
+    return None if path is None else store.spark.read.parquet(path)
+
+
 # Ingest --------------------------------------------------------------------------------
 
 def _store_rows(tables: Tables, store: ReportStore) -> DataFrame:

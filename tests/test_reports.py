@@ -119,3 +119,19 @@ def test_current_images_is_a_new_snapshot(spark, small_dir, scratch):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert first.count() == tables.images().count() + tables.read("images_legacy").count()
     assert len(store._finished_children(f"{store.root}/snapshots/current_images")) == 2
+
+
+def test_period_filter_prunes_day_partitions(spark, small_dir, scratch):
+    tables = Tables(spark, small_dir)
+    store = ReportStore(spark, os.path.join(scratch, "s"))
+    batch.current_images(tables, store)
+    current = batch.read_current(store)
+    week = maps.map_markers(current, AS_OF, "all", "week", ranked=False)
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(upload_day" in plan
+    from litterlens.operators import edits
+    from litterlens.sources.tables import scan_store
+    state = edits.current_state(scan_store(tables), tables.read("annotation_edits"),
+                                tables.read("location_edits"))
+    want = maps.map_markers(state, AS_OF, "all", "week", ranked=False)
+    assert sorted(map(tuple, week.collect())) == sorted(map(tuple, want.collect()))
