@@ -75,8 +75,11 @@ def current_images(tables: Tables, store: ReportStore) -> DataFrame:
     Parquet statistics skip row groups within a day)."""
     state = edits.current_state(scan_store(tables), tables.read("annotation_edits"),
                                 tables.read("location_edits"))
+    # Range partitioning on (day, time) gives each task a narrow slice of time,
+    # so a task writes few day folders and a busy day is split across tasks.
     result = (state.withColumn("automatic_label", automatic_label())
               .withColumn(DAY_COLUMN, utc_date("upload_date"))
+              .repartitionByRange(F.col(DAY_COLUMN), F.col("upload_date"))
               .sortWithinPartitions(DAY_COLUMN, "upload_date"))
     path = store.write_snapshot("current_images", result.select(*CURRENT_COLUMNS, DAY_COLUMN),
                                 partition_by=[DAY_COLUMN])
