@@ -113,6 +113,30 @@ def accuracy_by_source(images: DataFrame) -> DataFrame:
         metrics_from_counts("dirty")["f1"].alias("dirty_f1"))
 
 
+def label_agreement_by_week(images: DataFrame) -> DataFrame:
+    """Per UTC week (starting Monday) of upload: labelled reports, agreement of
+    the rules with the human labels, and per-class F1, to spot the photos
+    drifting away from what the thresholds were tuned on."""
+    manual = F.col("manual_label")
+    auto = F.col("_auto")
+    wall = F.to_utc_timestamp(F.col("upload_date"), F.current_timezone())
+    weekly = (images.filter(manual.isNotNull())
+              .select(F.to_date(F.date_trunc("week", wall)).alias("week"), "manual_label",
+                      automatic_label().alias("_auto"))
+              .groupBy("week")
+              .agg(F.count(F.lit(1)).cast("long").alias("labelled"),
+                   _count_if(manual == auto).alias("agree"), *class_counts(manual, auto)))
+    raw = weekly.select(
+        "week", "labelled", "agree",
+        (F.col("agree") / F.col("labelled") * F.lit(100.0)).alias("_acc"),
+        (unrounded_metrics("clean")["f1"] * F.lit(100.0)).alias("_cf1"),
+        (unrounded_metrics("dirty")["f1"] * F.lit(100.0)).alias("_df1"))
+    return raw.select("week", "labelled", "agree",
+                      round_half_even(F.col("_acc"), 1).alias("accuracy"),
+                      round_half_even(F.col("_cf1"), 1).alias("clean_f1"),
+                      round_half_even(F.col("_df1"), 1).alias("dirty_f1"))
+
+
 # Tested thresholds for the sweep: brightness cut-offs and contrast cut-offs.
 SWEEP_BRIGHTNESS = (80.0, 100.0, 120.0, 150.0)
 SWEEP_CONTRAST = (30.0, 50.0, 70.0)
@@ -243,3 +267,27 @@ SELECT source, CAST(labelled AS BIGINT) AS labelled, CAST(agree AS BIGINT) AS ag
   CAST(printf('%.1f', CASE WHEN dp + dr > 0 THEN 2 * dp * dr / (dp + dr) ELSE 0 END * 100)
        AS DOUBLE) AS dirty_f1
 FROM m"""
+
+LABEL_AGREEMENT_BY_WEEK_SQL = f"""
+WITH c AS (
+  SELECT CAST(date_trunc('week', timezone('UTC', upload_date)) AS DATE) AS week,
+    count(*) AS labelled, count(*) FILTER (WHERE manual_label = auto) AS agree,
+    count(*) FILTER (WHERE manual_label = 'clean' AND auto = 'clean') AS ctp,
+    count(*) FILTER (WHERE manual_label = 'dirty' AND auto = 'clean') AS cfp,
+    count(*) FILTER (WHERE manual_label = 'clean' AND auto <> 'clean') AS cfn,
+    count(*) FILTER (WHERE manual_label = 'dirty' AND auto = 'dirty') AS dtp,
+    count(*) FILTER (WHERE manual_label = 'clean' AND auto = 'dirty') AS dfp,
+    count(*) FILTER (WHERE manual_label = 'dirty' AND auto <> 'dirty') AS dfn
+  FROM (SELECT *, {_AUTO} AS auto FROM images WHERE manual_label IS NOT NULL) GROUP BY 1),
+m AS (
+  SELECT *, CASE WHEN ctp + cfp > 0 THEN ctp / (ctp + cfp) ELSE 0 END AS cp,
+            CASE WHEN ctp + cfn > 0 THEN ctp / (ctp + cfn) ELSE 0 END AS cr,
+            CASE WHEN dtp + dfp > 0 THEN dtp / (dtp + dfp) ELSE 0 END AS dp,
+            CASE WHEN dtp + dfn > 0 THEN dtp / (dtp + dfn) ELSE 0 END AS dr FROM c)
+SELECT week, CAST(labelled AS BIGINT) AS labelled, CAST(agree AS BIGINT) AS agree,
+  CAST(printf('%.1f', agree / labelled * 100) AS DOUBLE) AS accuracy,
+  CAST(printf('%.1f', CASE WHEN cp + cr > 0 THEN 2 * cp * cr / (cp + cr) ELSE 0 END * 100)
+       AS DOUBLE) AS clean_f1,
+  CAST(printf('%.1f', CASE WHEN dp + dr > 0 THEN 2 * dp * dr / (dp + dr) ELSE 0 END * 100)
+       AS DOUBLE) AS dirty_f1
+FROM m"""

@@ -155,6 +155,10 @@ def accuracy_by_source(spark, tables_dir):
     return evaluation.accuracy_by_source(_images(spark, tables_dir))
 
 
+def label_agreement_by_week(spark, tables_dir):
+    return evaluation.label_agreement_by_week(_images(spark, tables_dir))
+
+
 def threshold_sweep(spark, tables_dir):
     return evaluation.threshold_sweep(_images(spark, tables_dir))
 

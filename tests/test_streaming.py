@@ -94,3 +94,22 @@ def test_stream_import_equals_batch(spark, tiny_dir, scratch):
     n_imported = want.filter(F.col("status") == "imported").count()
     assert appended.count() == n_imported
     assert appended.select("id").distinct().count() == n_imported
+
+
+def test_daily_heat_cells_sum_to_heat_grid(spark, small_dir, scratch):
+    from datetime import datetime, timezone
+
+    from litterlens.operators import maps
+    landing = os.path.join(scratch, "landing")
+    store = ReportStore(spark, os.path.join(scratch, "store"))
+    src = os.path.join(small_dir, "images.parquet")
+    land(src, landing, 4, 0, 2, shuffle_key="upload_date")  # newest rows first
+    streaming.daily_heat_cells(spark, landing, store, files_per_batch=1)
+    land(src, landing, 4, 2, shuffle_key="upload_date")
+    cells = streaming.daily_heat_cells(spark, landing, store, files_per_batch=1)
+    summed = {(r.cx, r.cy): r.w for r in cells.groupBy("cx", "cy").agg(
+        F.sum("weight").alias("w")).collect()}
+    as_of = datetime(2025, 9, 28, 12, tzinfo=timezone.utc)
+    grid = {(r.cx, r.cy): r.weight
+            for r in maps.heat_grid(Tables(spark, small_dir).images(), as_of).collect()}
+    assert summed == grid
