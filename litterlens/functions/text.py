@@ -156,7 +156,8 @@ def format_size(size: Column | str) -> Column:
             .otherwise(F.concat(fixed_text(s / F.lit(1024.0), 1), F.lit(" Ko"))))
 
 
-def format_address(house_number, road, suburb, city, town, village, postcode, display_name) -> Column:
+def format_address(house_number, road, suburb, city, town, village, postcode,
+                   display_name) -> Column:
     """One-line postal address from optional parts (empty text counts as absent):
     '<number> <road>, <suburb>, <locality> <postcode>', where the suburb and the
     locality get a leading ', ' only after other text, the postcode always a

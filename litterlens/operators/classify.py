@@ -57,7 +57,8 @@ def with_automatic_label(images: DataFrame, name: str = "automatic_label") -> Da
 def classify_rules(images: DataFrame) -> DataFrame:
     """One row per report: its rule score and automatic label."""
     score = rule_score()
-    return images.select("id", score.alias("score"), label_from_score(score).alias("automatic_label"))
+    return images.select("id", score.alias("score"),
+                         label_from_score(score).alias("automatic_label"))
 
 
 def cascade_label() -> Column:
@@ -109,7 +110,8 @@ def load_rule_set(rules: DataFrame, rule_set: str) -> list[tuple[str, str, float
     return [(r.feature, r.op, r.threshold, r.weight) for r in rows]
 
 
-def classify_configurable(images: DataFrame, rules: DataFrame, rule_set: str = "default") -> DataFrame:
+def classify_configurable(images: DataFrame, rules: DataFrame,
+                          rule_set: str = "default") -> DataFrame:
     """Label reports with a user-chosen weighted rule set instead of the fixed
     thresholds; the score cut-offs are those of the default rules."""
     score = rules_score(load_rule_set(rules, rule_set))

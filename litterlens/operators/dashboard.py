@@ -181,7 +181,8 @@ def file_size_histogram(images: DataFrame, n: int = 15) -> DataFrame:
     for _ in range(2):
         staged = staged.withColumn(
             "g", F.when((g + 1 <= n - 1) & (edge(g + 1) <= s), g + 1).otherwise(g))
-    counts = staged.select(F.col("g").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = (staged.select(F.col("g").alias("bin")).groupBy("bin")
+              .agg(F.count(F.lit(1)).alias("count")))
     spark = images.sparkSession
     bins = (spark.range(n).select(F.col("id").cast("int").alias("bin"), lo_s.alias("lo"),
                                   w_s.alias("w"))

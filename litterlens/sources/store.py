@@ -101,7 +101,8 @@ class ReportStore:
         return df.withColumn("_batch", batch)
 
     # Snapshots ---------------------------------------------------------------------------
-    def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write_snapshot(self, name: str, df: DataFrame,
+                       partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new immutable snapshot folder and return its path."""
         path = f"{self.root}/snapshots/{name}/{_stamp()}"
         writer = df.write.mode("errorifexists")
