@@ -94,8 +94,9 @@ def read_current(store: ReportStore) -> DataFrame | None:
 
 # Ingest --------------------------------------------------------------------------------
 
-def _store_rows(tables: Tables, store: ReportStore) -> DataFrame:
-    """Rows already stored: the input tables plus batches appended to ``store``."""
+def stored_rows(tables: Tables, store: ReportStore) -> DataFrame:
+    """The whole store: the input tables plus every batch appended to ``store``
+    by ingests and imports."""
     base = scan_store(tables)
     appended = store.read_table("images")
     if appended is not None:
@@ -127,7 +128,7 @@ def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFram
     spark = tables.spark
     subs = tables.read("submissions") if submissions is None else submissions
     files = tables.read("photo_files")
-    stored = _store_rows(tables, store) if prior is None else prior
+    stored = stored_rows(tables, store) if prior is None else prior
     assessed = ingest.assess_submissions(subs, files).drop("min_rgb", "max_rgb")
     assessed = spark.read.parquet(store.write_batch("assessed", assessed, batch_id))
     rows = ingest.accepted_rows(assessed, tables.read("exif_tags"))
@@ -163,7 +164,7 @@ def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
     imported bytes. One bad file only yields an 'error' status."""
     spark = tables.spark
     files = tables.read("photo_files") if files is None else files
-    stored = _store_rows(tables, store) if prior is None else prior
+    stored = stored_rows(tables, store) if prior is None else prior
     assessed = ingest.assess_corpus(tables.read("folders"), files,
                                     stored if skip_against is None else skip_against)
     # Materialise the assessment once: photos are decoded a single time and the
