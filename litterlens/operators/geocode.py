@@ -74,8 +74,6 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame,
     band, dlat = _cells(plat, plng, radius_m)
     places = gazetteer.select(
         "place_id", F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lng"),
-        format_address("house_number", "road", "suburb", "city", "town", "village", "postcode",
-                       "display_name").alias("address"),
         band.alias("band"), plng.alias("_clng"))
     places = places.withColumn("n", _cells_in_band(F.col("band"), dlat, radius_m)).withColumn(
         "cell", _lng_cell(F.col("_clng"), F.col("n"))).drop("_clng", "n")
@@ -92,16 +90,21 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame,
             F.pmod(F.col("_c") - 1, F.col("_n")), F.col("_c"),
             F.pmod(F.col("_c") + 1, F.col("_n"))))).alias("cell"))
 
+    # Candidate pairs carry only ids and the distance; the address of the
+    # chosen place is attached afterwards, once per report.
     pairs = probes.join(places, ["band", "cell"])
-    pairs = pairs.withColumn("distance_m", haversine_m(F.col("latitude"), F.col("longitude"),
-                                                       F.col("g_lat"), F.col("g_lng")))
+    pairs = pairs.select("id", "place_id", haversine_m(
+        F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lng")).alias("distance_m"))
     near = pairs.filter(F.col("distance_m") <= F.lit(float(radius_m)))
     best = near.groupBy("id").agg(
-        F.min_by(F.struct("place_id", "distance_m", "address"),
-                 F.struct("distance_m", "place_id")).alias("b"))
-    return (points.select("id").join(best, "id", "left")
-            .select("id", F.col("b.place_id").alias("place_id"),
-                    F.col("b.distance_m").alias("distance_m"), F.col("b.address").alias("address")))
+        F.min_by(F.struct("place_id", "distance_m"), F.struct("distance_m", "place_id"))
+        .alias("b")).select("id", "b.place_id", "b.distance_m")
+    addresses = gazetteer.select("place_id", format_address(
+        "house_number", "road", "suburb", "city", "town", "village", "postcode",
+        "display_name").alias("address"))
+    chosen = best.join(addresses, "place_id", "left")
+    return points.select("id").join(chosen, "id", "left").select(
+        "id", "place_id", "distance_m", "address")
 
 
 def fill_addresses(images: DataFrame, gazetteer: DataFrame,
