@@ -38,14 +38,17 @@ def scan_images(spark, tables_dir):
 # Classification ---------------------------------------------------------------
 
 def classify_rules(spark, tables_dir):
+    """Rule score and clean / dirty / unknown label of every stored report."""
     return classify.classify_rules(_images(spark, tables_dir))
 
 
 def classify_cascade(spark, tables_dir):
+    """Two-class label from the documented first-match cascade (an alternative to the rules)."""
     return classify.classify_cascade(_images(spark, tables_dir))
 
 
 def classify_configurable(spark, tables_dir, rule_set="default"):
+    """Label reports with a weighted rule set from the rules table (default set by default)."""
     t = Tables(spark, tables_dir)
     return classify.classify_configurable(t.images(), t.read("rules"), rule_set)
 
@@ -53,74 +56,92 @@ def classify_configurable(spark, tables_dir, rule_set="default"):
 # Dashboard --------------------------------------------------------------------
 
 def total_count(spark, tables_dir):
+    """Number of stored reports."""
     return dashboard.total_count(_images(spark, tables_dir))
 
 
 def manual_label_counts(spark, tables_dir):
+    """Reports per manual label, unlabelled as 'non_annotee', all three labels present."""
     return dashboard.manual_label_counts(_images(spark, tables_dir))
 
 
 def automatic_label_counts(spark, tables_dir):
+    """Reports per rule label that occurs."""
     return dashboard.automatic_label_counts(_images(spark, tables_dir))
 
 
 def source_counts(spark, tables_dir):
+    """Reports per ingest source."""
     return dashboard.source_counts(_images(spark, tables_dir))
 
 
 def geolocation_rate(spark, tables_dir):
+    """Share of reports carrying both coordinates, in percent."""
     return dashboard.geolocation_rate(_images(spark, tables_dir))
 
 
 def annotation_rate(spark, tables_dir):
+    """Share of reports with a human label, in percent."""
     return dashboard.annotation_rate(_images(spark, tables_dir))
 
 
 def accuracy(spark, tables_dir):
+    """Agreement of rule and human labels over the labelled reports."""
     return dashboard.accuracy(_images(spark, tables_dir))
 
 
 def week_activity(spark, tables_dir, as_of=None):
+    """Reports of the last seven days and their daily mean."""
     return dashboard.week_activity(_images(spark, tables_dir), _as_of(as_of))
 
 
 def today_count(spark, tables_dir, as_of=None):
+    """Reports dated on the UTC calendar day of as_of."""
     return dashboard.today_count(_images(spark, tables_dir), _as_of(as_of))
 
 
 def stats_summary(spark, tables_dir):
+    """Total and both label-count maps, as served to API clients."""
     return dashboard.stats_summary(_images(spark, tables_dir))
 
 
 def dashboard_kpis(spark, tables_dir, as_of=None):
+    """Every scalar dashboard indicator in one row."""
     return dashboard.dashboard_kpis(_images(spark, tables_dir), _as_of(as_of))
 
 
 def file_size_histogram(spark, tables_dir, n=15):
+    """Equal-width histogram of file sizes in MiB, empty bins included."""
     return dashboard.file_size_histogram(_images(spark, tables_dir), n)
 
 
 def daily_timeline(spark, tables_dir):
+    """Report counts of the latest 30 dates that have reports, oldest first."""
     return dashboard.daily_timeline(_images(spark, tables_dir))
 
 
 def top_locations(spark, tables_dir):
+    """The ten most frequent addresses, unlocated reports competing as one place."""
     return dashboard.top_locations(_images(spark, tables_dir))
 
 
 def brightness_series(spark, tables_dir):
+    """Brightness of the 100 most recently inserted reports."""
     return dashboard.brightness_series(_images(spark, tables_dir))
 
 
 def recent_images(spark, tables_dir):
+    """The six most recently inserted reports."""
     return dashboard.recent_images(_images(spark, tables_dir))
 
 
 def gallery(spark, tables_dir, label=None):
+    """All reports passing the gallery's label filter, newest id first."""
     return dashboard.gallery(_images(spark, tables_dir), label)
 
 
 def lookup_image(spark, tables_dir, ids=None):
+    """Stored reports for a list of ids (by default the smallest stored id)."""
     images = _images(spark, tables_dir)
     if ids is None:
         # Default request: the smallest stored id, found by a scalar subquery.
@@ -130,55 +151,67 @@ def lookup_image(spark, tables_dir, ids=None):
 
 
 def daily_label_trend(spark, tables_dir):
+    """Per UTC day, reports by manual and rule label and the dirty share."""
     return dashboard.daily_label_trend(_images(spark, tables_dir))
 
 
 def risk_zones(spark, tables_dir, k=10):
+    """Addresses ranked by report count with their dirty share."""
     return dashboard.risk_zones(_images(spark, tables_dir), k)
 
 
 # Classifier quality -------------------------------------------------------------
 
 def confusion_counts(spark, tables_dir):
+    """One-against-rest TP, FP, FN, TN of the rules for clean and dirty."""
     return evaluation.confusion_counts(_images(spark, tables_dir))
 
 
 def class_metrics(spark, tables_dir):
+    """Precision, recall and F1 of the rules per class, in percent."""
     return evaluation.class_metrics(_images(spark, tables_dir))
 
 
 def confusion_matrix(spark, tables_dir):
+    """Manual label against rule label counts."""
     return evaluation.confusion_matrix(_images(spark, tables_dir))
 
 
 def accuracy_by_source(spark, tables_dir):
+    """Rule quality per ingest source (corpus against field uploads)."""
     return evaluation.accuracy_by_source(_images(spark, tables_dir))
 
 
 def label_agreement_by_week(spark, tables_dir):
+    """Weekly rule agreement and F1 against human labels, to watch drift."""
     return evaluation.label_agreement_by_week(_images(spark, tables_dir))
 
 
 def threshold_sweep(spark, tables_dir):
+    """Rule quality for every tested brightness and contrast cut-off."""
     return evaluation.threshold_sweep(_images(spark, tables_dir))
 
 
 def tune_thresholds(spark, tables_dir):
+    """The tested cut-off pair that best agrees with human labels."""
     return evaluation.tune_thresholds(_images(spark, tables_dir))
 
 
 # Filters --------------------------------------------------------------------------
 
 def filter_geolocated(spark, tables_dir):
+    """Reports that carry both coordinates."""
     return filters.filter_geolocated(_images(spark, tables_dir)).select(
         "id", "latitude", "longitude")
 
 
 def filter_label_map(spark, tables_dir, label="all"):
+    """Reports kept by the map's manual-label filter."""
     return filters.filter_label_map(_images(spark, tables_dir), label).select("id", "manual_label")
 
 
 def filter_period(spark, tables_dir, period="week", as_of=None):
+    """Reports uploaded within the chosen recent period (future rows included)."""
     return filters.filter_period(_images(spark, tables_dir), _as_of(as_of), period).select(
         "id", "upload_date")
 
@@ -186,32 +219,39 @@ def filter_period(spark, tables_dir, period="week", as_of=None):
 # Map ---------------------------------------------------------------------------------
 
 def map_markers(spark, tables_dir, label="all", period="all", as_of=None):
+    """Map markers after the label and period filters, newest first."""
     return maps.map_markers(_images(spark, tables_dir), _as_of(as_of), label, period)
 
 
 def marker_bounds(spark, tables_dir, label="all", period="all", as_of=None):
+    """Marker count and north / south / east / west extremes."""
     return maps.marker_bounds(_images(spark, tables_dir), _as_of(as_of), label, period)
 
 
 def marker_clusters(spark, tables_dir, label="all", period="all", zoom=6, as_of=None):
+    """Markers grouped in fixed 50-pixel cells with a majority class."""
     return maps.marker_clusters(_images(spark, tables_dir), _as_of(as_of), label, period, zoom)
 
 
 def heatmap_points(spark, tables_dir, period="all", as_of=None):
+    """Geolocated dirty reports as weight-1 heat points."""
     return maps.heatmap_points(_images(spark, tables_dir), _as_of(as_of), period)
 
 
 def heat_grid(spark, tables_dir, period="all", zoom=6, as_of=None):
+    """Heat-point density per fixed 20-pixel world cell, hottest first."""
     return maps.heat_grid(_images(spark, tables_dir), _as_of(as_of), period, zoom)
 
 
 def weekly_dirty_hotspots(spark, tables_dir, as_of=None):
+    """Where the dirty bins were this week: the ten hottest zoom-6 cells."""
     return maps.weekly_dirty_hotspots(_images(spark, tables_dir), _as_of(as_of))
 
 
 # Human corrections -----------------------------------------------------------------
 
 def _edit_inputs(spark, tables_dir):
+    """The store and both edit logs."""
     t = Tables(spark, tables_dir)
     return scan_store(t), t.read("annotation_edits"), t.read("location_edits")
 
@@ -226,54 +266,66 @@ def kpis_after_edits(spark, tables_dir, as_of=None):
 # Image features ---------------------------------------------------------------------
 
 def extract_features(spark, tables_dir):
+    """Decode every listed image once: size, dimensions, statistics, EXIF coordinates."""
     t = Tables(spark, tables_dir)
     return features.extract_features(t.read("photo_files"), t.read("exif_tags"))
 
 
 def exif_gps(spark, tables_dir):
+    """Decimal coordinates from raw EXIF degree / minute / second tags."""
     return features.exif_gps(Tables(spark, tables_dir).read("exif_tags"))
 
 
 def rgb_histogram(spark, tables_dir):
+    """Per decodable image, the 256-count histograms of red, green and blue."""
     return features.rgb_histogram(Tables(spark, tables_dir).read("photo_files"))
 
 
 def luminance_histogram(spark, tables_dir):
+    """Per decodable image, the 256-count histogram of luminance."""
     return features.luminance_histogram(Tables(spark, tables_dir).read("photo_files"))
 
 
 def range_features(spark, tables_dir):
+    """The documented alternative brightness and contrast per image."""
     return features.range_features(Tables(spark, tables_dir).read("photo_files"))
 
 
 # Submissions --------------------------------------------------------------------------
 
 def validate_submissions(spark, tables_dir):
+    """First reason an upload post must be rejected, or none."""
     return ingest.validate_submissions(Tables(spark, tables_dir).read("submissions"))
 
 
 def normalize_text(spark, tables_dir):
+    """Cleaned address and label fields of each upload post."""
     return ingest.normalize_text(Tables(spark, tables_dir).read("submissions"))
 
 
 def parse_coordinates(spark, tables_dir):
+    """Numeric latitude, longitude and accuracy of each upload post."""
     return ingest.parse_coordinates(Tables(spark, tables_dir).read("submissions"))
 
 
 def sanitize_filenames(spark, tables_dir):
+    """Safe ASCII storage names of the client file names."""
     return ingest.sanitize_filenames(Tables(spark, tables_dir).read("submissions"))
 
 
 def storage_paths(spark, tables_dir):
+    """Storage name, path, thumbnail and suffix of each acceptable post."""
     return ingest.storage_paths(Tables(spark, tables_dir).read("submissions"))
 
 
 def resolve_coordinates(spark, tables_dir):
+    """Final coordinates of each post: submitted values beat EXIF, per axis."""
     t = Tables(spark, tables_dir)
     return ingest.resolve_coordinates(t.read("submissions"), t.read("exif_tags"))
 
 
 def submission_outcomes_daily(spark, tables_dir):
+    """Upload posts per day and outcome, to watch ingest health."""
     t = Tables(spark, tables_dir)
     return ingest.submission_outcomes_daily(t.read("submissions"), t.read("photo_files"))
 
@@ -281,20 +333,24 @@ def submission_outcomes_daily(spark, tables_dir):
 # Corpus files ---------------------------------------------------------------------------
 
 def list_corpus_files(spark, tables_dir):
+    """Files directly inside each labelled corpus folder, with its tags."""
     t = Tables(spark, tables_dir)
     return ingest.list_corpus_files(t.read("folders"), t.read("photo_files").select("path"))
 
 
 def filter_image_files(spark, tables_dir):
+    """Files whose name has an accepted image extension."""
     return ingest.filter_image_files(Tables(spark, tables_dir).read("photo_files").select("path"))
 
 
 def skip_imported(spark, tables_dir):
+    """Corpus image files not already stored under their source and name."""
     t = Tables(spark, tables_dir)
     return ingest.skip_imported(t.read("folders"), t.read("photo_files"), scan_store(t))
 
 
 def orphan_media(spark, tables_dir):
+    """Stored media files that no report refers to (listed, never deleted)."""
     t = Tables(spark, tables_dir)
     return ingest.orphan_media(t.read("photo_files"), scan_store(t))
 
@@ -302,30 +358,36 @@ def orphan_media(spark, tables_dir):
 # Display texts ------------------------------------------------------------------------------
 
 def format_size(spark, tables_dir):
+    """File size text in Ko or Mo for every report."""
     return display.format_size(_images(spark, tables_dir))
 
 
 def format_dates(spark, tables_dir):
+    """Upload time as text to the second, the minute and the day."""
     return display.format_dates(_images(spark, tables_dir))
 
 
 def format_details(spark, tables_dir):
+    """Detail-page texts of every report, with placeholders when missing."""
     return display.format_details(_images(spark, tables_dir))
 
 
 def format_address(spark, tables_dir):
+    """One-line postal address of every gazetteer place."""
     return display.format_address(Tables(spark, tables_dir).read("gazetteer"))
 
 
 # Geocoding -------------------------------------------------------------------------------------
 
 def reverse_geocode(spark, tables_dir, radius_m=geocode.DEFAULT_RADIUS_M):
+    """Nearest gazetteer place within the radius of every located report."""
     t = Tables(spark, tables_dir)
     points = filters.filter_geolocated(t.images()).select("id", "latitude", "longitude")
     return geocode.reverse_geocode(points, t.read("gazetteer"), radius_m)
 
 
 def fill_addresses(spark, tables_dir, radius_m=geocode.DEFAULT_RADIUS_M):
+    """Addresses replaced by the nearest gazetteer address when one is found."""
     t = Tables(spark, tables_dir)
     return geocode.fill_addresses(t.images(), t.read("gazetteer"), radius_m)
 
@@ -333,10 +395,12 @@ def fill_addresses(spark, tables_dir, radius_m=geocode.DEFAULT_RADIUS_M):
 # Data quality and demo data ----------------------------------------------------------------------
 
 def audit_records(spark, tables_dir, as_of=None):
+    """Rows breaking each domain rule of the report table."""
     return audit.audit_records(_images(spark, tables_dir), _as_of(as_of))
 
 
 def resample_timestamps(spark, tables_dir, seed=0, as_of=None):
+    """Seeded redraw of upload times over the 30 days before as_of."""
     return resample.resample_timestamps(_images(spark, tables_dir), _as_of(as_of), seed)
 
 
@@ -372,6 +436,7 @@ def ingest_submissions(spark, tables_dir, store_root=None):
 
 
 def archive_media(spark, tables_dir, store_root=None):
+    """Original bytes of every accepted upload under its unique storage path."""
     return batch.archive_media(Tables(spark, tables_dir), _store(spark, store_root))
 
 
@@ -382,15 +447,18 @@ def import_dataset(spark, tables_dir, store_root=None, as_of=None):
 
 
 def dashboard_refresh(spark, tables_dir, store_root=None, as_of=None):
+    """Every dashboard dataset from one snapshot, written as tables."""
     return batch.dashboard_refresh(_images(spark, tables_dir), _store(spark, store_root),
                                    _as_of(as_of))
 
 
 def map_refresh(spark, tables_dir, store_root=None, as_of=None):
+    """Bounds, clusters and heat layers for every map filter, written as tables."""
     return batch.map_refresh(_images(spark, tables_dir), _store(spark, store_root),
                              _as_of(as_of))
 
 
 def export_payloads(spark, tables_dir, store_root=None, as_of=None):
+    """Statistics, marker and heat-point payloads written as JSON lines."""
     return batch.export_payloads(_images(spark, tables_dir), _store(spark, store_root),
                                  _as_of(as_of))
