@@ -216,10 +216,15 @@ def accepted_rows(assessed: DataFrame, exif_tags: DataFrame) -> DataFrame:
     return rows.withColumn("automatic_label", automatic_label())
 
 
-def with_new_ids(rows: DataFrame, store: DataFrame, order: list[Column]) -> DataFrame:
+def with_new_ids(rows: DataFrame, store: DataFrame | int, order: list[Column]) -> DataFrame:
     """Ids continuing the stored maximum, in ``order`` (a total order), assigned
-    by a distributed sort and per-partition offsets, never a global window."""
-    base = F.coalesce(store.agg(F.max("id")).scalar(), F.lit(0))
+    by a distributed sort and per-partition offsets, never a global window.
+    ``store`` is the stored table (its maximum is a scalar subquery) or the
+    maximum itself when the caller already knows it."""
+    if isinstance(store, int):
+        base = F.lit(store)
+    else:
+        base = F.coalesce(store.agg(F.max("id")).scalar(), F.lit(0))
     ranked = with_global_rank(rows, order, name="_seq")
     return ranked.withColumn("id", (base + F.col("_seq")).cast("long")).drop("_seq")
 
@@ -268,13 +273,15 @@ def skip_imported(folders: DataFrame, files: DataFrame, store: DataFrame) -> Dat
         "path", "name", "source")
 
 
-def assess_corpus(folders: DataFrame, files: DataFrame, store: DataFrame) -> DataFrame:
+def assess_corpus(folders: DataFrame, files: DataFrame, store: DataFrame,
+                  names: DataFrame | None = None) -> DataFrame:
     """Every corpus image file with its status ('skipped' when its (source,
     name) is stored, else 'error' when it does not decode, else 'imported')
-    and, for files that were decoded, their unrounded pixel statistics."""
+    and, for files that were decoded, their unrounded pixel statistics.
+    ``names`` may hold the stored (source, name) pairs already computed."""
+    seen = stored_names(store) if names is None else names
     corpus = (list_corpus_files(folders, files.select("path")).filter(has_image_extension("name"))
-              .join(stored_names(store).withColumn("_stored", F.lit(True)), ["source", "name"],
-                    "left"))
+              .join(seen.withColumn("_stored", F.lit(True)), ["source", "name"], "left"))
     fresh = corpus.filter(F.col("_stored").isNull())
     measured = measure_wanted(files, fresh)
     assessed = corpus.join(measured, "path", "left")
@@ -288,7 +295,7 @@ def import_status(assessed: DataFrame) -> DataFrame:
     return assessed.select("path", "source", F.col("name").alias("original_filename"), "status")
 
 
-def corpus_rows(assessed: DataFrame, exif_tags: DataFrame, store: DataFrame,
+def corpus_rows(assessed: DataFrame, exif_tags: DataFrame, store: DataFrame | int,
                 as_of: datetime) -> DataFrame:
     """New store rows for the imported files of an assessment, with ids above
     the stored maximum (in path order)."""

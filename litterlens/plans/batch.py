@@ -104,20 +104,24 @@ def stored_rows(tables: Tables, store: ReportStore) -> DataFrame:
     return base
 
 
-def prior_rows(tables: Tables, store: ReportStore, before_batch: int) -> DataFrame:
-    """Rows stored before micro-batch ``before_batch``: the input tables plus the
-    appended batches with a lower number (a replayed batch ignores its own
-    earlier attempt)."""
-    base = scan_store(tables)
-    appended = store.read_table("images")
-    if appended is not None:
-        earlier = appended.filter(F.col("_batch").cast("long") < F.lit(int(before_batch)))
-        base = base.unionByName(earlier.select(*IMAGE_FIELDS))
-    return base
+def highest_id_before(store: ReportStore, batch_id: int, floor: int) -> int:
+    """Highest id assigned by the batches numbered below ``batch_id`` (read from
+    the one-row-per-batch ``id_max`` table), or ``floor`` when higher."""
+    marks = store.read_table("id_max")
+    if marks is None:
+        return floor
+    top = (marks.filter(F.col("_batch").cast("long") < F.lit(int(batch_id)))
+           .agg(F.max("max_id")).first()[0])
+    return max(floor, top or 0)
+
+
+def _record_max_id(store: ReportStore, rows: DataFrame, batch_id) -> None:
+    store.write_batch("id_max", rows.agg(F.max("id").alias("max_id")), batch_id)
 
 
 def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFrame | None = None,
-                       batch_id: int | str = 0, prior: DataFrame | None = None) -> DataFrame:
+                       batch_id: int | str = 0, prior: DataFrame | None = None,
+                       id_base: int | None = None) -> DataFrame:
     """Validate, decode, classify and append one batch of upload posts.
 
     Writes the assessment once (photos decoded a single time), then derives the
@@ -128,13 +132,15 @@ def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFram
     spark = tables.spark
     subs = tables.read("submissions") if submissions is None else submissions
     files = tables.read("photo_files")
-    stored = stored_rows(tables, store) if prior is None else prior
+    stored = (stored_rows(tables, store) if prior is None else prior) if id_base is None else None
     assessed = ingest.assess_submissions(subs, files).drop("min_rgb", "max_rgb")
     assessed = spark.read.parquet(store.write_batch("assessed", assessed, batch_id))
     rows = ingest.accepted_rows(assessed, tables.read("exif_tags"))
-    rows = ingest.with_new_ids(rows, stored, [F.col("submission_id").asc()])
+    rows = ingest.with_new_ids(rows, stored if id_base is None else id_base,
+                               [F.col("submission_id").asc()])
     ingested = spark.read.parquet(store.write_batch(
         "ingested", rows.select(*ingest.INGEST_COLUMNS, "path"), batch_id))
+    _record_max_id(store, ingested, batch_id)
     store.append_images(ingested.select(*CURRENT_COLUMNS), batch_id)
     store.quarantine(assessed.filter(F.col("outcome") != ingest.ACCEPTED).select(
         "submission_id", "received_at", "path", "filename",
@@ -158,7 +164,8 @@ def archive_media(tables: Tables, store: ReportStore) -> DataFrame:
 
 def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
                    files: DataFrame | None = None, batch_id: int | str = 0,
-                   prior: DataFrame | None = None, skip_against: DataFrame | None = None
+                   prior: DataFrame | None = None, skip_against: DataFrame | None = None,
+                   id_base: int | None = None, names: DataFrame | None = None
                    ) -> DataFrame:
     """One incremental corpus import: per-file status, appended rows and the
     imported bytes. One bad file only yields an 'error' status."""
@@ -166,13 +173,15 @@ def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
     files = tables.read("photo_files") if files is None else files
     stored = stored_rows(tables, store) if prior is None else prior
     assessed = ingest.assess_corpus(tables.read("folders"), files,
-                                    stored if skip_against is None else skip_against)
+                                    stored if skip_against is None else skip_against, names)
     # Materialise the assessment once: photos are decoded a single time and the
     # status table, the appended rows and their ids all read this copy.
     assessed = spark.read.parquet(store.write_batch("import_assessed", assessed, batch_id))
     status_path = store.write_batch("import_status", ingest.import_status(assessed), batch_id)
-    rows = ingest.corpus_rows(assessed, tables.read("exif_tags"), stored, as_of)
+    rows = ingest.corpus_rows(assessed, tables.read("exif_tags"),
+                              stored if id_base is None else id_base, as_of)
     staged = spark.read.parquet(store.write_batch("import_staged", rows, batch_id))
+    _record_max_id(store, staged, batch_id)
     store.append_images(staged.select(*CURRENT_COLUMNS), batch_id)
     store.store_media(ingest.copy_media(files, staged.select("path", "filepath")), batch_id)
     return spark.read.parquet(status_path)

@@ -21,6 +21,7 @@ from litterlens.operators import edits, ingest, maps
 from litterlens.operators.classify import automatic_label
 from litterlens.operators.filters import UNLABELLED, filter_geolocated
 from litterlens.plans import batch
+from litterlens.session import checkpointed
 from litterlens.sources.store import ReportStore
 from litterlens.sources.tables import (ANNOTATION_EDITS_SCHEMA, FILES_SCHEMA, IMAGES_SCHEMA,
                                        SUBMISSIONS_SCHEMA, Tables, scan_store)
@@ -118,11 +119,14 @@ def ingest_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     above everything stored before it."""
     posts = read_stream(spark, source, SUBMISSIONS_SCHEMA, files_per_batch)
     unique = posts.dropDuplicates(["submission_id"])
+    # The input store is scanned once per run for its highest id; each batch then
+    # only reads the one-row id marks of the batches before it.
+    input_max = scan_store(tables).agg(F.max("id")).first()[0] or 0
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        prior = batch.prior_rows(tables, store, batch_id)
+        base = batch.highest_id_before(store, batch_id, input_max)
         batch.ingest_submissions(tables, store, submissions=batch_df, batch_id=batch_id,
-                                 prior=prior)
+                                 id_base=base)
 
     run(unique, _checkpoint(store, "ingest"), handle)
     ingested = store.read_table("ingested")
@@ -139,12 +143,16 @@ def import_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     micro-batch. Running counts per batch are kept beside the statuses."""
     when = as_utc(as_of, DEFAULT_AS_OF)
     initial = scan_store(tables)
+    # Stored (source, name) pairs and the highest id of the store as it was when
+    # the stream started: computed once per run, not once per micro-batch.
+    names = checkpointed(ingest.stored_names(initial))
+    input_max = initial.agg(F.max("id")).first()[0] or 0
     files = read_stream(spark, source, FILES_SCHEMA, files_per_batch)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        prior = batch.prior_rows(tables, store, batch_id)
+        base = batch.highest_id_before(store, batch_id, input_max)
         status = batch.import_dataset(tables, store, when, files=batch_df, batch_id=batch_id,
-                                      prior=prior, skip_against=initial)
+                                      prior=initial, id_base=base, names=names)
         store.write_batch("import_counts", batch.import_counts(status), batch_id)
 
     run(files, _checkpoint(store, "import"), handle)
