@@ -82,32 +82,34 @@ def daily_heat_cells(spark: SparkSession, source: str, store: ReportStore,
 def apply_annotations_stream(spark: SparkSession, source: str, tables: Tables,
                              store: ReportStore, files_per_batch: int | None = None
                              ) -> DataFrame:
-    """Upsert label edits as they arrive. Each micro-batch writes, per edited
-    id, its valid edit with the highest seq, and quarantines edits that cannot
-    apply. The current label of an id is its highest-seq edit over all batches,
-    so the result does not depend on arrival order."""
+    """Upsert label edits as they arrive. Each micro-batch only looks at its own
+    rows: it writes, per edited id, its valid edit with the highest seq, and
+    quarantines edits with an invalid label. The current label of an id is its
+    highest-seq edit over all batches, so the result does not depend on
+    arrival order. Edits on ids that are not stored change nothing; they are
+    found once per run and quarantined in one replaceable batch."""
     stored = scan_store(tables)
-    known = stored.select("id")
     edits_stream = read_stream(spark, source, ANNOTATION_EDITS_SCHEMA, files_per_batch)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         unique = batch_df.dropDuplicates(["seq"])
-        applicable = unique.join(known, "id", "left_semi").filter(edits.valid_label_edit())
-        best = applicable.groupBy("id").agg(
-            F.max_by(F.struct("seq", "manual_label"), "seq").alias("e")).select(
-            "id", "e.seq", "e.manual_label")
+        valid = edits.valid_label_edit()
+        best = (unique.filter(valid).groupBy("id")
+                .agg(F.max_by(F.struct("seq", "manual_label"), "seq").alias("e"))
+                .select("id", "e.seq", "e.manual_label"))
         store.write_batch("label_edits", best, batch_id)
-        bad = edits.invalid_edits(stored, unique, unique.limit(0).select(
-            "seq", "id", F.lit(None).cast("string").alias("latitude"),
-            F.lit(None).cast("string").alias("longitude"),
-            F.lit(None).cast("string").alias("location_address")))
-        store.quarantine(bad, batch_id)
+        store.quarantine(unique.filter(~valid).select(
+            F.lit("annotation").alias("log"), "seq", "id", F.lit("bad_label").alias("reason")),
+            batch_id)
 
     run(edits_stream, _checkpoint(store, "label_edits"), handle)
     written = store.read_table("label_edits")
     if written is None:
         written = spark.createDataFrame([], "id long, seq long, manual_label string")
     resolved = written.select("seq", "id", "manual_label")
+    unknown = resolved.join(stored.select("id"), "id", "left_anti").select(
+        F.lit("annotation").alias("log"), "seq", "id", F.lit("unknown_id").alias("reason"))
+    store.quarantine(unknown, "unknown_ids")
     return edits.apply_annotations(stored, resolved)
 
 
