@@ -129,43 +129,55 @@ def resolve_coordinates(submissions: DataFrame, exif_tags: DataFrame) -> DataFra
                          F.coalesce("_lng", "_elng").alias("longitude"))
 
 
+# Wanted-path lists up to this size are written into the file scan as a literal
+# IN filter, which the Parquet reader uses to skip row groups and pages.
+INLINE_PATHS_MAX = 2_000
 # Most paths a wanted-file list may hold to be broadcast to the file scan
 # (about 100 MB of path text); larger lists are joined with a shuffle.
 BROADCAST_PATHS_MAX = 1_000_000
 
 
+def restrict_files(files: DataFrame, wanted_paths: DataFrame,
+                   columns: tuple[str, ...] = ("path", "content", "length")) -> DataFrame:
+    """Rows of the file table whose path is wanted, choosing the plan by the
+    measured size of the wanted list (materialised with a reliable checkpoint
+    and counted): a literal IN filter pushed to the Parquet reader for a few
+    thousand paths, a broadcast semi-join up to ``BROADCAST_PATHS_MAX``, a
+    shuffled semi-join beyond. Photo bytes are only shuffled in the last case."""
+    wanted = checkpointed(wanted_paths.select("path").filter(F.col("path").isNotNull())
+                          .distinct())
+    n = wanted.count()
+    source = files.select(*columns)
+    if n <= INLINE_PATHS_MAX:
+        return source.filter(F.col("path").isin([r.path for r in wanted.collect()]))
+    if n <= BROADCAST_PATHS_MAX:
+        return source.join(F.broadcast(wanted), "path", "left_semi")
+    return source.join(wanted, "path", "left_semi")
+
+
+def _spread(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """Spread a small selection evenly over the cores when the file scan has
+    fewer partitions than the cluster has cores, so decoding uses all of them."""
+    cores = chosen.sparkSession.sparkContext.defaultParallelism
+    if files.select("path").rdd.getNumPartitions() < cores:
+        return chosen.repartition(cores, "path")
+    return chosen
+
+
 def measure_wanted(files: DataFrame, wanted_paths: DataFrame) -> DataFrame:
-    """Decode only the files whose path is wanted, each once.
-
-    The wanted paths are materialised with a reliable checkpoint and counted.
-    Under ``BROADCAST_PATHS_MAX`` they are broadcast, so the file table is
-    filtered where it is scanned and photo bytes are never shuffled; above it
-    the semi-join shuffles both sides. When the scan has fewer partitions than
-    the cluster has cores (small inputs), the chosen files are spread evenly so
-    decoding uses every core."""
-    spark = files.sparkSession
-    wanted = checkpointed(wanted_paths.select("path").distinct())
-    chosen = files.select("path", "content", "length")
-    if wanted.count() <= BROADCAST_PATHS_MAX:
-        chosen = chosen.join(F.broadcast(wanted), "path", "left_semi")
-        cores = spark.sparkContext.defaultParallelism
-        if files.select("path").rdd.getNumPartitions() < cores:
-            chosen = chosen.repartition(cores, "path")
-    else:
-        chosen = chosen.join(wanted, "path", "left_semi")
-    return measure_files(chosen)
+    """Decode only the files whose path is wanted, each once."""
+    return measure_files(_spread(restrict_files(files, wanted_paths), files))
 
 
 def copy_media(files: DataFrame, targets: DataFrame) -> DataFrame:
     """(filepath, content, length) for each (path, filepath) target: the photo
-    bytes under their storage path. The target list (materialised by the
-    caller) is broadcast to the file scan when it holds at most
-    ``BROADCAST_PATHS_MAX`` rows, so bytes are read where they lie and written
-    once; larger lists use a shuffle join."""
-    source = files.select("path", "content", "length")
+    bytes under their storage path. Only the targets' files are read (see
+    ``restrict_files``); the target list is broadcast to them when it holds at
+    most ``BROADCAST_PATHS_MAX`` rows, else joined with a shuffle."""
+    chosen = restrict_files(files, targets)
     small = targets.count() <= BROADCAST_PATHS_MAX
     side = F.broadcast(targets) if small else targets
-    return source.join(side, "path").select("filepath", "content", "length")
+    return chosen.join(side, "path").select("filepath", "content", "length")
 
 
 def rounded_features() -> list[Column]:
@@ -177,7 +189,7 @@ def assess_submissions(submissions: DataFrame, files: DataFrame) -> DataFrame:
     reason among no_file, bad_extension, bad_label, corrupt) and, when the photo
     decoded, its unrounded pixel statistics."""
     subs = unique_submissions(submissions)
-    known = files.select("path", F.lit(True).alias("_known"))
+    known = restrict_files(files, subs, ("path",)).withColumn("_known", F.lit(True))
     checked = (subs.join(known, "path", "left")
                .withColumn("_reason", metadata_reject_reason(F.col("_known"))).drop("_known"))
     passed = checked.filter(F.col("_reason").isNull()).select("path")
