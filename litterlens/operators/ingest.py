@@ -137,22 +137,35 @@ INLINE_PATHS_MAX = 2_000
 BROADCAST_PATHS_MAX = 1_000_000
 
 
+class WantedPaths:
+    """A list of file paths to read, measured once and then used to restrict
+    the file table with the plan that suits its size: a literal IN filter
+    pushed to the Parquet reader for a few thousand paths, a broadcast
+    semi-join up to ``BROADCAST_PATHS_MAX``, a shuffled semi-join beyond.
+    Photo bytes are only shuffled in the last case. The list is materialised
+    with a reliable checkpoint unless it already comes from a written table."""
+
+    def __init__(self, paths: DataFrame, materialised: bool = False):
+        distinct = paths.select("path").filter(F.col("path").isNotNull()).distinct()
+        self.paths = distinct if materialised else checkpointed(distinct)
+        self.count = self.paths.count()
+        self.inline = ([r.path for r in self.paths.collect()]
+                       if self.count <= INLINE_PATHS_MAX else None)
+
+    def restrict(self, files: DataFrame,
+                 columns: tuple[str, ...] = ("path", "content", "length")) -> DataFrame:
+        source = files.select(*columns)
+        if self.inline is not None:
+            return source.filter(F.col("path").isin(self.inline))
+        if self.count <= BROADCAST_PATHS_MAX:
+            return source.join(F.broadcast(self.paths), "path", "left_semi")
+        return source.join(self.paths, "path", "left_semi")
+
+
 def restrict_files(files: DataFrame, wanted_paths: DataFrame,
                    columns: tuple[str, ...] = ("path", "content", "length")) -> DataFrame:
-    """Rows of the file table whose path is wanted, choosing the plan by the
-    measured size of the wanted list (materialised with a reliable checkpoint
-    and counted): a literal IN filter pushed to the Parquet reader for a few
-    thousand paths, a broadcast semi-join up to ``BROADCAST_PATHS_MAX``, a
-    shuffled semi-join beyond. Photo bytes are only shuffled in the last case."""
-    wanted = checkpointed(wanted_paths.select("path").filter(F.col("path").isNotNull())
-                          .distinct())
-    n = wanted.count()
-    source = files.select(*columns)
-    if n <= INLINE_PATHS_MAX:
-        return source.filter(F.col("path").isin([r.path for r in wanted.collect()]))
-    if n <= BROADCAST_PATHS_MAX:
-        return source.join(F.broadcast(wanted), "path", "left_semi")
-    return source.join(wanted, "path", "left_semi")
+    """Rows of the file table whose path is in ``wanted_paths``."""
+    return WantedPaths(wanted_paths).restrict(files, columns)
 
 
 def _spread(chosen: DataFrame, files: DataFrame) -> DataFrame:
@@ -170,14 +183,13 @@ def measure_wanted(files: DataFrame, wanted_paths: DataFrame) -> DataFrame:
 
 
 def copy_media(files: DataFrame, targets: DataFrame) -> DataFrame:
-    """(filepath, content, length) for each (path, filepath) target: the photo
-    bytes under their storage path. Only the targets' files are read (see
-    ``restrict_files``); the target list is broadcast to them when it holds at
-    most ``BROADCAST_PATHS_MAX`` rows, else joined with a shuffle."""
-    chosen = restrict_files(files, targets)
-    small = targets.count() <= BROADCAST_PATHS_MAX
-    side = F.broadcast(targets) if small else targets
-    return chosen.join(side, "path").select("filepath", "content", "length")
+    """(filepath, content, length) for each (path, filepath) target of a written
+    table: the photo bytes under their storage path. Only the targets' files
+    are read; the target list is broadcast to them when it holds at most
+    ``BROADCAST_PATHS_MAX`` rows, else joined with a shuffle."""
+    wanted = WantedPaths(targets, materialised=True)
+    side = F.broadcast(targets) if targets.count() <= BROADCAST_PATHS_MAX else targets
+    return wanted.restrict(files).join(side, "path").select("filepath", "content", "length")
 
 
 def rounded_features() -> list[Column]:
@@ -189,7 +201,9 @@ def assess_submissions(submissions: DataFrame, files: DataFrame) -> DataFrame:
     reason among no_file, bad_extension, bad_label, corrupt) and, when the photo
     decoded, its unrounded pixel statistics."""
     subs = unique_submissions(submissions)
-    known = restrict_files(files, subs, ("path",)).withColumn("_known", F.lit(True))
+    # Existence needs only the path column of the file table (a pruned scan);
+    # photo bytes are read only for the posts that pass every metadata check.
+    known = files.select("path", F.lit(True).alias("_known"))
     checked = (subs.join(known, "path", "left")
                .withColumn("_reason", metadata_reject_reason(F.col("_known"))).drop("_known"))
     passed = checked.filter(F.col("_reason").isNull()).select("path")
