@@ -121,9 +121,10 @@ def ingest_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     above everything stored before it."""
     posts = read_stream(spark, source, SUBMISSIONS_SCHEMA, files_per_batch)
     unique = posts.dropDuplicates(["submission_id"])
-    # The input store is scanned once per run for its highest id; each batch then
-    # only reads the one-row id marks of the batches before it.
-    input_max = scan_store(tables).agg(F.max("id")).first()[0] or 0
+    # The store (input tables and batches appended by earlier runs) is scanned
+    # once per run for its highest id; each batch then only reads the one-row
+    # id marks of the batches before it.
+    input_max = batch.stored_rows(tables, store).agg(F.max("id")).first()[0] or 0
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         base = batch.highest_id_before(store, batch_id, input_max)
@@ -148,7 +149,7 @@ def import_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     # Stored (source, name) pairs and the highest id of the store as it was when
     # the stream started: computed once per run, not once per micro-batch.
     names = checkpointed(ingest.stored_names(initial))
-    input_max = initial.agg(F.max("id")).first()[0] or 0
+    input_max = batch.stored_rows(tables, store).agg(F.max("id")).first()[0] or 0
     files = read_stream(spark, source, FILES_SCHEMA, files_per_batch)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
