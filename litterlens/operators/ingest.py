@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ from litterlens.operators.classify import automatic_label
 from litterlens.operators.edits import number_sql as _number_sql
 from litterlens.operators.edits import strip_sql as _strip_sql
 from litterlens.operators.features import STAT_FIELDS, exif_gps, measure_files
-from litterlens.session import checkpointed
 from litterlens.sources.tables import IMAGE_FIELDS
 
 UPLOAD_SOURCE = "upload"
@@ -142,12 +142,13 @@ class WantedPaths:
     the file table with the plan that suits its size: a literal IN filter
     pushed to the Parquet reader for a few thousand paths, a broadcast
     semi-join up to ``BROADCAST_PATHS_MAX``, a shuffled semi-join beyond.
-    Photo bytes are only shuffled in the last case. The list is materialised
-    with a reliable checkpoint unless it already comes from a written table."""
+    Photo bytes are only shuffled in the last case. The list is computed once
+    and kept (persisted) for the count and the join; it is a pure function of
+    its inputs, so a lost executor simply recomputes the same list."""
 
     def __init__(self, paths: DataFrame, materialised: bool = False):
         distinct = paths.select("path").filter(F.col("path").isNotNull()).distinct()
-        self.paths = distinct if materialised else checkpointed(distinct)
+        self.paths = distinct if materialised else distinct.persist(StorageLevel.MEMORY_AND_DISK)
         self.count = self.paths.count()
         self.inline = ([r.path for r in self.paths.collect()]
                        if self.count <= INLINE_PATHS_MAX else None)
