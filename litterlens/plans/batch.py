@@ -305,8 +305,10 @@ def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataF
     bounds, clusters, heat = map_layers(snap, as_of)
     stamp_root = store.write_snapshot("map_marker", spark.range(0))
     layers = {"marker_bounds": bounds, "marker_clusters": clusters, "heat_grid": heat}
-    write_all(spark, {name: (df, f"{stamp_root}_tables/{name}", ["period", "label"])
-                      for name, df in layers.items()})
+    # A layer holds at most one row per world cell and filter, so each
+    # (period, label) slice is written by one task as one file.
+    write_all(spark, {name: (df.repartition("period", "label"), f"{stamp_root}_tables/{name}",
+                             ["period", "label"]) for name, df in layers.items()})
     manifest_parts = []
     for name in layers:
         written = spark.read.parquet(f"{stamp_root}_tables/{name}")
