@@ -65,6 +65,7 @@ def test_import_twice_adds_nothing(spark, scratch):
     folders = os.path.join(scratch, "tables")
     os.makedirs(folders)
     good = png_bytes(np.full((4, 4, 3), 200, np.uint8))
+    # The corpus, including the truncated c.jpg and the note, is made up for the test.
     files = [("train/with_label/clean/a.png", good), ("train/with_label/clean/b.jpg", good),
              ("train/with_label/clean/c.jpg", good[:30]), ("train/with_label/clean/n.txt", b"x"),
              ("train/with_label/clean/sub/d.png", good), ("test/_e.png", good)]
