@@ -97,6 +97,16 @@ class Tables:
     def images(self) -> DataFrame:
         return self.read("images").select(*IMAGE_FIELDS)
 
+    def exists(self, name: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def read_optional(self, name: str) -> DataFrame | None:
+        """The table, or None when the store has no such files."""
+        return self.read(name) if self.exists(name) else None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.read(name)
@@ -120,4 +130,5 @@ def scan_images(images: DataFrame, legacy: DataFrame | None = None) -> DataFrame
 
 
 def scan_store(tables: Tables) -> DataFrame:
-    return scan_images(tables.images(), tables.read("images_legacy"))
+    """The store's current files plus its legacy files, when there are any."""
+    return scan_images(tables.images(), tables.read_optional("images_legacy"))

@@ -33,3 +33,12 @@ def test_snapshots_are_new_folders(spark, scratch):
     latest = store.latest_snapshot("s")
     assert first != second and latest.rstrip("/").endswith(os.path.basename(second))
     assert spark.read.parquet(first).collect()[0].x == 1
+
+
+def test_store_without_legacy_files(spark, scratch):
+    from helpers import image_row, images_df
+    from litterlens.sources.tables import Tables, scan_store
+    folder = os.path.join(scratch, "tables")
+    images_df(spark, [image_row(1), image_row(2)]).write.parquet(
+        os.path.join(folder, "images.parquet"))
+    assert sorted(r.id for r in scan_store(Tables(spark, folder)).collect()) == [1, 2]
