@@ -9,7 +9,7 @@ all rows).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from litterlens.functions.ordering import top_k_ranked, with_global_rank
 from litterlens.functions.rounding import percent, round_half_even
 from litterlens.functions.time import period_cutoff, ts_lit, utc_date, utc_day_bounds
-from litterlens.operators.classify import RULE_LABEL_SQL, automatic_label
+from litterlens.operators.classify import (RULE_LABEL_SQL, automatic_label, label_from_score,
+                                           rule_score)
 from litterlens.operators.evaluation import class_counts, unrounded_metrics
 from litterlens.operators.filters import UNLABELLED, filter_label_gallery
 from litterlens.sources.tables import IMAGE_FIELDS
@@ -264,6 +265,21 @@ def daily_label_trend(images: DataFrame) -> DataFrame:
     return per_day.withColumn("dirty_pct", percent(F.col("_dirty"), F.col("total"))).drop("_dirty")
 
 
+def stale_unlabelled(images: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+    """Review queue for annotators: reports without a human label uploaded
+    before ``as_of`` minus ``days`` days, most suspicious first (highest rule
+    score), then oldest first, then by id."""
+    cutoff = as_of - timedelta(days=days)
+    score = rule_score()
+    queue = (images.filter(F.col("manual_label").isNull()
+                           & (F.col("upload_date") < ts_lit(cutoff)))
+             .select("id", "upload_date", score.alias("score"),
+                     label_from_score(score).alias("automatic_label"),
+                     F.col("location_address").alias("address")))
+    return with_global_rank(queue, [F.col("score").desc(), F.col("upload_date").asc(),
+                                    F.col("id").asc()])
+
+
 def risk_zones(images: DataFrame, k: int = 10) -> DataFrame:
     """Addresses ranked by report count with their share of dirty reports."""
     manual = F.col("manual_label")
@@ -442,3 +458,13 @@ FROM (
       AS today_count,
     {_counts_sql('clean')}, {_counts_sql('dirty')}
   FROM (SELECT *, {RULE_LABEL_SQL} AS auto FROM images))"""
+
+STALE_UNLABELLED_SQL = f"""
+SELECT id, upload_date, score, automatic_label, address,
+       CAST(row_number() OVER (ORDER BY score DESC, upload_date, id) AS INT) AS rank
+FROM (SELECT id, upload_date, location_address AS address,
+        CAST(CAST(brightness < 105 AS INT) + CAST(contrast > 55 AS INT)
+             + CAST(edge_score > 18 AS INT) + CAST(file_size > 750000 AS INT) AS INT) AS score,
+        {RULE_LABEL_SQL} AS automatic_label
+      FROM images
+      WHERE manual_label IS NULL AND upload_date < TIMESTAMPTZ '2025-09-21 12:00:00+00')"""

@@ -155,6 +155,11 @@ def daily_label_trend(spark, tables_dir):
     return dashboard.daily_label_trend(_images(spark, tables_dir))
 
 
+def stale_unlabelled(spark, tables_dir, days=7, as_of=None):
+    """Unlabelled reports older than a week, most suspicious first: a review queue."""
+    return dashboard.stale_unlabelled(_images(spark, tables_dir), _as_of(as_of), days)
+
+
 def risk_zones(spark, tables_dir, k=10):
     """Addresses ranked by report count with their dirty share."""
     return dashboard.risk_zones(_images(spark, tables_dir), k)
