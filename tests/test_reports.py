@@ -135,3 +135,33 @@ def test_period_filter_prunes_day_partitions(spark, small_dir, scratch):
                                 tables.read("location_edits"))
     want = maps.map_markers(state, AS_OF, "all", "week", ranked=False)
     assert sorted(map(tuple, week.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_default_rule_set_equals_fixed_rules(spark, small_dir):
+    from litterlens.operators import classify
+    tables = Tables(spark, small_dir)
+    images = tables.images()
+    got = classify.classify_configurable(images, tables.read("rules"), "default")
+    want = classify.classify_rules(images)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_each_audit_check_fires(spark):
+    from helpers import image_row, images_df
+    from litterlens.operators import audit
+    rows = [image_row(1),
+            image_row(2, source="web"), image_row(3, manual_label="unknown"),
+            image_row(4, latitude=1.0), image_row(5, latitude=95.0, longitude=1.0),
+            image_row(6, latitude=1.0, longitude=-190.0), image_row(7, latitude=0.0, longitude=0.0),
+            image_row(8, avg_red=260.0), image_row(9, contrast=128.0),
+            image_row(10, dark_ratio=60.0, bright_ratio=50.0),
+            image_row(11, dark_ratio=None), image_row(12, width=0),
+            image_row(13, upload_date=AS_OF.replace(year=2026)),
+            image_row(14, filepath="uploads/same.jpg"), image_row(15, filepath="uploads/same.jpg")]
+    got = {r.check: (r.failing, r.total) for r in audit.audit_records(images_df(spark, rows), AS_OF)
+           .collect()}
+    expected = {"source_domain": 1, "label_domain": 1, "half_location": 1, "lat_range": 1,
+                "lng_range": 1, "zero_point": 1, "colour_range": 1, "contrast_range": 1,
+                "ratio_range": 1, "missing_ratios": 1, "bad_size": 1, "future_date": 1,
+                "dup_filepath": 2}
+    assert got == {k: (v, len(rows)) for k, v in expected.items()}
