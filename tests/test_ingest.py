@@ -102,3 +102,17 @@ def test_import_twice_adds_nothing(spark, scratch):
     assert sorted(r.id for r in appended) == [8, 9, 10]
     assert {r.manual_label for r in appended if r.source == "dataset_clean"} == {"clean"}
     assert all(r.filepath.startswith("uploads/dataset/") for r in appended)
+
+
+def test_storage_paths_are_stable_and_unique(spark, small_dir):
+    import re
+    tables = Tables(spark, small_dir)
+    first = {r.submission_id: r for r in ingest.storage_paths(tables.read("submissions")).collect()}
+    second = {r.submission_id: tuple(r)
+              for r in ingest.storage_paths(tables.read("submissions")).collect()}
+    assert {k: tuple(v) for k, v in first.items()} == second
+    assert len({r.filename for r in first.values()}) == len(first)
+    for r in first.values():
+        assert re.fullmatch(r"[0-9a-f]{32}(\.[a-z0-9_-]+)?", r.filename), r.filename
+        assert r.filename.endswith(r.suffix) and r.suffix == r.suffix.lower()
+        assert r.filepath == "uploads/" + r.filename and r.thumbnail == "/" + r.filepath
