@@ -13,10 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litterlens.llm import (decontaminate, language_id, near_copies, secrets, subwords)
+from litterlens.llm import (balanced_shards, decontaminate, host_reputation, language_id,
+                            near_copies, one_bit_search, secret_scan, subwords, token_files)
 from litterlens.llm.common import table
+from litterlens.llm.host_reputation import Rule
+from litterlens.session import new_location
 
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
+
+URL_RULES = [Rule("org", "/", True), Rule("example.org", "/es/", False),
+             Rule("example.org", "/en/1", False), Rule("com", "/fr/", True),
+             Rule("com", "/de/", False)]
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -51,13 +58,13 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts and places of the kinds found by form, and
     all spans with those that ownership adds."""
-    found = secrets.scan_secrets(table(spark, tables_dir, "documents"))
+    found = secret_scan.scan_secrets(table(spark, tables_dir, "documents"))
     base = F.filter("found", lambda s: s["kind"] < 3)
     count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-             for k, name in enumerate(secrets.KINDS[:3])]
+             for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select(
-        "doc_id", *count, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
-        secrets.span_list(F.col("found")).alias("spans"),
+        "doc_id", *count, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("found")).alias("spans"),
         F.size(F.filter("found", lambda s: s["live"])).cast("long").alias("n_live"))
 
 
@@ -69,3 +76,33 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify(docs, trees)
     return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"),
                         "lang_pred", "score", "bits_per_byte")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules and the reputation of its host. A page
+    is good if it is labelled of high quality and not toxic."""
+    outcomes = table(spark, tables_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return host_reputation.judge_urls(table(spark, tables_dir, "pages"), outcomes, URL_RULES)
+
+
+def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to seekable files and read them back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = new_location(spark, "tokens")
+    token_files.write_token_files(table(spark, tables_dir, "documents"), path, tokenizer)
+    return token_files.token_checksums(spark, path)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put all documents into 40 shards of equal counts that keep equal texts together."""
+    return balanced_shards.shard_documents(table(spark, tables_dir, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every row whose id is divisible by 50."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return one_bit_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
