@@ -16,10 +16,12 @@ leave no trace in what is read.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,11 @@ from tokenizers import Tokenizer
 
 from litterlens.llm.common import keyed_texts, large_batches
 from litterlens.llm.runs import distinct_runs, gather
-from litterlens.llm.shingles import batches_by_size
+from litterlens.llm.shingles import text_slices
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
+MOST_RUNS = 600_000  # distinct runs that a task remembers
 NO_ID = -(1 << 63)  # stands for a null document id
 _RARE_SPACES = "\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(
     map(chr, range(0x2000, 0x200B)))
@@ -107,13 +110,25 @@ class BatchEncoder:
     whole."""
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.rare = np.zeros(0x110000, bool)
         self.rare[[ord(c) for c in _RARE_SPACES]] = True
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _add(self, runs: list[bytes]) -> None:
+        """Encode runs not met before and remember their ids."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(
+            [run.decode("utf-32-le") for run in runs], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        first = len(self.known)
+        self.known.update(zip(runs, range(first, first + len(runs))))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts laid end to end, with their bounds."""
@@ -142,15 +157,13 @@ class BatchEncoder:
         data, at = values.tobytes(), (bounds * 4).tolist()
         runs = [data[a:b] for a, b in zip(at, at[1:])]
         new = [r for r in runs if r not in self.known]
-        if len(self.known) + len(new) > 400_000:
-            self.known, new = {}, runs
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            found = self._ids([r.decode("utf-32-le") for r in part])
-            self.known.update(zip(part, (np.array(i, np.uint32) for i in found)))
-        lists = [self.known[r] for r in runs]
-        sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))])
-        ids, run_ends = gather(np.concatenate(lists), sizes, run)
+        if len(self.known) + len(new) > MOST_RUNS:
+            self._forget()
+            new = runs
+        for start in range(0, len(new), 50_000):
+            self._add(new[start:start + 50_000])
+        place = np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
+        ids, run_ends = gather(self.ids, self.ends, place[run])
         return ids, run_ends[np.searchsorted(starts, ends)]
 
 
@@ -183,9 +196,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 out = files.open_output_stream(f"{folder}/{name}", compression=None)
                 writer = FrameWriter(out)
             doc_ids.append(batch["id"].fill_null(NO_ID).to_numpy())
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for some in batches_by_size(texts, 4_000_000):
-                ids, ends = encoder.encode(texts[some])
+            for _, texts in text_slices(batch["text"], 4_000_000):
+                ids, ends = encoder.encode([t or "" for t in texts])
                 ids = ids.astype(f"<u{width}")
                 for a, b in zip(ends.tolist(), ends[1:].tolist()):
                     writer.add(np.append(ids[a:b], ids.dtype.type(end_id)).tobytes())
