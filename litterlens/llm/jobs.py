@@ -35,12 +35,8 @@ def piece_model(folder: str | None = None) -> bytes:
 def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document with merge-dropout, and the checksum of
     the text that they decode to."""
-    model = piece_model()
-    encoded = subwords.encode_texts(table(spark, tables_dir, "documents"), model).select(
-        "doc_id", "token_ids", F.col("token_ids").alias("ids"))
-    return subwords.decode_texts(encoded, model, "ids").select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+    return subwords.encode_texts(table(spark, tables_dir, "documents"), piece_model()).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded_crc32")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

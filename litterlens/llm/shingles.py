@@ -8,7 +8,11 @@ Shingles are held as 64-bit hashes of their words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 
 SHINGLE_WORDS = 5
 
@@ -105,3 +109,14 @@ def batches_by_size(texts: list[str | None], most: int = 300_000):
         size += length
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def text_slices(column: pa.Array, most_bytes: int) -> Iterator[tuple[slice, list[str | None]]]:
+    """The texts of an Arrow column a few at a time, in slices of about ``most_bytes``;
+    only one slice is turned into Python strings at once."""
+    sizes = pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy().astype(np.int64)
+    place = (np.cumsum(sizes + 1) - 1) // most_bytes
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1, [len(column)]])
+    for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
+        if stop > start:
+            yield slice(start, stop), column.slice(start, stop - start).to_pylist()

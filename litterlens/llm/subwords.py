@@ -19,6 +19,7 @@ back every text exactly.
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,11 +31,11 @@ from pyspark.sql import functions as F
 
 from litterlens.llm.common import keyed_texts, large_batches
 from litterlens.llm.runs import distinct_runs, gather
-from litterlens.llm.shingles import batches_by_size, mix
+from litterlens.llm.shingles import mix, text_slices
 
 SPACE_MARK = "▁"
 _NEVER = np.iinfo(np.int32).max
-_CHARS = 6_000_000
+_CHARS, _WORDS = 6_000_000, 50_000  # taken at once
 _SHIFT = np.uint64(44)
 _LONG = 200  # symbols from which a word gets an agenda of its own
 _MASK = (1 << 64) - 1
@@ -65,6 +66,20 @@ class Pieces:
         return hit, at[hit]
 
 
+    def letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all pieces end to end, with their bounds."""
+        return (np.frombuffer(b"".join(self.content), np.uint8),
+                np.concatenate([[0], np.cumsum([len(c) for c in self.content])]))
+
+
+def decode_batch(ids: np.ndarray, ends: np.ndarray, flat: np.ndarray,
+                 starts: np.ndarray) -> Iterator[bytes]:
+    """The UTF-8 text of each list of ids, without the space put before it."""
+    letters, at = gather(flat, starts, ids)
+    data, at = letters.tobytes(), at[ends].tolist()
+    return (data[a + 1:b] for a, b in zip(at, at[1:]))
+
+
 def _slots(pairs: np.ndarray) -> list[tuple[np.uint64, np.ndarray]]:
     """Two tables that together hold the place of every pair: the second one takes
     the pairs that share a slot of the first."""
@@ -139,7 +154,7 @@ def merge_words(symbols: np.ndarray, bounds: np.ndarray, keys: np.ndarray, dropo
     which candidates are skipped. Returns the ids and their bounds by word."""
     n_words, size = len(bounds) - 1, len(pieces.content)
     least = np.uint64(int(dropout * (1 << 32)))
-    word = np.repeat(np.arange(n_words), np.diff(bounds))
+    word = np.repeat(np.arange(n_words, dtype=np.int32), np.diff(bounds))
     start = np.arange(len(symbols)) - bounds[:-1][word]
     sym = symbols.astype(np.int64)
     done: list[tuple[np.ndarray, np.ndarray]] = []
@@ -271,10 +286,13 @@ def _merge(symbols: np.ndarray, bounds: np.ndarray, keys: np.ndarray, dropout: f
            pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """``merge_words`` for the usual words, ``merge_long_word`` for the others."""
     long = np.flatnonzero(np.diff(bounds) >= _LONG)
-    if not len(long):
-        return merge_words(symbols, bounds, keys, dropout, pieces)
     usual = np.flatnonzero(np.diff(bounds) < _LONG)
-    ids, ends = merge_words(*gather(symbols, bounds, usual), keys[usual], dropout, pieces)
+    done = [merge_words(*gather(symbols, bounds, some), keys[some], dropout, pieces)
+            for some in np.array_split(usual, len(usual) // _WORDS + 1)]
+    ids = np.concatenate([part for part, _ in done])
+    ends = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(e) for _, e in done]))])
+    if not len(long):
+        return ids, ends
     more = [merge_long_word(symbols[bounds[i]:bounds[i + 1]].tolist(), int(keys[i]), dropout, pieces)
             for i in long]
     ends = np.concatenate([ends, ends[-1] + np.cumsum([len(m) for m in more])])
@@ -284,29 +302,34 @@ def _merge(symbols: np.ndarray, bounds: np.ndarray, keys: np.ndarray, dropout: f
 
 def encode_texts(docs: DataFrame, model: bytes, seed: int = 0, dropout: float = 0.1,
                  variants: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key`` (hash of the text) and
-    ``token_ids``. A null text has null ids and an empty text an empty list;
+    """One row per document: ``doc_id``, ``text_key`` (hash of the text),
+    ``token_ids`` and ``decoded_crc32``, the checksum of the UTF-8 text that the ids
+    decode to. A null text has null ids and an empty text an empty list;
     repeated rows are encoded alike. ``dropout`` 0 gives the model's own, best
     segmentation."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
+        flat, starts = pieces.letters()
         for batch in large_batches(batches):
             known = pa.compute.is_valid(batch["text"]).to_numpy(zero_copy_only=False)
-            texts = [t or "" for t in batch["text"].to_pylist()]
             keys = batch["text_key"].to_numpy()
-            for part in batches_by_size(texts, _CHARS):
-                ids, ends = encode_batch(texts[part], keys[part], pieces, seed, dropout, variants)
+            for part, texts in text_slices(batch["text"], _CHARS):
+                texts = [t or "" for t in texts]
+                ids, ends = encode_batch(texts, keys[part], pieces, seed, dropout, variants)
+                missing = pa.array(~known[part])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids),
-                                                 mask=pa.array(~known[part]))
+                                                 mask=missing)
+                sums = [zlib.crc32(t) for t in decode_batch(ids, ends, flat, starts)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(part.start, len(lists)),
-                     batch["text_key"].slice(part.start, len(lists)), lists],
-                    ["doc_id", "text_key", "token_ids"])
+                     batch["text_key"].slice(part.start, len(lists)), lists,
+                     pa.array(sums, pa.int64(), mask=~known[part])],
+                    ["doc_id", "text_key", "token_ids", "decoded_crc32"])
 
     return keyed_texts(docs, id_col, text_col).mapInArrow(
-        encode, f"doc_id {kind}, text_key long, token_ids array<int>")
+        encode, f"doc_id {kind}, text_key long, token_ids array<int>, decoded_crc32 long")
 
 
 def decode_texts(encoded: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFrame:
@@ -316,17 +339,14 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_col: str = "token_ids") -
     schema = encoded.select(kept).withColumn("text", F.lit("").cast("string")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = load_pieces(model).content
-        flat = np.frombuffer(b"".join(content), np.uint8)
-        starts = np.concatenate([[0], np.cumsum([len(c) for c in content])])
-        for batch in large_batches(batches):
+        flat, starts = load_pieces(model).letters()
+        for batch in batches:
             lists = batch[ids_col]
             sizes = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy()
-            letters, ends = gather(flat, starts, lists.flatten().to_numpy())
-            ends = ends[np.concatenate([[0], np.cumsum(sizes)])].tolist()
-            data = letters.tobytes()
-            texts = [data[a + 1:b].decode("utf-8", "surrogatepass") if known else None for a, b, known
-                     in zip(ends, ends[1:], lists.is_valid().to_pylist())]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            texts = [t.decode("utf-8", "surrogatepass") if known else None for t, known in zip(
+                decode_batch(lists.flatten().to_numpy(), ends, flat, starts),
+                lists.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch[name] for name in kept]
                                              + [pa.array(texts, pa.string())], kept + ["text"])
 
