@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litterlens.llm.common import keyed_texts, large_batches, without
@@ -57,16 +57,15 @@ def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
 
 def training_sample(docs: DataFrame, texts_per_language: int = SAMPLE_TEXTS, id_col: str = "doc_id",
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang`` and ``text`` of at most ``texts_per_language`` labelled texts of each
-    language, those of up to ``SAMPLE_CHARS`` characters with the smallest hashes."""
+    """``lang`` and ``text`` of about ``texts_per_language`` labelled texts of each
+    language (all, if it has no more), drawn by a hash of the id from those of up to
+    ``SAMPLE_CHARS`` characters."""
     known = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text"),
-                        F.xxhash64(docs[id_col]).alias("draw"))
+                        F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 30)).alias("draw"))
     known = known.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
-    order = Window.partitionBy("lang").orderBy("draw")
-    limit = (known.select("lang", "draw").withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= texts_per_language)
-             .groupBy("lang").agg(F.max("draw").alias("last")))
-    return (known.join(F.broadcast(limit), "lang").where("draw <= last").select("lang", "text"))
+    share = known.groupBy("lang").agg((texts_per_language / F.count(F.lit(1))).alias("share"))
+    return (known.join(share, "lang").where(F.col("draw") < F.col("share") * (1 << 30))
+            .select("lang", "text"))
 
 
 def _count_runs(sample: DataFrame) -> pd.DataFrame:
