@@ -336,7 +336,7 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_col: str = "token_ids") -
     """``encoded`` with a column ``text`` in place of ``ids_col``: the exact text
     that its ids stand for (null for null ids)."""
     kept = [name for name in encoded.columns if name != ids_col]
-    schema = encoded.select(kept).withColumn("text", F.lit("").cast("string")).schema
+    schema = encoded.select(kept).withColumn("text", F.lit(None).cast("string")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, starts = load_pieces(model).letters()
