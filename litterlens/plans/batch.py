@@ -22,7 +22,7 @@ from litterlens.functions.time import period_cutoff, ts_lit, utc_date
 from litterlens.operators import dashboard, edits, ingest, maps
 from litterlens.operators.classify import automatic_label
 from litterlens.operators.filters import DAY_COLUMN, filter_geolocated
-from litterlens.sources.store import ReportStore
+from litterlens.sources.store import ReportStore, new_batch_id
 from litterlens.sources.tables import IMAGE_FIELDS, IMAGES_SCHEMA, Tables, scan_store
 
 CURRENT_COLUMNS = IMAGE_FIELDS + ["automatic_label"]
@@ -94,24 +94,26 @@ def read_current(store: ReportStore) -> DataFrame | None:
 
 # Ingest --------------------------------------------------------------------------------
 
-def stored_rows(tables: Tables, store: ReportStore) -> DataFrame:
+def stored_rows(tables: Tables, store: ReportStore, but: str | None = None) -> DataFrame:
     """The whole store: the input tables plus every batch appended to ``store``
-    by ingests and imports."""
+    by ingests and imports, except those whose name starts with ``but``."""
     base = scan_store(tables)
     appended = store.read_table("images")
     if appended is not None:
+        if but:
+            appended = appended.filter(~F.col("_batch").startswith(but))
         base = base.unionByName(appended.select(*IMAGE_FIELDS))
     return base
 
 
-def highest_id_before(store: ReportStore, batch_id: int, floor: int) -> int:
-    """Highest id assigned by the batches numbered below ``batch_id`` (read from
-    the one-row-per-batch ``id_max`` table), or ``floor`` when higher."""
+def highest_id_before(store: ReportStore, batch_id: int | str, floor: int) -> int:
+    """Highest id assigned by all other batches (read from the one-row-per-batch
+    ``id_max`` table), or ``floor`` when higher. A replayed batch leaves out its
+    own earlier attempt and so assigns the same ids again."""
     marks = store.read_table("id_max")
     if marks is None:
         return floor
-    top = (marks.filter(F.col("_batch").cast("long") < F.lit(int(batch_id)))
-           .agg(F.max("max_id")).first()[0])
+    top = marks.filter(F.col("_batch") != F.lit(str(batch_id))).agg(F.max("max_id")).first()[0]
     return max(floor, top or 0)
 
 
@@ -120,7 +122,7 @@ def _record_max_id(store: ReportStore, rows: DataFrame, batch_id) -> None:
 
 
 def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFrame | None = None,
-                       batch_id: int | str = 0, prior: DataFrame | None = None,
+                       batch_id: int | str | None = None, prior: DataFrame | None = None,
                        id_base: int | None = None) -> DataFrame:
     """Validate, decode, classify and append one batch of upload posts.
 
@@ -128,8 +130,10 @@ def ingest_submissions(tables: Tables, store: ReportStore, submissions: DataFram
     appended rows (ids above the stored maximum), the quarantine of rejected
     posts with their reason, and the media copies keyed by storage path. Every
     output is a new attempt of this batch and readers keep the newest, so a
-    replayed batch adds nothing twice."""
+    replayed batch adds nothing twice. Without a ``batch_id`` the run is a batch of
+    its own and leaves all earlier ones in place."""
     spark = tables.spark
+    batch_id = new_batch_id("ingest") if batch_id is None else batch_id
     subs = tables.read("submissions") if submissions is None else submissions
     files = tables.read("photo_files")
     stored = (stored_rows(tables, store) if prior is None else prior) if id_base is None else None
@@ -163,13 +167,15 @@ def archive_media(tables: Tables, store: ReportStore) -> DataFrame:
 
 
 def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
-                   files: DataFrame | None = None, batch_id: int | str = 0,
+                   files: DataFrame | None = None, batch_id: int | str | None = None,
                    prior: DataFrame | None = None, skip_against: DataFrame | None = None,
                    id_base: int | None = None, names: DataFrame | None = None
                    ) -> DataFrame:
     """One incremental corpus import: per-file status, appended rows and the
-    imported bytes. One bad file only yields an 'error' status."""
+    imported bytes. One bad file only yields an 'error' status. Without a
+    ``batch_id`` the run is a batch of its own."""
     spark = tables.spark
+    batch_id = new_batch_id("import") if batch_id is None else batch_id
     files = tables.read("photo_files") if files is None else files
     stored = stored_rows(tables, store) if prior is None else prior
     assessed = ingest.assess_corpus(tables.read("folders"), files,

@@ -29,6 +29,11 @@ def _stamp() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def new_batch_id(job: str) -> str:
+    """A batch name that no other run uses."""
+    return f"{job}-{_stamp()}"
+
+
 class ReportStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark

@@ -91,7 +91,8 @@ def apply_annotations_stream(spark: SparkSession, source: str, tables: Tables,
     stored = scan_store(tables)
     edits_stream = read_stream(spark, source, ANNOTATION_EDITS_SCHEMA, files_per_batch)
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
+    def handle(batch_df: DataFrame, number: int) -> None:
+        batch_id = f"stream-edits-{number}"
         unique = batch_df.dropDuplicates(["seq"])
         valid = edits.valid_label_edit()
         best = (unique.filter(valid).groupBy("id")
@@ -126,7 +127,8 @@ def ingest_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     # id marks of the batches before it.
     input_max = batch.stored_rows(tables, store).agg(F.max("id")).first()[0] or 0
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
+    def handle(batch_df: DataFrame, number: int) -> None:
+        batch_id = f"stream-ingest-{number}"
         base = batch.highest_id_before(store, batch_id, input_max)
         batch.ingest_submissions(tables, store, submissions=batch_df, batch_id=batch_id,
                                  id_base=base)
@@ -135,7 +137,7 @@ def ingest_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     ingested = store.read_table("ingested")
     if ingested is None:
         return spark.createDataFrame([], batch.ingest_result_schema())
-    return ingested.select(*ingest.INGEST_COLUMNS)
+    return ingested.filter(F.col("_batch").startswith("stream-ingest-")).select(*ingest.INGEST_COLUMNS)
 
 
 def import_stream(spark: SparkSession, source: str, tables: Tables, store: ReportStore,
@@ -145,14 +147,15 @@ def import_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     when the stream started and get ids above everything stored before their
     micro-batch. Running counts per batch are kept beside the statuses."""
     when = as_utc(as_of, DEFAULT_AS_OF)
-    initial = scan_store(tables)
+    initial = batch.stored_rows(tables, store, but="stream-import-")
     # Stored (source, name) pairs and the highest id of the store as it was when
     # the stream started: computed once per run, not once per micro-batch.
     names = checkpointed(ingest.stored_names(initial))
     input_max = batch.stored_rows(tables, store).agg(F.max("id")).first()[0] or 0
     files = read_stream(spark, source, FILES_SCHEMA, files_per_batch)
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
+    def handle(batch_df: DataFrame, number: int) -> None:
+        batch_id = f"stream-import-{number}"
         base = batch.highest_id_before(store, batch_id, input_max)
         status = batch.import_dataset(tables, store, when, files=batch_df, batch_id=batch_id,
                                       prior=initial, id_base=base, names=names)
@@ -163,4 +166,5 @@ def import_stream(spark: SparkSession, source: str, tables: Tables, store: Repor
     if status is None:
         return spark.createDataFrame(
             [], "path string, source string, original_filename string, status string")
-    return status.select("path", "source", "original_filename", "status")
+    return status.filter(F.col("_batch").startswith("stream-import-")).select(
+        "path", "source", "original_filename", "status")

@@ -42,3 +42,22 @@ def test_store_without_legacy_files(spark, scratch):
     images_df(spark, [image_row(1), image_row(2)]).write.parquet(
         os.path.join(folder, "images.parquet"))
     assert sorted(r.id for r in scan_store(Tables(spark, folder)).collect()) == [1, 2]
+
+
+def test_runs_without_a_batch_id_keep_each_other(spark, tiny_dir, scratch):
+    from litterlens.plans import jobs, streams
+
+    root = f"{scratch}/shared-store"
+    store = ReportStore(spark, root)
+    first = jobs.import_dataset(spark, tiny_dir, store_root=root)
+    imported = first.filter("status = 'imported'").count()
+    assert store.read_table("images").count() == imported > 0
+    again = jobs.import_dataset(spark, tiny_dir, store_root=root)
+    assert again.filter("status = 'imported'").count() == 0
+    assert store.read_table("images").count() == imported
+    posted = jobs.ingest_submissions(spark, tiny_dir, store_root=root).count()
+    streamed = streams.stream_ingest(spark, tiny_dir, store_root=root).count()
+    rows = store.read_table("images")
+    assert rows.count() == imported + posted + streamed
+    assert rows.select("id").distinct().count() == rows.count()
+    assert store.read_table("media").count() == rows.count()
