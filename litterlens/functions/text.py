@@ -180,4 +180,4 @@ def format_address(house_number, road, suburb, city, town, village, postcode,
         part(locality.isNotNull(), F.concat(part(before_locality, F.lit(", ")), locality)),
         part(present(postcode), F.concat(F.lit(" "), _c(postcode))))
     anything = before_locality | locality.isNotNull() | present(postcode)
-    return F.when(anything, text).otherwise(_c(display_name))
+    return F.when(anything, text).when(present(display_name), _c(display_name))

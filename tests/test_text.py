@@ -5,6 +5,8 @@ import unicodedata
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from litterlens.functions.text import (format_address, format_size, normalize_address,
                                        parse_number, sanitize_filename)
 
@@ -105,3 +107,10 @@ def test_jvm_fold_equals_python_fold(spark):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
     rows = df.select("i", compatibility_fold("n").alias("a"), ascii_fold("n").alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_an_empty_display_name_gives_no_address(spark):
+    df = spark.createDataFrame([("",), (None,), ("Somewhere",)], "name string")
+    none = [F.lit(None).cast("string")] * 7
+    got = [r.a for r in df.select(format_address(*none, F.col("name")).alias("a")).collect()]
+    assert got == [None, None, "Somewhere"]
