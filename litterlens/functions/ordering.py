@@ -22,9 +22,11 @@ from litterlens.session import checkpointed
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
+                     as_type: str = "int") -> DataFrame:
     """Add ``name`` = 1-based position in ``order``, which must be a total order
-    (end it with a unique key) so reruns and task retries give the same ranks."""
+    (end it with a unique key) so reruns and task retries give the same ranks.
+    Ranks that feed ids are ``long``."""
     tagged = (checkpointed(df.sort(*order).withColumn("_rk_mid", F.monotonically_increasing_id()))
               .withColumn("_rk_part", F.shiftright(F.col("_rk_mid"), _ROW_BITS))
               .withColumn("_rk_pos", F.col("_rk_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
@@ -33,7 +35,7 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     offsets = per_part.select(
         "_rk_part", F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_off"))
     ranked = tagged.join(F.broadcast(offsets), "_rk_part")
-    return (ranked.withColumn(name, (F.col("_rk_off") + F.col("_rk_pos") + 1).cast("int"))
+    return (ranked.withColumn(name, (F.col("_rk_off") + F.col("_rk_pos") + 1).cast(as_type))
             .drop("_rk_mid", "_rk_part", "_rk_pos", "_rk_off"))
 
 

@@ -46,11 +46,6 @@ def normalize_address(col: Column | str) -> Column:
     return blank_to_null(strip_space(col))
 
 
-def normalize_label(col: Column | str) -> Column:
-    """An empty label is NULL; any other value stays exactly as sent."""
-    return blank_to_null(col)
-
-
 def parse_number(col: Column | str) -> Column:
     """Text to double as Python's float() reads it; missing, empty or malformed
     text gives NULL and so does NaN. Infinities are kept."""

@@ -50,10 +50,6 @@ def automatic_label(**thresholds: float) -> Column:
     return label_from_score(rule_score(**thresholds))
 
 
-def with_automatic_label(images: DataFrame, name: str = "automatic_label") -> DataFrame:
-    return images.withColumn(name, automatic_label())
-
-
 def classify_rules(images: DataFrame) -> DataFrame:
     """One row per report: its rule score and automatic label."""
     score = rule_score()
@@ -83,8 +79,9 @@ RULE_OPS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operato
 
 
 def rules_score(rules: list[tuple[str, str, float, int]]) -> Column:
-    """Weighted score of a small rule list ``(feature, op, threshold, weight)``
-    folded into one Column. Unknown features or comparisons raise."""
+    """Weighted score of a rule list ``(feature, op, threshold, weight)`` folded
+    into one Column. The points are summed over an array, so the expression grows
+    wider, not deeper, with the rules. Unknown features or comparisons raise."""
     terms = []
     for feature, op, threshold, weight in rules:
         if feature not in RULE_FEATURES:
@@ -93,18 +90,16 @@ def rules_score(rules: list[tuple[str, str, float, int]]) -> Column:
             raise ValueError(f"unknown rule comparison: {op!r}")
         holds = RULE_OPS[op](F.col(feature), F.lit(float(threshold)))
         terms.append(F.when(holds, F.lit(int(weight))).otherwise(F.lit(0)))
-    return reduce(operator.add, terms, F.lit(0)).cast("int")
+    return F.aggregate(F.array(*terms), F.lit(0), operator.add).cast("int")
 
 
 def load_rule_set(rules: DataFrame, rule_set: str) -> list[tuple[str, str, float, int]]:
-    """The rules of one set. A rule set is a handful of rows (a configuration
+    """The rules of one set. A rule set is written by hand (a configuration
     table), so it is read to the driver and folded into the plan."""
     chosen = (rules.filter(F.col("rule_set") == rule_set)
               .select("feature", "op", "threshold", "weight").distinct()
               .orderBy("feature", "op", "threshold", "weight"))
-    rows = chosen.limit(1000).collect()
-    if len(rows) >= 1000:
-        raise ValueError("rule set too large to fold into one expression")
+    rows = chosen.collect()
     if not rows:
         raise ValueError(f"unknown rule set: {rule_set!r}")
     return [(r.feature, r.op, r.threshold, r.weight) for r in rows]

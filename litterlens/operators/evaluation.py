@@ -160,7 +160,8 @@ def threshold_sweep(images: DataFrame, brightness=SWEEP_BRIGHTNESS,
     One pass reduces the labelled rows to a summary keyed by which cut-offs
     each row passes (at most 3 x 5 x 4 x 2 x 2 x 2 keys, whatever the data
     size). The grid of settings is then expanded over that summary only, so the
-    sweep never multiplies the rows of the store."""
+    sweep never multiplies the rows of the store. Every setting has a row, also
+    when no report is labelled (all figures are then 0)."""
     b_cuts, c_cuts = tuple(sorted(brightness)), tuple(sorted(contrast))
     summary = (images.filter(F.col("manual_label").isNotNull())
                .groupBy(F.col("manual_label").alias("manual"),
@@ -192,6 +193,8 @@ def threshold_sweep(images: DataFrame, brightness=SWEEP_BRIGHTNESS,
             ("tp", (manual == cls) & (a == cls)),
             ("fp", (manual != cls) & (a == cls)),
             ("fn", (manual == cls) & (a != cls)))])
+    settings = images.sparkSession.range(1).select(F.explode(grid).alias("g")).select("g.b", "g.c")
+    counts = settings.join(counts, ["b", "c"], "left").fillna(0)
     raw = counts.select("b", "c", (_safe_ratio(F.col("agree"), F.col("labelled"))
                                    * F.lit(100.0)).alias("accuracy"),
                         *[(v * F.lit(100.0)).alias(f"{cls}_{k}") for cls in CLASSES

@@ -252,23 +252,13 @@ def with_new_ids(rows: DataFrame, store: DataFrame | int, order: list[Column]) -
         base = F.lit(store)
     else:
         base = F.coalesce(store.agg(F.max("id")).scalar(), F.lit(0))
-    ranked = with_global_rank(rows, order, name="_seq")
+    ranked = with_global_rank(rows, order, name="_seq", as_type="long")
     return ranked.withColumn("id", (base + F.col("_seq")).cast("long")).drop("_seq")
 
 
 INGEST_COLUMNS = ["submission_id"] + IMAGE_FIELDS + ["automatic_label"]
 
 
-def ingest_rows(submissions: DataFrame, files: DataFrame, exif_tags: DataFrame,
-                store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with new ids, assessed posts). Both are lazy; the caller
-    materialises ``assessed`` once so photos are decoded a single time."""
-    assessed = assess_submissions(submissions, files)
-    rows = accepted_rows(assessed, exif_tags)
-    with_ids = with_new_ids(rows, store, [F.col("submission_id").asc()])
-    return with_ids.select(*INGEST_COLUMNS, "path"), assessed
-
-
 # Corpus folders -----------------------------------------------------------------------
 
 def list_corpus_files(folders: DataFrame, files: DataFrame) -> DataFrame:
@@ -342,17 +332,6 @@ def corpus_rows(assessed: DataFrame, exif_tags: DataFrame, store: DataFrame | in
     return rows.select(*IMAGE_FIELDS, "automatic_label", "path")
 
 
-def import_plan(folders: DataFrame, files: DataFrame, exif_tags: DataFrame, store: DataFrame,
-                as_of: datetime, skip_against: DataFrame | None = None
-                ) -> tuple[DataFrame, DataFrame]:
-    """(per-file status, new store rows) of one incremental corpus import.
-    ``store`` gives the id maximum; ``skip_against`` (default ``store``) the
-    stored (source, name) pairs that make a file 'skipped'. Both outputs are
-    lazy over the same assessment; materialise it first to decode once."""
-    assessed = assess_corpus(folders, files, store if skip_against is None else skip_against)
-    return import_status(assessed), corpus_rows(assessed, exif_tags, store, as_of)
-
-
 def orphan_media(files: DataFrame, store: DataFrame) -> DataFrame:
     """Stored media files (under 'uploads/') that no report row refers to.
     Listed only; nothing is deleted."""

@@ -74,6 +74,21 @@ def marker_clusters(images: DataFrame, as_of: datetime, label: str | None = "all
                         "n_clean", cls.alias("class"), "lat", "lng")
 
 
+def cluster_drilldown(images: DataFrame, as_of: datetime, label: str | None = "all",
+                      period: str | None = "all", cell: tuple[int, int] | None = None,
+                      zoom: int = DEFAULT_ZOOM) -> DataFrame:
+    """The markers of one cluster cell, by default the fullest one (ties by lower
+    cx, then lower cy)."""
+    markers = map_markers(images, as_of, label, period, ranked=False)
+    cx, cy = mercator_cell(F.col("lat"), F.col("lng"), zoom, CLUSTER_PX)
+    placed = markers.select(cx.alias("cx"), cy.alias("cy"), *markers.columns)
+    if cell is not None:
+        return placed.filter((F.col("cx") == cell[0]) & (F.col("cy") == cell[1]))
+    fullest = (placed.groupBy("cx", "cy").count()
+               .orderBy(F.col("count").desc(), "cx", "cy").limit(1).select("cx", "cy"))
+    return placed.join(F.broadcast(fullest), ["cx", "cy"])
+
+
 def dirty_condition():
     """Dirty by hand, or unlabelled and dirty by rule. Written as an OR so the
     manual-label half can reach the Parquet reader as a pushed filter."""

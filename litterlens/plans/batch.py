@@ -73,8 +73,11 @@ def current_images(tables: Tables, store: ReportStore) -> DataFrame:
     label, written as a new snapshot partitioned by UTC upload day (so period
     filters prune whole days) and sorted by upload time inside each file (so
     Parquet statistics skip row groups within a day)."""
-    state = edits.current_state(scan_store(tables), tables.read("annotation_edits"),
-                                tables.read("location_edits"))
+    return _write_current(edits.current_state(
+        scan_store(tables), tables.read("annotation_edits"), tables.read("location_edits")), store)
+
+
+def _write_current(state: DataFrame, store: ReportStore) -> DataFrame:
     # Range partitioning on (day, time) gives each task a narrow slice of time,
     # so a task writes few day folders and a busy day is split across tasks.
     result = (state.withColumn("automatic_label", automatic_label())
@@ -83,7 +86,7 @@ def current_images(tables: Tables, store: ReportStore) -> DataFrame:
               .sortWithinPartitions(DAY_COLUMN, "upload_date"))
     path = store.write_snapshot("current_images", result.select(*CURRENT_COLUMNS, DAY_COLUMN),
                                 partition_by=[DAY_COLUMN])
-    return tables.spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    return store.spark.read.parquet(path).select(*CURRENT_COLUMNS)
 
 
 def read_current(store: ReportStore) -> DataFrame | None:
@@ -199,6 +202,55 @@ def import_counts(status: DataFrame) -> DataFrame:
                         for s in ("imported", "skipped", "error")])
 
 
+def _edits_in_time(log: DataFrame, store: ReportStore, mark: str) -> DataFrame:
+    """The edits of a log without those written before the report they name was
+    appended: their id meant no report then. ``edit_marks`` holds the last edit that
+    each nightly batch found."""
+    appended, marks = store.read_table("images"), store.read_table("edit_marks")
+    if appended is None or marks is None:
+        return log
+    since = appended.select("id", "_batch").join(F.broadcast(marks), "_batch").select("id", mark)
+    return (log.join(since, "id", "left")
+            .filter(F.col(mark).isNull() | (F.col("seq") > F.col(mark))).select(*log.columns))
+
+
+def nightly_run(tables: Tables, store: ReportStore, as_of: datetime) -> DataFrame:
+    """Import the corpus, ingest uploads, apply the human corrections, then publish
+    the dashboard and map tables from the resulting store.
+
+    Returns one row per source with its reports before and after. The import's counts
+    are kept in ``import_counts``, rejected posts in ``quarantine``. Corrections change
+    the reports that were stored when they were written, so a later run also applies
+    those made to today's new reports."""
+    start = stored_rows(tables, store)
+    labels, places = tables.read("annotation_edits"), tables.read("location_edits")
+    marks = labels.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("label_seq")).join(
+        places.agg(F.coalesce(F.max("seq"), F.lit(-1)).alias("place_seq")), F.lit(True))
+    imports, uploads = new_batch_id("import"), new_batch_id("ingest")
+    # Marks come first: rows of a run that fails half-way must not take old edits either.
+    for batch_id in (imports, uploads):
+        store.write_batch("edit_marks", marks, batch_id)
+    status = import_dataset(tables, store, as_of, batch_id=imports)
+    store.write_batch("import_counts", import_counts(status), imports)
+    ingest_submissions(tables, store, batch_id=uploads)
+    current = _write_current(edits.current_state(
+        stored_rows(tables, store), _edits_in_time(labels, store, "label_seq"),
+        _edits_in_time(places, store, "place_seq")), store)
+    dashboard_refresh(current, store, as_of)
+    map_refresh(current, store, as_of)
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    manual = F.col("manual_label")
+    after = current.groupBy("source").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(manual == "clean").alias("n_clean"),
+        F.count_if(manual == "dirty").alias("n_dirty"),
+        F.count_if(manual.isNull()).alias("n_unlabelled"), F.count_if(located).alias("markers"),
+        F.count_if(located & maps.dirty_condition()).alias("heat_points"))
+    before = start.groupBy("source").agg(F.count(F.lit(1)).alias("before"))
+    return (after.join(before, "source", "left").fillna(0, ["before"])
+            .select("source", "before", (F.col("total") - F.col("before")).alias("added"), "total",
+                    "n_clean", "n_dirty", "n_unlabelled", "markers", "heat_points"))
+
+
 # Dashboard and map refreshes -------------------------------------------------------------
 
 def _classified_snapshot(images: DataFrame, store: ReportStore, name: str) -> DataFrame:
@@ -209,10 +261,6 @@ def _classified_snapshot(images: DataFrame, store: ReportStore, name: str) -> Da
     return images.sparkSession.read.parquet(path)
 
 
-def _manifest(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, "output string, period string, label string, rows long")
-
-
 def dashboard_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataFrame:
     """Every dashboard dataset from one snapshot, each written as its own table
     inside one refresh folder; the manifest is written last, so a refresh is

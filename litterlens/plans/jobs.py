@@ -9,13 +9,16 @@ session's shared checkpoint folder unless given a location.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litterlens import DEFAULT_AS_OF
 from litterlens.functions.time import as_utc
 from litterlens.operators import (audit, classify, dashboard, display, edits, evaluation,
-                                  features, filters, geocode, ingest, maps, resample)
+                                  features, filters, geocode, ingest, learned, maps, photos,
+                                  resample, rounds)
 from litterlens.plans import batch
 from litterlens.sources.tables import Tables, scan_store
 
@@ -238,6 +241,12 @@ def marker_clusters(spark, tables_dir, label="all", period="all", zoom=6, as_of=
     return maps.marker_clusters(_images(spark, tables_dir), _as_of(as_of), label, period, zoom)
 
 
+def cluster_drilldown(spark, tables_dir, cx=None, cy=None, label="all", period="all", as_of=None):
+    """The markers inside one zoom-6 cluster, by default the fullest."""
+    cell = None if cx is None or cy is None else (cx, cy)
+    return maps.cluster_drilldown(_images(spark, tables_dir), _as_of(as_of), label, period, cell)
+
+
 def heatmap_points(spark, tables_dir, period="all", as_of=None):
     """Geolocated dirty reports as weight-1 heat points."""
     return maps.heatmap_points(_images(spark, tables_dir), _as_of(as_of), period)
@@ -253,6 +262,11 @@ def weekly_dirty_hotspots(spark, tables_dir, as_of=None):
     return maps.weekly_dirty_hotspots(_images(spark, tables_dir), _as_of(as_of))
 
 
+def overflow_forecast(spark, tables_dir, start=date(2025, 9, 22)):
+    """Dirty reports expected per map cell on each of the seven days from start."""
+    return rounds.overflow_forecast(_images(spark, tables_dir), start)
+
+
 # Human corrections -----------------------------------------------------------------
 
 def _edit_inputs(spark, tables_dir):
@@ -296,6 +310,13 @@ def range_features(spark, tables_dir):
     return features.range_features(Tables(spark, tables_dir).read("photo_files"))
 
 
+def duplicate_photos(spark, tables_dir):
+    """Reports whose stored photos are byte for byte the same."""
+    t = Tables(spark, tables_dir)
+    return photos.duplicate_photos(scan_store(t), t.read("photo_files"),
+                                   t.read_optional("camera_photos"))
+
+
 # Submissions --------------------------------------------------------------------------
 
 def validate_submissions(spark, tables_dir):
@@ -435,6 +456,39 @@ def current_images(spark, tables_dir, store_root=None):
     return batch.current_images(Tables(spark, tables_dir), _store(spark, store_root))
 
 
+def bins_to_empty(spark, tables_dir, store_root=None):
+    """Places whose latest report shows a dirty bin, from a new compacted snapshot."""
+    return rounds.bins_to_empty(current_images(spark, tables_dir, store_root))
+
+
+def nightly_run(spark, tables_dir, store_root=None, as_of=None):
+    """Import, ingest, corrections, dashboard and map in one run; counts per source."""
+    return batch.nightly_run(Tables(spark, tables_dir), _store(spark, store_root), _as_of(as_of))
+
+
+def learned_labels(spark, tables_dir, store_root=None, seed=0):
+    """Clean or dirty for every report, learned from the human labels. The model and
+    its agreement with them, beside that of the rules, are kept in the store."""
+    store, images = _store(spark, store_root), _images(spark, tables_dir)
+    labels, model = learned.learned_labels(images, seed)
+    path = store.write_snapshot("learned_labels", labels)
+    labels = spark.read.parquet(path)
+    if model is not None:
+        model.save(f"{path}_model")
+    store.write_snapshot("learned_agreement", learned.agreement(images, labels))
+    return labels
+
+
+def refresh_features(spark, tables_dir, store_root=None):
+    """Photo statistics measured again from the stored photos, as a new snapshot."""
+    t = Tables(spark, tables_dir)
+    refreshed = photos.refresh_features(scan_store(t), t.read("photo_files"),
+                                        t.read_optional("camera_photos"))
+    path = _store(spark, store_root).write_snapshot("refreshed", refreshed)
+    return spark.read.parquet(path).select(
+        "id", "status", "file_size", "width", "height", *features.STAT_FIELDS, "automatic_label")
+
+
 def ingest_submissions(spark, tables_dir, store_root=None):
     """Upload posts to appended report rows, with quarantine and media copies."""
     return batch.ingest_submissions(Tables(spark, tables_dir), _store(spark, store_root))

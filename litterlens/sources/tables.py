@@ -71,7 +71,7 @@ RULES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "images": IMAGES_SCHEMA, "images_legacy": LEGACY_SCHEMA, "submissions": SUBMISSIONS_SCHEMA,
-    "photo_files": FILES_SCHEMA, "exif_tags": EXIF_SCHEMA,
+    "photo_files": FILES_SCHEMA, "camera_photos": FILES_SCHEMA, "exif_tags": EXIF_SCHEMA,
     "annotation_edits": ANNOTATION_EDITS_SCHEMA, "location_edits": LOCATION_EDITS_SCHEMA,
     "gazetteer": GAZETTEER_SCHEMA, "folders": FOLDERS_SCHEMA, "rules": RULES_SCHEMA,
 }

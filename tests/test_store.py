@@ -2,6 +2,7 @@
 
 import os
 
+from litterlens.plans import batch, jobs
 from litterlens.sources.store import ReportStore
 
 
@@ -61,3 +62,32 @@ def test_runs_without_a_batch_id_keep_each_other(spark, tiny_dir, scratch):
     assert rows.count() == imported + posted + streamed
     assert rows.select("id").distinct().count() == rows.count()
     assert store.read_table("media").count() == rows.count()
+
+
+def test_nightly_runs_keep_every_report_and_apply_later_edits(spark, tiny_dir, scratch):
+    root = os.path.join(scratch, "store")
+    first = {r.source: r for r in jobs.nightly_run(spark, tiny_dir, root).collect()}
+    stored = {r["source"]: r["count"] for r in
+              jobs.scan_images(spark, tiny_dir).groupBy("source").count().collect()}
+    ingested = jobs.ingest_submissions(spark, tiny_dir).count()
+    imported = jobs.import_dataset(spark, tiny_dir).filter("status = 'imported'").count()
+    assert {s: r.before for s, r in first.items() if r.before} == stored
+    assert first["upload"].added == ingested > 0
+    assert sum(r.added for r in first.values()) == ingested + imported
+    assert all(r.total == r.n_clean + r.n_dirty + r.n_unlabelled for r in first.values())
+
+    store = batch.ReportStore(spark, root)
+    new = store.read_table("images").agg({"id": "max"}).first()[0]
+    label = batch.read_current(store).filter(f"id = {new}").first().manual_label
+    tables = batch.Tables(spark, tiny_dir)
+    old = tables.read("annotation_edits")
+    last = old.agg({"seq": "max"}).first()[0]
+    edits = spark.createDataFrame([(last, new, "dirty", None), (last + 1, new, "clean", None)],
+                                  old.schema)
+    kept = batch._edits_in_time(edits, store, "label_seq").collect()
+    assert [r.seq for r in kept] == [last + 1]
+    assert label in (None, "clean", "dirty")
+
+    second = {r.source: r for r in jobs.nightly_run(spark, tiny_dir, root).collect()}
+    assert {s: r.before for s, r in second.items()} == {s: r.total for s, r in first.items()}
+    assert all(r.added == 0 for s, r in second.items() if s != "upload")
