@@ -41,7 +41,7 @@ def test_resolve_coordinates_per_axis(spark):
 def test_ingest_is_consistent_and_replay_safe(spark, small_dir, scratch):
     tables = Tables(spark, small_dir)
     store = ReportStore(spark, os.path.join(scratch, "store"))
-    first = batch.ingest_submissions(tables, store)
+    first = batch.ingest_submissions(tables, store, batch_id="posts")
     rows = first.collect()
     stored_max = tables.images().agg(F.max("id")).collect()[0][0]
     ids = [r.id for r in rows]
@@ -51,7 +51,7 @@ def test_ingest_is_consistent_and_replay_safe(spark, small_dir, scratch):
     accepted = outcomes.filter(F.col("outcome") == "accepted").count()
     assert accepted == len(rows)
     # A replay of the same batch replaces its attempt: still one row per post.
-    batch.ingest_submissions(tables, store, prior=tables.images())
+    batch.ingest_submissions(tables, store, batch_id="posts", prior=tables.images())
     appended = store.read_table("images")
     assert appended.count() == len(rows)
     media = store.read_table("media")
