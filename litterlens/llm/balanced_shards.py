@@ -1,18 +1,18 @@
-"""Sharding by balanced label propagation.
+"""Sharding by balanced labels.
 
 Documents that share a link key, here the hash of their text, should lie in the
-same shard, and all shards should hold the same number of documents. Documents
-with links start in a hashed shard. In every round each of them looks at where
-the others with its key are and asks to move to the shard that holds most of
-them. A shard takes no more than its quota allows: if more ask than there is
-room for, a hash decides who may move, and the others ask elsewhere in the next
-round. Documents without links have no preference and fill the shards up at the
-end, which makes the counts exact.
+same shard, and all shards should hold the same number of documents. Labels that
+spread along the links would come to rest once every group of equal texts has one
+label. Each group is linked throughout, so that state follows from the groups'
+sizes alone and is calculated instead of approached in rounds: groups take their
+shards from the largest to the smallest, and no document has to move afterwards. A
+group for which no shard has room is spread over as few as its size needs.
+Documents without links have no preference and fill the shards up at the end,
+which makes the counts exact.
 
-Neighbours are counted by key and shard before any join, so a text that a third
-of all documents share is a few dozen rows. No document is ranked against all
-others: places are numbered within small hashed buckets and offset by the
-bucket's start.
+Only the number of groups of each size is gathered; a text that a third of all
+documents share is one group. No document is ranked against all others: places are
+numbered within small hashed buckets and offset by the bucket's start.
 """
 
 from __future__ import annotations
@@ -25,55 +25,59 @@ from litterlens.llm.common import written
 BUCKETS = 4096
 
 
-def propagate(linked: DataFrame, n_shards: int, quota: int, rounds: int = 6) -> DataFrame:
-    """``linked`` (``row_key``, ``link_key``, ...) with the column ``shard``. Stops
-    early when no document wants to move."""
-    state = written(linked.withColumn(
-        "shard", F.pmod(F.xxhash64("row_key", F.lit(1)), F.lit(n_shards)).cast("int")), "shards")
-    for turn in range(rounds):
-        held = state.groupBy("link_key", "shard").agg(F.count(F.lit(1)).alias("held"))
-        room = {r["shard"]: quota - r["n"] for r in
-                held.groupBy("shard").agg(F.sum("held").alias("n")).collect()}
-        room = F.create_map(*(F.lit(x) for s in range(n_shards)
-                              for x in (s, max(0, room.get(s, quota)))))
-        # Room left counts after the number of neighbours; full shards attract nobody.
-        best = (held.withColumn("room", room[F.col("shard")]).where("room > 0")
-                .groupBy("link_key").agg(F.max(F.struct(
-                    "held", F.xxhash64("link_key", "shard").alias("draw"), "shard")).alias("best")))
-        asked = (state.join(best, "link_key", "left")
-                 .join(held.select("link_key", "shard", "held"), ["link_key", "shard"])
-                 .withColumn("to", F.when(F.struct(F.col("best.held"), F.col("best.draw")) > F.struct(
-                     "held", F.xxhash64("link_key", "shard")), F.col("best.shard"))))
-        wanted = {r["to"]: r["n"] for r in asked.where("to is not null").groupBy("to")
-                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not wanted:
-            return state
-        wanted = F.create_map(*(F.lit(x) for s in range(n_shards) for x in (s, wanted.get(s, 0))))
-        draw = F.pmod(F.xxhash64("row_key", F.lit(turn + 2)), F.lit(1 << 20)) / (1 << 20)
-        moves = F.col("to").isNotNull() & (draw * wanted[F.col("to")] < room[F.col("to")])
-        state = written(asked.withColumn("shard", F.when(moves, F.col("to")).otherwise(F.col("shard")))
-                        .select(*state.columns), "shards")
-    return state
+def deal_groups(sizes: dict[int, int], wanted: list[int]) -> tuple[list[tuple], list[tuple], list[int]]:
+    """Give groups of documents to shards that hold ``wanted`` documents each.
+    ``sizes`` has the number of groups by their number of documents.
+
+    Returns the ranges (``members``, ``first``, ``last``, ``pool``) of the groups of
+    one size, counted from 0, that share a pool; the parts (``pool``, ``shard``,
+    ``n``) of the groups that no shard could hold; and the documents of whole groups
+    in each shard. A pool is a shard or, from ``len(wanted)``, one divided group. Each
+    division fills a shard, so there are never more of them than shards.
+    """
+    room, whole = list(wanted), [0] * len(wanted)
+    ranges, parts, pool = [], [], len(wanted)
+    for members, groups in sorted(sizes.items(), reverse=True):
+        first = 0
+        # Spread evenly, the fullest shards first, so that a rare size leaves the large gaps.
+        fits = sorted((r // members, s) for s, r in enumerate(room) if r >= members)
+        for i, (most, s) in enumerate(fits):
+            n = min(most, -(-(groups - first) // (len(fits) - i)))
+            if n:
+                ranges.append((members, first, first + n, s))
+                first, room[s], whole[s] = first + n, room[s] - n * members, whole[s] + n * members
+        for first in range(first, groups):
+            ranges.append((members, first, first + 1, pool))
+            left = members
+            while left:
+                s = min(range(len(room)), key=lambda s: (room[s] < left, abs(room[s] - left)))
+                n = min(left, room[s])
+                parts.append((pool, s, n))
+                left, room[s] = left - n, room[s] - n
+            pool += 1
+    return ranges, parts, whole
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Adds ``place``, gapless from 0 within each ``shard``."""
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("row_key", F.lit(0)), F.lit(BUCKETS)))
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    within = Window.partitionBy("shard", "bucket").orderBy("row_key", "doc_id")
-    return (rows.withColumn("place", F.row_number().over(within) - 1).join(starts, ["shard", "bucket"])
+def _numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Adds ``place``, gapless from 0 within each ``group``, in the order of a hash
+    of the first column of ``order``."""
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(order[0], F.lit(0)), F.lit(BUCKETS)))
+    before = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(group, "bucket").count().select(
+        group, "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy(group, "bucket").orderBy(*order)
+    return (rows.withColumn("place", F.row_number().over(within) - 1).join(starts, [group, "bucket"])
             .withColumn("place", F.col("place") + F.col("first")).drop("bucket", "first"))
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 40, rounds: int = 6, id_col: str = "doc_id",
+def shard_documents(docs: DataFrame, n_shards: int = 40, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
-    Shards differ by at most one document. Equal texts share a shard unless there
-    are more of them than it holds; then they fill as few as the quotas allow.
+    Shards differ by at most one document. Equal texts share a shard unless none has
+    room for all of them when their turn comes, larger groups first; then they fill
+    as few as the room allows. At most ``n_shards`` texts are divided in this way.
     Null and empty texts have no links. Repeated rows each take a slot.
     """
     text = docs[text_col]
@@ -86,34 +90,32 @@ def shard_documents(docs: DataFrame, n_shards: int = 40, rounds: int = 6, id_col
     if total == 0:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"),
                            F.lit(0).cast("long").alias("slot"))
-    keys = rows.groupBy("link_key").count().where("link_key is not null and count > 1")
-    keys = written(keys.select("link_key"), "keys")
-    linked = propagate(rows.join(keys, "link_key", "left_semi").select(rows.columns), n_shards,
-                       total // n_shards, rounds)
-    alone = rows.join(keys, "link_key", "left_anti").withColumn("shard", F.lit(-1))
-    placed = written(_numbered(linked.select(alone.columns).union(alone)), "places")
-
-    counts = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
+    groups = written(rows.where("link_key is not null").groupBy("link_key")
+                     .agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "groups")
     wanted = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
-    # Documents beyond a shard's number, then those without links, form one queue
-    # that fills the gaps from the first shard to the last.
-    queue, gaps, surplus, filled = {}, [], 0, 0
-    for s, most in enumerate(wanted):
-        own = counts.get(s, 0)
-        queue[s] = surplus - most
-        surplus += max(0, own - most)
-        if own < most:
-            gaps.append((filled, s, own))
-            filled += most - own
-    queue[-1], wanted_of = surplus, dict(enumerate(wanted)) | {-1: 0}
-    as_map = lambda d: F.create_map(*(F.lit(x) for k, v in d.items() for x in (k, F.lit(v).cast("long"))))
-    stays = F.col("place") < as_map(wanted_of)[F.col("shard")]
-    turn = F.col("place") + as_map(queue)[F.col("shard")]
+    ranges, parts, filled = deal_groups(dict(groups.groupBy("members").count().collect()), wanted)
+    dealt = docs.sparkSession.createDataFrame(ranges, "members long, first long, last long, pool int")
+    pools = (_numbered(groups, "members", "link_key").join(F.broadcast(dealt), "members")
+             .where("place >= first and place < last").select("link_key", "pool"))
+    placed = _numbered(rows.join(written(pools, "pools"), "link_key", "left")
+                       .withColumn("pool", F.coalesce("pool", F.lit(-1))), "pool", "row_key", "doc_id")
+
+    # Divided groups, then documents without links, form one queue that fills the gaps.
+    starts, gaps, turn = {}, [], 0
+    for pool, s, n in parts + [(-1, s, None) for s in range(n_shards)]:
+        starts.setdefault(pool, turn)
+        n = wanted[s] - filled[s] if n is None else n
+        if n:
+            gaps.append((turn, s, filled[s]))
+            turn, filled[s] = turn + n, filled[s] + n
+    start = F.create_map(*(F.lit(x) for k, v in starts.items() for x in (k, F.lit(v).cast("long"))))
+    turn = F.col("place") + start[F.col("pool")]
     gap = F.lit(None).cast("struct<first:long,shard:int,slot:long>")
     for first, s, slot in gaps:
         gap = F.when(turn >= first, F.struct(F.lit(first).cast("long").alias("first"), F.lit(s).alias("shard"),
                                              F.lit(slot).cast("long").alias("slot"))).otherwise(gap)
+    whole = F.col("pool").between(0, n_shards - 1)
     return placed.withColumn("gap", gap).select(
         "doc_id", "size", "text_crc32",
-        F.when(stays, F.col("shard")).otherwise(F.col("gap.shard")).alias("shard"),
-        F.when(stays, F.col("place")).otherwise(turn - F.col("gap.first") + F.col("gap.slot")).alias("slot"))
+        F.when(whole, F.col("pool")).otherwise(F.col("gap.shard")).alias("shard"),
+        F.when(whole, F.col("place")).otherwise(turn - F.col("gap.first") + F.col("gap.slot")).alias("slot"))

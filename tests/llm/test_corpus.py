@@ -119,6 +119,22 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sum(n == 1 for n in split) >= 15
 
 
+def texts_over_shards(spark, texts, n_shards):
+    """The number of shards that each text lies in."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = balanced_shards.shard_documents(docs, n_shards).toPandas().sort_values("doc_id")
+    assert found.shard.value_counts().between(len(texts) // n_shards, -(-len(texts) // n_shards)).all()
+    assert not found.duplicated(["shard", "slot"]).any()
+    return found.assign(text=texts).groupby("text").shard.nunique()
+
+
+def test_a_text_beyond_one_shard_fills_as_few_as_it_needs(spark):
+    spread = texts_over_shards(spark, ["the same everywhere"] * 1000 + [f"pair {i // 2}" for i in range(1000)]
+                               + [f"own {i}" for i in range(1000)], 20)
+    assert spread.pop("the same everywhere") == 7 and (spread == 1).all()
+    assert (texts_over_shards(spark, [f"own {i}" for i in range(50)], 4) == 1).all()
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     held = [(i, rng.standard_normal(16).tolist()) for i in range(300)]
