@@ -135,6 +135,12 @@ def test_a_text_beyond_one_shard_fills_as_few_as_it_needs(spark):
     assert (texts_over_shards(spark, [f"own {i}" for i in range(50)], 4) == 1).all()
 
 
+def test_pairs_stay_together_where_every_document_has_a_copy(spark):
+    assert (texts_over_shards(spark, [f"pair {i // 2}" for i in range(1600)], 8) == 1).all()
+    odd = texts_over_shards(spark, [f"pair {i // 2}" for i in range(1608)], 8)
+    assert (odd > 1).sum() <= 4
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     held = [(i, rng.standard_normal(16).tolist()) for i in range(300)]
