@@ -30,6 +30,8 @@ from litterlens.llm.shingles import batches_by_size
 
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 20_000
 UNKNOWN = "und"
+PLAIN_BITS = 8.0  # a byte; here a code is no shorter than the text itself
+LEAST_TEXTS = 20
 _LEAD = b"   "  # stands before every text, so that its first bytes have a context too
 
 
@@ -222,12 +224,40 @@ def identify(docs: DataFrame, trees: Trees, id_col: str = "doc_id",
                "bits_per_byte double")
 
 
-def in_known_language(docs: DataFrame, trees: Trees, most_bits: float = 8.0,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def code_bounds(docs: DataFrame, quantile: float = 0.99, margin: float = 1.5,
+                id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
+    """The bits a byte up to which a text counts as written in a language.
+
+    Labelled texts that are held out are coded by trees that the others trained.
+    ``quantile`` of those recognised as their own language need no more than some
+    length, and ``margin`` times that is the bound, since short texts and those with
+    names, numbers or quotations take longer codes than most. A language with fewer
+    than ``LEAST_TEXTS`` such texts gets no bound.
+    """
+    apart = held_out(docs[id_col])
+    known = docs.where(~apart)
+    trees = train(training_sample(known, SAMPLE_TEXTS, id_col, text_col, lang_col), known, lang_col)
+    found = identify(training_sample(docs.where(apart), SAMPLE_TEXTS, id_col, text_col, lang_col),
+                     trees, "lang", "text").where(F.col("doc_id") == F.col("lang_pred"))
+    rates = found.groupBy("doc_id").agg(F.percentile("bits_per_byte", F.lit(quantile)).alias("rate"),
+                                        F.count(F.lit(1)).alias("texts"))
+    return {r["doc_id"]: min(PLAIN_BITS, margin * r["rate"])
+            for r in rates.where(F.col("texts") >= LEAST_TEXTS).collect()}
+
+
+def in_known_language(docs: DataFrame, trees: Trees, bounds: dict[str, float],
+                      id_col: str = "doc_id", text_col: str = "text",
+                      lang_col: str = "lang") -> DataFrame:
     """``docs`` without texts that are in none of the learned languages: those
-    without letters, and those that even the best language codes with more than
-    ``most_bits`` a byte; at 8 the code is no shorter than the text itself."""
-    found = identify(docs, trees, id_col, text_col)
-    return without(docs, found.where((F.col("lang_pred") == UNKNOWN)
-                                     | (F.col("bits_per_byte") > most_bits))
+    without letters, and those whose code in the best language has more bits a byte
+    than its bound (see ``code_bounds``), or ``PLAIN_BITS`` if it has none. That is
+    also the bound of texts labelled with a learned language: the label says more
+    than the length of the code, which numbers and keys in a short text drive up."""
+    labelled = F.coalesce(docs[lang_col].isin(trees.languages), F.lit(False))
+    most = F.lit(PLAIN_BITS)
+    for lang, bits in bounds.items():
+        most = F.when(F.col("lang_pred") == lang, bits).otherwise(most)
+    found = (identify(docs.where(labelled), trees, id_col, text_col).withColumn("most", F.lit(PLAIN_BITS))
+             .union(identify(docs.where(~labelled), trees, id_col, text_col).withColumn("most", most)))
+    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("bits_per_byte") > F.col("most")))
                    .select(F.col("doc_id").alias("id"), "text_key"), id_col, text_col)

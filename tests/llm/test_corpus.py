@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from litterlens.llm import (balanced_shards, decontaminate, host_reputation, language_id, near_copies,
                             one_bit_search, secret_scan, subwords, token_files, warc)
 from litterlens.llm.jobs import TOKENIZER, piece_model
@@ -179,6 +180,18 @@ def test_languages_on_held_out_texts(spark, tiny_dir):
     assert {(r.lang_pred, r.score) for r in language_id.identify(odd, trees).collect()} == {("und", 0.0)}
 
 
+def test_texts_in_a_language_without_labels_are_dropped(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    has_label = (F.col("lang") != "es") & (F.col("doc_id") % 5 > 0)
+    kept = corpus_pipeline.known_languages(
+        spark, docs.withColumn("lang", F.when(has_label, F.col("lang"))), small_dir)
+    share = {(r.spanish, r.labelled): r.share for r in docs.join(
+        kept.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left").groupBy(
+        (F.col("lang") == "es").alias("spanish"), has_label.alias("labelled")).agg(
+        (F.count("kept") / F.count("lang")).alias("share")).collect()}
+    assert share[True, False] < 0.05 and share[False, False] > 0.98 and share[False, True] == 1
+
+
 def test_url_rules_and_reputation(spark):
     rules = [host_reputation.Rule("org", "/", True), host_reputation.Rule("bad.org", "/x", False)]
     urls = ["http://A.bad.org/x?q", "http://bad.org/y", "http://notbad.org", None, "nothing"] + [
