@@ -60,11 +60,14 @@ def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
 def training_sample(docs: DataFrame, texts_per_language: int = SAMPLE_TEXTS, id_col: str = "doc_id",
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang`` and ``text`` of about ``texts_per_language`` labelled texts of each
-    language (all, if it has no more), drawn by a hash of the id from those of up to
-    ``SAMPLE_CHARS`` characters."""
-    known = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text"),
+    language (all, if it has no more), drawn by a hash of the id. Of a text with more
+    than ``SAMPLE_CHARS`` characters that many are taken, from a hashed place on."""
+    text = docs[text_col]
+    spare = F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0))
+    start = F.pmod(F.xxhash64(docs[id_col], F.lit(1)), spare + 1).cast("int") + 1
+    known = docs.select(docs[lang_col].alias("lang"), F.substring(text, start, SAMPLE_CHARS).alias("text"),
                         F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 30)).alias("draw"))
-    known = known.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
+    known = known.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     share = known.groupBy("lang").agg((texts_per_language / F.count(F.lit(1))).alias("share"))
     return (known.join(share, "lang").where(F.col("draw") < F.col("share") * (1 << 30))
             .select("lang", "text"))

@@ -180,6 +180,17 @@ def test_languages_on_held_out_texts(spark, tiny_dir):
     assert {(r.lang_pred, r.score) for r in language_id.identify(odd, trees).collect()} == {("und", 0.0)}
 
 
+def test_a_language_with_long_texts_only_is_learned(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 50), "short") for i in range(5)] + [
+        (10 + i, " ".join(rng.choice(["kyv", "zhu", "wyk", "huzz"]) for _ in range(8000)), "long") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language_id.training_sample(docs)
+    assert sample.agg(F.max(F.length("text"))).first()[0] == language_id.SAMPLE_CHARS
+    found = language_id.identify(docs, language_id.train(sample, docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {r[0]: r[2] for r in rows}
+
+
 def test_texts_in_a_language_without_labels_are_dropped(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     has_label = (F.col("lang") != "es") & (F.col("doc_id") % 5 > 0)
