@@ -20,8 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public suffixes of two parts under which domains are registered.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "co.in")
+#: Second levels under which countries register domains (``co.uk``, ``com.cn``).
+SECOND_LEVELS = ("com", "co", "net", "org", "gov", "edu", "ac", "ne", "or", "go")
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def reputations(labelled: DataFrame) -> DataFrame:
     ``good``; hosts without labels have ``n`` 0)."""
     parts = F.split("host", r"\.")
     size = F.size(parts)
-    last = F.when(F.substring_index("host", ".", -2).isin(*LONG_SUFFIXES), 2).otherwise(1)
+    last = F.when(F.col("host").rlike(rf"(^|\.)({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$"), 2).otherwise(1)
     level = labelled.select(
         "host", "n", "good", F.array_join(F.slice(parts, F.greatest(size - last + 1, F.lit(1)), last),
                                           ".").alias("suffix"),

@@ -216,6 +216,16 @@ def test_url_rules_and_reputation(spark):
     assert found[10].verdict == "block" and found[60].verdict == "allow"
 
 
+def test_sites_under_a_country_suffix_do_not_share_a_domain(spark):
+    def share(suffix):
+        hosts = [(f"bad{i}.{suffix}", 50, 0) for i in range(3)] + [(f"fine{i}.com", 50, 50 - i) for i in range(9)]
+        found = host_reputation.reputations(spark.createDataFrame(
+            hosts + [(f"new.{suffix}", 0, 0)], "host string, n long, good long"))
+        return found.where(F.col("host") == f"new.{suffix}").first().share
+
+    assert share("com.cn") == pytest.approx(share("co.uk")) and share("gov.za") > share("site.cn")
+
+
 def test_warc_records_link_back(spark, scratch):
     import gzip
 
