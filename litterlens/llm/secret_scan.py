@@ -5,8 +5,8 @@ name such as ``password`` or ``api_key``), ``access`` (access key ids) and
 ``hex`` (long runs of hexadecimal digits). Form alone cannot tell a real
 credential from the sample key of a tutorial, but ownership can: the values are
 hashed and counted over the whole corpus by distinct repositories and distinct
-owners. A value that several owners hold is a copied example. A value of one
-owner that looks random is taken for live, and so is every further place where
+owners. A value that several owners hold, or that stands in many repositories of
+one owner, is a copied example. Any other value that looks random is taken for live, and so is every further place where
 that owner's documents show it without the form that gave it away (kind
 ``reuse``).
 
@@ -77,11 +77,13 @@ def candidates(docs: DataFrame, owner_col: str = "source", repository_col: str =
                        F.col("found3").alias("words"))
 
 
-def ownership(found: DataFrame, most_owners: int = 2, least_kinds: int = 6) -> DataFrame:
+def ownership(found: DataFrame, most_owners: int = 2, least_kinds: int = 6,
+              most_repositories: int = 10) -> DataFrame:
     """One row per distinct candidate value: ``value_hash``, ``owners``,
-    ``repositories`` and whether it is ``live``: held by at most ``most_owners``
+    ``repositories`` and whether it is ``live``: held by at most ``most_owners`` in at
+    most ``most_repositories`` (or as many as owners are allowed, if that is more)
     and made of at least ``least_kinds`` different characters, a digit among them.
-    An unknown owner counts as one owner."""
+    An unknown owner counts as one owner, an unknown repository as one repository."""
     held = (found.select(F.coalesce("owner", F.lit("")).alias("owner"),
                          F.coalesce("repository", F.lit("")).alias("repository"),
                          F.explode("base.value").alias("value"))
@@ -94,12 +96,13 @@ def ownership(found: DataFrame, most_owners: int = 2, least_kinds: int = 6) -> D
         F.count_distinct("repository").alias("repositories"),
         F.max("random").alias("random")).select(
         "value_hash", "owners", "repositories",
-        (F.col("random") & (F.col("owners") <= most_owners)).alias("live"))
+        (F.col("random") & (F.col("owners") <= most_owners)
+         & (F.col("repositories") <= max(most_owners, most_repositories))).alias("live"))
 
 
 def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str = "source",
-                 most_owners: int = 2, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 most_owners: int = 2, id_col: str = "doc_id", text_col: str = "text",
+                 most_repositories: int = 10) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key`` (hash of the text) and ``found``,
     all spans in order of start and kind, with ``start``, ``kind`` (place in
     ``KINDS``), ``end``, ``value`` and ``live``.
@@ -109,7 +112,7 @@ def scan_secrets(docs: DataFrame, owner_col: str = "source", repository_col: str
     empty list. Rows that are equal in id and text share one row.
     """
     found = written(candidates(docs, owner_col, repository_col, id_col, text_col), "candidates")
-    live = written(ownership(found, most_owners).where("live").select("value_hash"), "live")
+    live = written(ownership(found, most_owners, most_repositories=most_repositories).where("live").select("value_hash"), "live")
     spans = found.select("id", "text_key", "owner",
                          F.explode(F.concat("base", "words")).alias("span"))
     hashed = spans.withColumn("value_hash", F.sha2("span.value", 256))
@@ -142,10 +145,11 @@ def span_list(found: Column) -> Column:
 
 def redact_live(docs: DataFrame, mark: str = "[SECRET]", owner_col: str = "source",
                 repository_col: str = "source", most_owners: int = 2, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", most_repositories: int = 10) -> DataFrame:
     """``docs`` with every live value in the texts replaced by ``mark``; copied
     examples and all other text stay as they are."""
-    live = scan_secrets(docs, owner_col, repository_col, most_owners, id_col, text_col).select(
+    live = scan_secrets(docs, owner_col, repository_col, most_owners, id_col, text_col,
+                        most_repositories).select(
         F.col("doc_id").alias("_live_id"), F.col("text_key").alias("_live_key"),
         F.filter("found", lambda s: s["live"]).alias("_live")).where(F.size("_live") > 0)
     joined = docs.join(live, docs[id_col].eqNullSafe(F.col("_live_id"))

@@ -169,6 +169,15 @@ def test_secrets_by_ownership(spark):
     assert clean[10] == "é token: [SECRET] end" and clean[0] == rows[0][1] and clean[11] is None
 
 
+def test_a_secret_in_many_repositories_of_one_owner_is_an_example(spark):
+    # Both values are made up for this test.
+    copied, own = "a1b2c3d4e5f60718293a", "0f9e8d7c6b5a41322314"
+    rows = [(i, f"password={copied if i < 12 else own}", "one", f"r{i}") for i in range(14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, repository string")
+    clean = secret_scan.redact_live(docs, repository_col="repository").collect()
+    assert {r.doc_id for r in clean if "[SECRET]" in r.text} == {12, 13}
+
+
 def test_languages_on_held_out_texts(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     known = docs.where(~language_id.held_out(F.col("doc_id")))
