@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litterlens.llm import (balanced_shards, decontaminate, host_reputation, language_id,
-                            near_copies, one_bit_search, secret_scan, subwords, token_files)
+from litterlens.llm import (balanced_shards, decontaminate, host_reputation, language_id, licenses,
+                            near_copies, one_bit_search, secret_scan, subwords, token_files, whitening)
 from litterlens.llm.common import table
 from litterlens.llm.host_reputation import Rule
 from litterlens.session import new_location
@@ -102,3 +102,27 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every row whose id is divisible by 50."""
     vectors = table(spark, tables_dir, "embeddings")
     return one_bit_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in up to 32 whitened principal components."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences of every document: the places of phrases that name one, and the labels
+    of these and of the licence templates that its text covers. The score is the largest
+    covered share of a template; a phrase counts as covered."""
+    found = licenses.scan_licenses(table(spark, tables_dir, "documents"))
+    named, spans = F.col("named")["label"], F.col("spans")["label"]
+
+    def listed(labels):
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(F.col("named")["word"]).alias("first_word"),
+        F.array_max(F.col("named")["word"]).alias("last_word"), listed(named).alias("base_labels"),
+        listed(F.concat(named, spans)).alias("labels"),
+        F.when(F.size("named") > 0, 1.0).otherwise(
+            F.coalesce(F.array_max(F.col("spans")["share"]), F.lit(0.0))).alias("score"))
