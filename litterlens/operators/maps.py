@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litterlens.functions.geo import mercator_cell
+from litterlens.functions.geo import mercator_cell, mercator_xy
 from litterlens.functions.ordering import top_k_ranked, with_global_rank
 from litterlens.functions.time import utc_text
 from litterlens.operators.classify import RULE_LABEL_SQL, automatic_label
@@ -25,6 +25,8 @@ DEFAULT_ZOOM = 6
 CLUSTER_PX = 50
 HEAT_PX = 20          # (radius 25 + blur 15) / 2 pixels
 HEAT_FULL_ZOOM = 17   # zoom at which one point has full intensity
+HEAT_CORE_PX, HEAT_REACH_PX = 10.0, 40.0  # radius 25 less and plus blur 15
+LEAST_HEAT = 0.01
 
 
 def map_markers(images: DataFrame, as_of: datetime, label: str | None = "all",
@@ -138,6 +140,37 @@ def weekly_dirty_hotspots(images: DataFrame, as_of: datetime, k: int = 10,
     return top_k_ranked(cells, heat_order(), k)
 
 
+def heat_surface(images: DataFrame, as_of: datetime, period: str | None = "all",
+                 zoom: int = 15) -> DataFrame:
+    """The blurred heat map: every point heats the cells around it, fully up to 10 pixels
+    from their centre and less and less up to 40.
+
+    A point reaches at most two cells in each direction. The points of a cell are first
+    summed up to one row with a weight for each of these neighbours, so that a crowded
+    place costs one partial row per task, and only these sums are spread."""
+    points = heatmap_points(images, as_of, period)
+    x, y = mercator_xy(F.col("lat"), F.col("lng"), zoom)
+    cx, cy = mercator_cell(F.col("lat"), F.col("lng"), zoom, HEAT_PX)
+    placed = points.select(cx.alias("cx"), cy.alias("cy"), (x - cx * HEAT_PX).alias("x"),
+                           (y - cy * HEAT_PX).alias("y"), "weight")
+    reach = range(-2, 3)
+
+    def heat(i: int, j: int):
+        away = F.sqrt(F.pow(F.col("x") - (i + 0.5) * HEAT_PX, F.lit(2.0))
+                      + F.pow(F.col("y") - (j + 0.5) * HEAT_PX, F.lit(2.0)))
+        share = (F.lit(HEAT_REACH_PX) - away) / (HEAT_REACH_PX - HEAT_CORE_PX)
+        return F.sum(F.col("weight") * F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)))
+
+    sums = placed.groupBy("cx", "cy").agg(*[heat(i, j).alias(f"to_{i + 2}_{j + 2}")
+                                            for i in reach for j in reach])
+    spread = sums.select(F.explode(F.array(*[
+        F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy"),
+                 F.col(f"to_{i + 2}_{j + 2}").alias("heat")) for i in reach for j in reach])).alias("to"))
+    return (spread.filter(F.col("to.heat") > 0).groupBy("to.cx", "to.cy").agg(F.sum("to.heat").alias("heat"))
+            .filter(F.col("heat") >= LEAST_HEAT)
+            .select(F.lit(zoom).cast("int").alias("zoom"), "cx", "cy", "heat"))
+
+
 # DuckDB statements of the expected results (as_of 2025-09-28 12:00:00 UTC, filters
 # at their defaults). The Web Mercator cell is restated in SQL.
 def _cell_sql(px: int, zoom: int = DEFAULT_ZOOM) -> str:
@@ -201,3 +234,16 @@ SELECT * FROM (
 HEAT_GRID_SQL = _heat_grid_sql("", "")
 WEEKLY_DIRTY_HOTSPOTS_SQL = _heat_grid_sql(
     "WHERE upload_date >= TIMESTAMPTZ '2025-09-21 12:00:00+00'", "WHERE rank <= 10")
+
+HEAT_SURFACE_SQL = f"""
+WITH placed AS (
+  SELECT {256 * 2 ** 15} * (lng + 180) / 360 AS x,
+    {256 * 2 ** 15} * (0.5 - ln(tan(pi() / 4
+      + radians(least(greatest(lat, -85.0511), 85.0511)) / 2)) / (2 * pi())) AS y
+  FROM ({_HEAT_POINTS})),
+steps AS (SELECT range AS d FROM range(-3, 4)),
+heated AS (SELECT CAST(floor(x / 20) AS BIGINT) + i.d AS cx, CAST(floor(y / 20) AS BIGINT) + j.d AS cy, x, y
+           FROM placed, steps i, steps j)
+SELECT 15 AS zoom, cx, cy, sum(greatest(0, least(1, (40 - sqrt(pow(x - 20 * cx - 10, 2)
+         + pow(y - 20 * cy - 10, 2))) / 30))) AS heat
+FROM heated GROUP BY cx, cy HAVING heat >= 0.01"""

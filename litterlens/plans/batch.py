@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from litterlens.functions.geo import mercator_cell
 from litterlens.functions.ordering import with_global_rank
 from litterlens.functions.time import period_cutoff, ts_lit, utc_date
-from litterlens.operators import dashboard, edits, ingest, maps
+from litterlens.operators import dashboard, edits, ingest, maps, pyramid
 from litterlens.operators.classify import automatic_label
 from litterlens.operators.filters import DAY_COLUMN, filter_geolocated
 from litterlens.sources.store import ReportStore, new_batch_id
@@ -378,6 +378,32 @@ def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataF
     return spark.read.parquet(f"{stamp_root}_tables/_manifest")
 
 
+def map_pyramid(images: DataFrame, store: ReportStore, as_of: datetime, label: str | None = "all",
+                period: str | None = "all") -> DataFrame:
+    """The clusters of all zooms as one table with a folder per zoom, sorted by cell so
+    that a map view reads only its part (see ``pyramid.within``)."""
+    markers = maps.map_markers(images, as_of, label, period, ranked=False)
+    cells = pyramid.marker_pyramid(markers).repartitionByRange("zoom", "cx", "cy").sortWithinPartitions(
+        "zoom", "cx", "cy")
+    path = store.write_snapshot("map_pyramid", cells, partition_by=["zoom"])
+    return store.spark.read.schema(cells.schema).parquet(path).select(*pyramid.COLUMNS)
+
+
+def open_data_export(current: DataFrame, store: ReportStore, k: int = 10) -> DataFrame:
+    """Dirty and clean reports per cell of at least ``k`` reports, written as open data.
+    The number of reports published and withheld is kept beside it."""
+    state = F.coalesce("manual_label", "automatic_label").alias("state")
+    reports = current.select("latitude", "longitude", state)
+    path = store.write_snapshot("open_data", pyramid.coarse_cells(reports, k))
+    cells = store.spark.read.parquet(path)
+    finite = (F.abs("latitude") < float("inf")) & (F.abs("longitude") < float("inf"))
+    counts = reports.agg(F.count_if(finite).alias("reports")).join(
+        cells.agg(F.coalesce(F.sum("reports"), F.lit(0)).alias("published")), F.lit(True))
+    store.write_snapshot("open_data_counts", counts.select(
+        "published", (F.col("reports") - F.col("published")).alias("withheld")))
+    return cells
+
+
 # JSON export ------------------------------------------------------------------------------
 
 _JSON_OPTS = {"ignoreNullFields": "false"}

@@ -257,6 +257,11 @@ def heat_grid(spark, tables_dir, period="all", zoom=6, as_of=None):
     return maps.heat_grid(_images(spark, tables_dir), _as_of(as_of), period, zoom)
 
 
+def heat_surface(spark, tables_dir, period="all", zoom=15, as_of=None):
+    """The blurred heat map of dirty reports, also where a hot spot straddles cells."""
+    return maps.heat_surface(_images(spark, tables_dir), _as_of(as_of), period, zoom)
+
+
 def weekly_dirty_hotspots(spark, tables_dir, as_of=None):
     """Where the dirty bins were this week: the ten hottest zoom-6 cells."""
     return maps.weekly_dirty_hotspots(_images(spark, tables_dir), _as_of(as_of))
@@ -517,6 +522,18 @@ def map_refresh(spark, tables_dir, store_root=None, as_of=None):
                              _as_of(as_of))
 
 
+def map_pyramid(spark, tables_dir, store_root=None, label="all", period="all", as_of=None):
+    """Map clusters for every zoom level, written as one table."""
+    return batch.map_pyramid(_images(spark, tables_dir), _store(spark, store_root), _as_of(as_of),
+                             label, period)
+
+
+def open_data_export(spark, tables_dir, store_root=None, k=10):
+    """Where bins are dirty, in cells of at least k reports, written for the public."""
+    store = _store(spark, store_root)
+    return batch.open_data_export(batch.current_images(Tables(spark, tables_dir), store), store, k)
+
+
 def export_payloads(spark, tables_dir, store_root=None, as_of=None):
     """Statistics, marker and heat-point payloads written as JSON lines."""
     return batch.export_payloads(_images(spark, tables_dir), _store(spark, store_root),
