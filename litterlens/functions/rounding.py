@@ -35,9 +35,17 @@ def round_half_even(col: Column | str, digits: int) -> Column:
 
 
 def percent(part: Column, whole: Column, digits: int = 1) -> Column:
-    """``part / whole * 100`` rounded like Python; 0.0 when ``whole`` is 0 or NULL."""
-    ratio = part.cast("double") / whole.cast("double") * F.lit(100.0)
-    return F.when(whole > 0, round_half_even(ratio, digits)).otherwise(F.lit(0.0))
+    """``100 * part / whole`` rounded like Python; 0.0 when ``whole`` is 0 or NULL. The
+    product is exact, so only the division rounds before the last digit is decided."""
+    ratio = F.lit(100.0) * part.cast("double") / F.when(whole > 0, whole.cast("double"))
+    return F.coalesce(round_half_even(ratio, digits), F.lit(0.0))
+
+
+def rate(part: Column, whole: Column, digits: int = 1) -> Column:
+    """``part / whole * 100`` rounded like Python, divided first as the application does for
+    its shares of all reports; 0.0 when ``whole`` is 0 or NULL."""
+    ratio = part.cast("double") / F.when(whole > 0, whole.cast("double")) * F.lit(100.0)
+    return F.coalesce(round_half_even(ratio, digits), F.lit(0.0))
 
 
 def fixed_text(col: Column, digits: int) -> Column:

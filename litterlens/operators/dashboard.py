@@ -9,15 +9,16 @@ all rows).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litterlens.functions.ordering import top_k_ranked, with_global_rank
-from litterlens.functions.rounding import percent, round_half_even
+from litterlens.functions.rounding import percent, rate, round_half_even
 from litterlens.functions.time import period_cutoff, ts_lit, utc_date, utc_day_bounds
-from litterlens.operators.classify import (RULE_LABEL_SQL, automatic_label, label_from_score,
+from litterlens.operators.classify import (LABELS, RULE_LABEL_SQL, automatic_label, label_from_score,
                                            rule_score)
 from litterlens.operators.evaluation import class_counts, unrounded_metrics
 from litterlens.operators.filters import UNLABELLED, filter_label_gallery
@@ -68,13 +69,13 @@ def _geolocated():
 def geolocation_rate(images: DataFrame) -> DataFrame:
     agg = images.agg(_count_if(_geolocated()).alias("geolocated"),
                      F.count(F.lit(1)).cast("long").alias("total"))
-    return agg.withColumn("rate", percent(F.col("geolocated"), F.col("total")))
+    return agg.withColumn("rate", rate(F.col("geolocated"), F.col("total")))
 
 
 def annotation_rate(images: DataFrame) -> DataFrame:
     agg = images.agg(F.count("manual_label").cast("long").alias("labelled"),
                      F.count(F.lit(1)).cast("long").alias("total"))
-    return agg.withColumn("rate", percent(F.col("labelled"), F.col("total")))
+    return agg.withColumn("rate", rate(F.col("labelled"), F.col("total")))
 
 
 def accuracy(images: DataFrame) -> DataFrame:
@@ -101,12 +102,19 @@ def today_count(images: DataFrame, as_of: datetime) -> DataFrame:
 def stats_summary(images: DataFrame) -> DataFrame:
     """Total and both label-count maps in one aggregate; labels with no rows are
     omitted and empty input gives total 0 with empty maps."""
+    return stats_of(images.select("manual_label", automatic_label().alias("automatic_label")),
+                    _count_if)
+
+
+def stats_of(reports: DataFrame, count: Callable[[Column], Column]) -> DataFrame:
+    """``stats_summary`` of rows with ``manual_label`` and ``automatic_label``. ``count`` makes
+    the aggregate that counts the reports meeting a condition."""
     manual = F.coalesce(F.col("manual_label"), F.lit(UNLABELLED))
-    auto = automatic_label()
-    aggs = [F.count(F.lit(1)).cast("long").alias("total")]
-    aggs += [_count_if(manual == F.lit(v)).alias(f"m_{v}") for v in MANUAL_DOMAIN]
-    aggs += [_count_if(auto == F.lit(v)).alias(f"a_{v}") for v in ("clean", "dirty", "unknown")]
-    wide = images.agg(*aggs)
+    auto = F.col("automatic_label")
+    aggs = [count(F.lit(True)).alias("total")]
+    aggs += [count(manual == F.lit(v)).alias(f"m_{v}") for v in MANUAL_DOMAIN]
+    aggs += [count(auto == F.lit(v)).alias(f"a_{v}") for v in LABELS]
+    wide = reports.agg(*aggs)
 
     def as_map(prefix, domain):
         entries = F.array(*[F.struct(F.lit(v).alias("key"), F.col(f"{prefix}{v}").alias("value"))
@@ -115,32 +123,34 @@ def stats_summary(images: DataFrame) -> DataFrame:
         return F.map_from_entries(kept)
 
     return wide.select("total", as_map("m_", MANUAL_DOMAIN).alias("manual"),
-                       as_map("a_", ("clean", "dirty", "unknown")).alias("automatic"))
+                       as_map("a_", LABELS).alias("automatic"))
 
 
 def dashboard_kpis(images: DataFrame, as_of: datetime) -> DataFrame:
     """Every scalar dashboard indicator in one row, from one aggregate."""
-    manual = F.col("manual_label")
-    auto = automatic_label()
+    return kpis_of(images.select("manual_label", automatic_label().alias("automatic_label"),
+                                 _geolocated().alias("located"), "upload_date"), as_of, _count_if)
+
+
+def kpis_of(reports: DataFrame, as_of: datetime, count: Callable[[Column], Column]) -> DataFrame:
+    """``dashboard_kpis`` of rows with ``manual_label``, ``automatic_label``, ``located`` and
+    ``upload_date``. ``count`` makes the aggregate that counts the reports meeting a
+    condition."""
+    manual, auto, moment = F.col("manual_label"), F.col("automatic_label"), F.col("upload_date")
     week_cut = period_cutoff(as_of, "week")
     start, end = utc_day_bounds(as_of)
-    aggs = [
-        F.count(F.lit(1)).cast("long").alias("total"),
-        _count_if(manual == "clean").alias("n_clean"),
-        _count_if(manual == "dirty").alias("n_dirty"),
-        _count_if(manual.isNull()).alias("n_unlabelled"),
-        _count_if(_geolocated()).alias("_geo"),
-        _count_if(manual == auto).alias("_agree"),
-        _count_if(F.col("upload_date") >= ts_lit(week_cut)).alias("week_count"),
-        _count_if((F.col("upload_date") >= ts_lit(start)) & (F.col("upload_date") < ts_lit(end)))
-        .alias("today_count"),
-    ] + class_counts(manual, auto)
-    wide = images.agg(*aggs)
+    wide = reports.agg(
+        count(F.lit(True)).alias("total"), count(manual == "clean").alias("n_clean"),
+        count(manual == "dirty").alias("n_dirty"), count(manual.isNull()).alias("n_unlabelled"),
+        count(F.col("located")).alias("_geo"), count(manual == auto).alias("_agree"),
+        count(moment >= ts_lit(week_cut)).alias("week_count"),
+        count((moment >= ts_lit(start)) & (moment < ts_lit(end))).alias("today_count"),
+        *class_counts(manual, auto, count))
     labelled = F.col("n_clean") + F.col("n_dirty")
     ratios = {
-        "geolocation_rate": F.try_divide(F.col("_geo"), F.col("total")) * F.lit(100.0),
-        "annotation_rate": F.try_divide(labelled, F.col("total")) * F.lit(100.0),
-        "accuracy": F.try_divide(F.col("_agree"), labelled) * F.lit(100.0),
+        "geolocation_rate": F.try_divide(F.lit(100.0) * F.col("_geo"), F.col("total")),
+        "annotation_rate": F.try_divide(F.lit(100.0) * labelled, F.col("total")),
+        "accuracy": F.try_divide(F.lit(100.0) * F.col("_agree"), labelled),
         "week_per_day": F.col("week_count") / F.lit(7.0),
     }
     for c in ("clean", "dirty"):
@@ -296,7 +306,12 @@ def risk_zones(images: DataFrame, k: int = 10) -> DataFrame:
 # DuckDB statements of the expected results (as_of 2025-09-28 12:00:00 UTC).
 # Percentages round like Python through printf on the exact binary value.
 def _pct_sql(part: str, whole: str) -> str:
-    return (f"CASE WHEN {whole} > 0 THEN CAST(printf('%.1f', ({part}) / ({whole}) * 100) "
+    return (f"CASE WHEN {whole} > 0 THEN CAST(printf('%.1f', 100 * ({part}) / ({whole})) "
+            f"AS DOUBLE) ELSE 0.0 END")
+
+
+def _rate_sql(part: str, whole: str) -> str:
+    return (f"CASE WHEN {whole} > 0 THEN CAST(printf('%.1f', {part} / {whole} * 100) "
             f"AS DOUBLE) ELSE 0.0 END")
 
 
@@ -318,12 +333,12 @@ SELECT {_auto()} AS label, CAST(count(*) AS BIGINT) AS count FROM images GROUP B
 SOURCE_COUNTS_SQL = "SELECT source, CAST(count(*) AS BIGINT) AS count FROM images GROUP BY source"
 
 GEOLOCATION_RATE_SQL = f"""
-SELECT geolocated, total, {_pct_sql('geolocated', 'total')} AS rate FROM (
+SELECT geolocated, total, {_rate_sql('geolocated', 'total')} AS rate FROM (
   SELECT CAST(count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS BIGINT)
          AS geolocated, CAST(count(*) AS BIGINT) AS total FROM images)"""
 
 ANNOTATION_RATE_SQL = f"""
-SELECT labelled, total, {_pct_sql('labelled', 'total')} AS rate FROM (
+SELECT labelled, total, {_rate_sql('labelled', 'total')} AS rate FROM (
   SELECT CAST(count(manual_label) AS BIGINT) AS labelled, CAST(count(*) AS BIGINT) AS total
   FROM images)"""
 

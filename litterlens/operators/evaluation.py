@@ -9,6 +9,8 @@ percentages rounded like Python, 0 when a denominator is 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,18 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def class_counts(manual: Column, auto: Column) -> list[Column]:
-    """Aggregate columns ``<class>_tp/_fp/_fn/_tn`` for both classes."""
+def class_counts(manual: Column, auto: Column,
+                 count: Callable[[Column], Column] = _count_if) -> list[Column]:
+    """Aggregate columns ``<class>_tp/_fp/_fn/_tn`` for both classes. ``count`` makes the
+    aggregate that counts the reports meeting a condition."""
     labelled = manual.isNotNull()
     out = []
     for c in CLASSES:
         out += [
-            _count_if(labelled & (manual == c) & (auto == c)).alias(f"{c}_tp"),
-            _count_if(labelled & (manual != c) & (auto == c)).alias(f"{c}_fp"),
-            _count_if(labelled & (manual == c) & (auto != c)).alias(f"{c}_fn"),
-            _count_if(labelled & (manual != c) & (auto != c)).alias(f"{c}_tn"),
+            count(labelled & (manual == c) & (auto == c)).alias(f"{c}_tp"),
+            count(labelled & (manual != c) & (auto == c)).alias(f"{c}_fp"),
+            count(labelled & (manual == c) & (auto != c)).alias(f"{c}_fn"),
+            count(labelled & (manual != c) & (auto != c)).alias(f"{c}_tn"),
         ]
     return out
 
@@ -128,7 +132,7 @@ def label_agreement_by_week(images: DataFrame) -> DataFrame:
                    _count_if(manual == auto).alias("agree"), *class_counts(manual, auto)))
     raw = weekly.select(
         "week", "labelled", "agree",
-        (F.col("agree") / F.col("labelled") * F.lit(100.0)).alias("_acc"),
+        (F.lit(100.0) * F.col("agree") / F.col("labelled")).alias("_acc"),
         (unrounded_metrics("clean")["f1"] * F.lit(100.0)).alias("_cf1"),
         (unrounded_metrics("dirty")["f1"] * F.lit(100.0)).alias("_df1"))
     return raw.select("week", "labelled", "agree",
@@ -195,8 +199,8 @@ def threshold_sweep(images: DataFrame, brightness=SWEEP_BRIGHTNESS,
             ("fn", (manual == cls) & (a != cls)))])
     settings = images.sparkSession.range(1).select(F.explode(grid).alias("g")).select("g.b", "g.c")
     counts = settings.join(counts, ["b", "c"], "left").fillna(0)
-    raw = counts.select("b", "c", (_safe_ratio(F.col("agree"), F.col("labelled"))
-                                   * F.lit(100.0)).alias("accuracy"),
+    raw = counts.select("b", "c", _safe_ratio(F.lit(100.0) * F.col("agree"), F.col("labelled"))
+                        .alias("accuracy"),
                         *[(v * F.lit(100.0)).alias(f"{cls}_{k}") for cls in CLASSES
                           for k, v in unrounded_metrics(cls).items()])
     if not rounded:
@@ -264,7 +268,7 @@ m AS (
             CASE WHEN dtp + dfp > 0 THEN dtp / (dtp + dfp) ELSE 0 END AS dp,
             CASE WHEN dtp + dfn > 0 THEN dtp / (dtp + dfn) ELSE 0 END AS dr FROM c)
 SELECT source, CAST(labelled AS BIGINT) AS labelled, CAST(agree AS BIGINT) AS agree,
-  CAST(printf('%.1f', agree / labelled * 100) AS DOUBLE) AS accuracy,
+  CAST(printf('%.1f', 100 * agree / labelled) AS DOUBLE) AS accuracy,
   CAST(printf('%.1f', CASE WHEN cp + cr > 0 THEN 2 * cp * cr / (cp + cr) ELSE 0 END * 100)
        AS DOUBLE) AS clean_f1,
   CAST(printf('%.1f', CASE WHEN dp + dr > 0 THEN 2 * dp * dr / (dp + dr) ELSE 0 END * 100)
@@ -288,7 +292,7 @@ m AS (
             CASE WHEN dtp + dfp > 0 THEN dtp / (dtp + dfp) ELSE 0 END AS dp,
             CASE WHEN dtp + dfn > 0 THEN dtp / (dtp + dfn) ELSE 0 END AS dr FROM c)
 SELECT week, CAST(labelled AS BIGINT) AS labelled, CAST(agree AS BIGINT) AS agree,
-  CAST(printf('%.1f', agree / labelled * 100) AS DOUBLE) AS accuracy,
+  CAST(printf('%.1f', 100 * agree / labelled) AS DOUBLE) AS accuracy,
   CAST(printf('%.1f', CASE WHEN cp + cr > 0 THEN 2 * cp * cr / (cp + cr) ELSE 0 END * 100)
        AS DOUBLE) AS clean_f1,
   CAST(printf('%.1f', CASE WHEN dp + dr > 0 THEN 2 * dp * dr / (dp + dr) ELSE 0 END * 100)

@@ -1,17 +1,14 @@
 """Reverse geocoding against a gazetteer table, as a grid equi-join.
 
-Each report looks for the nearest gazetteer place within ``radius_m``. Both
-sides are keyed by grid cells at least ``radius_m`` wide: a place lands in one
-cell, a report probes its own cell and the eight around it, so every place
-within the radius is a candidate and the join stays an equi-join on the cell
-key (shuffled by cell, or broadcast when AQE measures one side as small).
-Latitude bands get wider longitude cells towards the poles so the neighbour
-rule still holds; cells wrap at the antimeridian. Coordinates outside the
-valid range are mapped to the point they denote on the sphere for cell
-assignment only; distances use the values as given.
-
-The nearest candidate per report is chosen with ``min_by`` on
-(distance, place_id), a partial aggregate, then joined back.
+Each report looks for the nearest gazetteer place within ``radius_m``. A report lies in
+one cell, at least ``radius_m`` wide; a place is copied to its own cell and the eight around
+it, so that every place within the radius meets the report there. Latitude bands get wider
+longitude cells towards the poles so that this rule still holds; cells wrap at the
+antimeridian. Coordinates outside the valid range are mapped to the point they denote on
+the sphere for cell assignment only; distances use the values as given.
+
+A cell with a large part of all reports, such as a busy square, is split: its reports are
+dealt to several tasks, each with a copy of its places.
 """
 
 from __future__ import annotations
@@ -24,8 +21,10 @@ from pyspark.sql import functions as F
 from litterlens.functions.geo import EARTH_RADIUS_M, haversine_m
 from litterlens.functions.text import format_address
 from litterlens.operators.display import FORMAT_ADDRESS_SQL
+from litterlens.session import checkpointed
 
 DEFAULT_RADIUS_M = 250.0
+SHARES = 200  # a cell with more than this part of all reports is split
 POLAR_LAT = 89.0  # beyond this latitude a band is one longitude cell
 
 
@@ -65,40 +64,53 @@ def _lng_cell(lng: Column, n: Column) -> Column:
     return F.least(F.floor((lng + F.lit(180.0)) / width).cast("long"), n - 1)
 
 
+def _copied_places(gazetteer: DataFrame, radius_m: float) -> DataFrame:
+    """Every place in the nine cells around it."""
+    lat, lng = _canonical(F.col("latitude"), F.col("longitude"))
+    own, dlat = _cells(lat, lng, radius_m)
+    rows = gazetteer.select("place_id", F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lng"),
+                            F.explode(F.sequence(own - 1, own + 1)).alias("band"), lng.alias("_lng"))
+    rows = rows.withColumn("_n", _cells_in_band(F.col("band"), dlat, radius_m))
+    rows = rows.withColumn("_c", _lng_cell(F.col("_lng"), F.col("_n")))
+    return rows.select("place_id", "g_lat", "g_lng", "band", F.explode(F.array_distinct(F.array(
+        F.pmod(F.col("_c") - 1, F.col("_n")), F.col("_c"), F.pmod(F.col("_c") + 1, F.col("_n")))))
+        .alias("cell"))
+
+
+def _nearest(points: DataFrame, gazetteer: DataFrame, radius_m: float) -> DataFrame:
+    """(``id``, ``place_id``, ``distance_m``) for each point with a place within ``radius_m``."""
+    lat, lng = _canonical(F.col("latitude"), F.col("longitude"))
+    band, dlat = _cells(lat, lng, radius_m)
+    placed = points.select("id", "latitude", "longitude", band.alias("band"), lng.alias("_lng"))
+    # Written once: three steps need the cells, and they cost more than reading them.
+    placed = checkpointed(placed.select("id", "latitude", "longitude", "band", _lng_cell(
+        F.col("_lng"), _cells_in_band(F.col("band"), dlat, radius_m)).alias("cell")))
+    # At most ``SHARES`` cells can each hold more than that part of all reports, so the
+    # list of them is always small.
+    total = placed.agg(F.count(F.lit(1))).scalar()
+    crowded = (placed.groupBy("band", "cell").agg((F.count(F.lit(1)) * SHARES).alias("_n"))
+               .filter(F.col("_n") > total)
+               .select("band", "cell", F.ceil(F.col("_n") / total).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    placed = placed.join(F.broadcast(crowded), ["band", "cell"], "left").withColumn(
+        "part", F.pmod(F.xxhash64("id"), parts))
+    places = _copied_places(gazetteer, radius_m).join(F.broadcast(crowded), ["band", "cell"], "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    # Candidate pairs carry only ids and the distance.
+    pairs = placed.join(places.drop("parts"), ["band", "cell", "part"]).select(
+        "id", "place_id", haversine_m(F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lng"))
+        .alias("distance_m"))
+    return (pairs.filter(F.col("distance_m") <= F.lit(float(radius_m))).groupBy("id")
+            .agg(F.min(F.struct("distance_m", "place_id")).alias("b"))
+            .select("id", "b.place_id", "b.distance_m"))
+
+
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame,
                     radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """For each point (id, latitude, longitude) the nearest place within
     ``radius_m`` (ties by lower place_id): place_id, distance_m and its
     formatted address, NULL when none qualifies."""
-    plat, plng = _canonical(F.col("latitude"), F.col("longitude"))
-    band, dlat = _cells(plat, plng, radius_m)
-    places = gazetteer.select(
-        "place_id", F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lng"),
-        band.alias("band"), plng.alias("_clng"))
-    places = places.withColumn("n", _cells_in_band(F.col("band"), dlat, radius_m)).withColumn(
-        "cell", _lng_cell(F.col("_clng"), F.col("n"))).drop("_clng", "n")
-
-    pts = points.select("id", "latitude", "longitude", band.alias("_band"), plng.alias("_clng"))
-    # Probe the band and its two neighbours, and in each the cell and its two neighbours.
-    probes = pts.select("*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_db"))
-    probes = probes.withColumn("band", F.col("_band") + F.col("_db"))
-    probes = probes.withColumn("_n", _cells_in_band(F.col("band"), dlat, radius_m))
-    probes = probes.withColumn("_c", _lng_cell(F.col("_clng"), F.col("_n")))
-    probes = probes.select(
-        "id", "latitude", "longitude", "band",
-        F.explode(F.array_distinct(F.array(
-            F.pmod(F.col("_c") - 1, F.col("_n")), F.col("_c"),
-            F.pmod(F.col("_c") + 1, F.col("_n"))))).alias("cell"))
-
-    # Candidate pairs carry only ids and the distance; the address of the
-    # chosen place is attached afterwards, once per report.
-    pairs = probes.join(places, ["band", "cell"])
-    pairs = pairs.select("id", "place_id", haversine_m(
-        F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lng")).alias("distance_m"))
-    near = pairs.filter(F.col("distance_m") <= F.lit(float(radius_m)))
-    best = near.groupBy("id").agg(
-        F.min_by(F.struct("place_id", "distance_m"), F.struct("distance_m", "place_id"))
-        .alias("b")).select("id", "b.place_id", "b.distance_m")
+    best = _nearest(points, gazetteer, radius_m)
     addresses = gazetteer.select("place_id", format_address(
         "house_number", "road", "suburb", "city", "town", "village", "postcode",
         "display_name").alias("address"))

@@ -64,9 +64,10 @@ class ReportStore:
         return sorted(s.getPath().toString() for s in fs.listStatus(base) if s.isDirectory())
 
     # Batches -------------------------------------------------------------------------
-    def write_batch(self, table: str, df: DataFrame, batch_id) -> str:
+    def write_batch(self, table: str, df: DataFrame, batch_id,
+                    partition_by: list[str] | None = None) -> str:
         path = f"{self.root}/{table}/batch={batch_id}/attempt={_stamp()}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
         return path
 
     def append_images(self, df: DataFrame, batch_id) -> str:

@@ -31,6 +31,21 @@ def test_rate_rounds_like_python(spark):
     assert dashboard.geolocation_rate(images_df(spark, rows)).collect()[0].rate == 6.2
 
 
+def test_shares_divide_first_and_percentages_last(spark):
+    """23 of 80 is 28.75 %, which a rounded quotient misses."""
+    seen = dict(brightness=150.0, contrast=20.0, edge_score=5.0)
+    rows = [image_row(i, manual_label="clean" if i < 23 else "dirty", location_address="here",
+                      latitude=1.0, longitude=None if i < 57 else 1.0, **seen) for i in range(80)]
+    df = images_df(spark, rows)
+    assert dashboard.geolocation_rate(df).first().rate == 28.7
+    assert dashboard.accuracy(df).first().accuracy == 28.8
+    kpis = dashboard.dashboard_kpis(df, AS_OF).first()
+    assert (kpis.accuracy, kpis.geolocation_rate) == (28.8, 28.8)
+    assert {r.accuracy for r in evaluation.threshold_sweep(df).filter("c = 30 and b = 80").collect()} == {28.8}
+    swapped = df.withColumn("manual_label", F.when(F.col("manual_label") == "clean", "dirty").otherwise("clean"))
+    assert dashboard.risk_zones(swapped).first().dirty_pct == 28.8
+
+
 def test_published_confusion_example(spark):
     # 165 clean right, 35 clean called dirty, 134 dirty right, 42 dirty called clean.
     clean = dict(brightness=150.0, contrast=20.0, edge_score=5.0, file_size=1000)

@@ -68,3 +68,15 @@ def test_fill_addresses_keeps_typed_address(spark):
     got = {r.id: (r.location_address, r.geocoded)
            for r in geocode.fill_addresses(imgs, gaz).collect()}
     assert got == {1: ("3 Rue A, Ville 75000", True), 2: ("y", False), 3: ("z", False)}
+
+
+def test_a_crowded_square_is_spread_over_tasks(spark):
+    """A third of all reports in one cell: they are split, and find the same place."""
+    places = spark.createDataFrame([(1, 48.0, 2.0), (2, 48.001, 2.0), (3, 48.0, 2.001), (4, 10.0, 10.0)],
+                                   "place_id long, latitude double, longitude double")
+    points = spark.range(3000).selectExpr(
+        "id", "if(id % 3 = 0, 48.0, 10.0 + id % 997) as latitude", "if(id % 3 = 0, 2.0004, 10.0) as longitude")
+    crowded = geocode._nearest(points, places, 250.0)
+    got = {r.id: r.place_id for r in crowded.collect()}
+    assert {i: p for i, p in got.items() if i % 3 == 0} == dict.fromkeys(range(0, 3000, 3), 1)
+    assert {p for i, p in got.items() if i % 3} == {4}
