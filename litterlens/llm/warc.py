@@ -26,15 +26,21 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1"
 RECORDS = ("record_id string, warc_type string, refers_to string, target_uri string, "
            "warc_date string, content_type string, source_digest string, block_digest string, "
-           "content_length long, source_headers map<string,string>, block string")
-
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<!doctype[^>]*>")
+           "content_length long, source_headers array<struct<name: string, value: string>>, block string")
+COLUMNS = ["record_id", "warc_type", "refers_to", "target_uri", "warc_date", "content_type",
+           "source_digest", "block_digest", "content_length", "source_headers", "block"]
+
+# What opens a part that no reader sees, and what ends it.
+_OPEN = re.compile(r"(?i)<!--|<!doctype|<(?:script|style|template|noscript)\b")
+_ENDS = {"<!--": re.compile("-->"), "<!doctype": re.compile(">")} | {
+    f"<{tag}": re.compile(rf"(?i)</{tag}\s*>") for tag in ("script", "style", "template", "noscript")}
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header"
                     r"|footer|blockquote|pre|td|th)\b[^>]*>")
 _TAG = re.compile(r"<[a-zA-Z/!][^>]*>")
-_TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
-_LANG = re.compile(r"""(?i)<html[^>]*\blang\s*=\s*["']?([\w-]+)""")
-_LINK = re.compile(r"""(?i)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+_TITLE, _TITLE_END = re.compile(r"(?i)<title[^>]*>"), re.compile(r"(?i)</title\s*>")
+_HTML, _LANG = re.compile(r"(?i)<html\b[^>]*>"), re.compile(r"""(?i)\blang\s*=\s*["']?([\w-]+)""")
+_LINK, _HREF = re.compile(r"(?i)<a\b[^>]*>"), re.compile(r"(?i)\bhref\s*=\s*")
+_VALUE = re.compile(r"""(?s)"([^"]*)"|'([^']*)'|([^\s>"']+)""")
 _CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w-]+)""")
 
 
@@ -42,55 +48,100 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def page_text(page: str) -> str:
-    """The readable text of an HTML page, one line per block."""
-    body = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+def visible(page: str) -> str:
+    """A page without scripts, styles and comments. One that never ends hides nothing, and
+    no end is looked for twice, so a page of unclosed tags takes no longer than others."""
+    parts, kept, at, endless = [], 0, 0, set()
+    while found := _OPEN.search(page, at):
+        kind, at = found[0].lower(), found.end()
+        end = None if kind in endless else _ENDS[kind].search(page, at)
+        if end is None:
+            endless.add(kind)
+        else:
+            parts += [page[kept:found.start()], " "]
+            kept = at = end.end()
+    return "".join(parts) + page[kept:]
+
+
+def _tagged(page: str) -> int:
+    """Where the last tag of a page ends. Patterns for tags stop here: further on they
+    would look for an end that is not there."""
+    return page.rfind(">") + 1
+
+
+def page_text(seen: str) -> str:
+    """The readable text of the visible part of an HTML page, one line per block."""
+    end = _tagged(seen)
+    body = _TAG.sub("", _BREAK.sub("\n", seen[:end])) + seen[end:]
     lines = (" ".join(line.split()) for line in html.unescape(body).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers (names in lower case) and payload of an HTTP response."""
+def page_title(page: str) -> str:
+    start = _TITLE.search(page, 0, _tagged(page))
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end():end.start()]).split()) if end else ""
+
+
+def page_language(page: str) -> str:
+    tag = _HTML.search(page, 0, _tagged(page))
+    lang = tag and _LANG.search(tag[0])
+    return lang[1] if lang else ""
+
+
+def page_links(seen: str) -> Iterator[str]:
+    """The addresses that the visible part of a page links to."""
+    for tag in _LINK.finditer(seen, 0, _tagged(seen)):
+        name = _HREF.search(seen, tag.start(), tag.end())
+        value = name and _VALUE.match(seen, name.end())
+        if value:
+            yield html.unescape(next(filter(None, value.groups()), "")).strip()
+
+
+def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers in their order (names in lower case) and payload of an HTTP
+    response."""
     head, found, payload = block.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"HTTP/"):
-        return "", {}, block
+        return "", [], block
     status, *lines = head.decode("latin-1").split("\r\n")
     pairs = (line.partition(":") for line in lines)
-    return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, payload
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in pairs], payload
 
 
-def derive(record_id: str, target: str | None, date: str | None, block: bytes) -> Iterator[dict]:
+def derive(record_id: str, target: str | None, date: str | None, block: bytes,
+           payload_digest: str | None = None) -> Iterator[dict]:
     """The metadata and the conversion record of one response."""
     status, headers, payload = split_response(block)
-    named = _CHARSET.search(headers.get("content-type", "").encode()) or _CHARSET.search(payload[:2048])
+    named = _CHARSET.search(dict(headers).get("content-type", "").encode("latin-1")) or _CHARSET.search(payload[:2048])
     charset = named[1].decode().lower() if named else "utf-8"
     try:
         page = payload.decode(charset, "replace")
-    except LookupError:
+    except (LookupError, ValueError):  # no such name, or one that decodes nothing
         page = payload.decode("utf-8", "replace")
-    title, lang, visible = _TITLE.search(page), _LANG.search(page), _HIDDEN.sub(" ", page)
-    facts = [("title", " ".join(html.unescape(title[1]).split()) if title else ""),
-             ("language", lang[1] if lang else ""), ("charset", charset), ("status", status)]
-    for link in _LINK.finditer(visible):
-        address = html.unescape(next(filter(None, link.groups()), "")).strip()
+    seen = visible(page)
+    facts = [("title", page_title(page)), ("language", page_language(page)), ("charset", charset),
+             ("status", status)] + [(f"http-header-{name}", value) for name, value in headers]
+    for address in page_links(seen):
         try:
             facts.append(("outlink", urljoin(target or "", address)))
         except ValueError:
             facts.append(("outlink", address))
     notes = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in facts if value)
     for kind, content, text in (("metadata", "application/warc-fields", notes),
-                                ("conversion", "text/plain; charset=utf-8", page_text(page))):
+                                ("conversion", "text/plain; charset=utf-8", page_text(seen))):
         data = text.encode("utf-8", "replace")
         yield {"record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {record_id}')}>",
                "warc_type": kind, "refers_to": record_id, "target_uri": target, "warc_date": date,
-               "content_type": content, "source_digest": digest(payload),
+               "content_type": content, "source_digest": payload_digest or digest(payload),
                "block_digest": digest(data), "content_length": len(data),
                "source_headers": headers, "block": data.decode()}
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
     """Two records for each of ``responses`` (``record_id``, ``target_uri``, ``warc_date``
-    and ``block``, the HTTP response with its headers).
+    and ``block``, the HTTP response with its headers). A column ``payload_digest`` is kept
+    as the source's digest; without it, or where it is null, the digest is computed.
 
     Record ids follow from the response's, so that another run gives the same
     ones. A null or empty block gives records with empty text. A block without
@@ -98,13 +149,15 @@ def derived_records(responses: DataFrame) -> DataFrame:
     referred to and give no records; repeated responses give repeated records.
     """
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [part.split()[0] for part in RECORDS.split(", ")]
         for batch in batches:
             yield pd.DataFrame([record for row in batch.itertuples(index=False)
                                 for record in derive(row.record_id, row.target_uri, row.warc_date,
-                                                     bytes(row.block or b""))], columns=names)
+                                                     bytes(row.block or b""), row.payload_digest)],
+                               columns=COLUMNS)
 
-    wanted = responses.select("record_id", "target_uri", "warc_date", F.col("block").cast("binary"))
+    known = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None).cast("string")
+    wanted = responses.select("record_id", "target_uri", "warc_date", F.col("block").cast("binary"),
+                              known.alias("payload_digest"))
     return wanted.where("record_id is not null").mapInPandas(build, RECORDS)
 
 
@@ -113,7 +166,7 @@ def to_bytes(record: dict) -> bytes:
     block = record["block"].encode()
     fields = [("WARC-Type", record["warc_type"]), ("WARC-Record-ID", record["record_id"]),
               ("WARC-Refers-To", record["refers_to"]), ("WARC-Target-URI", record["target_uri"]),
-              ("WARC-Date", record["warc_date"]), ("WARC-Payload-Digest", record["source_digest"]),
+              ("WARC-Date", record["warc_date"]), ("WARC-Source-Payload-Digest", record["source_digest"]),
               ("WARC-Block-Digest", record["block_digest"]), ("Content-Type", record["content_type"]),
               ("Content-Length", str(len(block)))]
     head = "".join(f"{name}: {value}\r\n" for name, value in fields if value is not None)
