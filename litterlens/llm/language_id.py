@@ -63,14 +63,17 @@ def training_sample(docs: DataFrame, texts_per_language: int = SAMPLE_TEXTS, id_
     language (all, if it has no more), drawn by a hash of the id. Of a text with more
     than ``SAMPLE_CHARS`` characters that many are taken, from a hashed place on."""
     text = docs[text_col]
-    spare = F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0))
-    start = F.pmod(F.xxhash64(docs[id_col], F.lit(1)), spare + 1).cast("int") + 1
-    known = docs.select(docs[lang_col].alias("lang"), F.substring(text, start, SAMPLE_CHARS).alias("text"),
-                        F.pmod(F.xxhash64(docs[id_col]), F.lit(1 << 30)).alias("draw"))
-    known = known.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    share = known.groupBy("lang").agg((texts_per_language / F.count(F.lit(1))).alias("share"))
-    return (known.join(share, "lang").where(F.col("draw") < F.col("share") * (1 << 30))
-            .select("lang", "text"))
+    known = docs.select(docs[lang_col].alias("lang"), text.alias("text"), docs[id_col].alias("id")).where(
+        F.col("lang").isNotNull() & (F.length("text") > 0))
+    # One row per language goes to every task, so that texts are drawn where they are read.
+    counts = known.groupBy("lang").count().collect()
+    shares = docs.sparkSession.createDataFrame([(r["lang"], texts_per_language / r["count"]) for r in counts],
+                                               "lang string, share double")
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    start = F.pmod(F.xxhash64("id", F.lit(1)), spare + 1).cast("int") + 1
+    return (known.join(F.broadcast(shares), "lang").where(draw < F.col("share") * (1 << 30))
+            .select("lang", F.substring("text", start, SAMPLE_CHARS).alias("text")))
 
 
 def _count_runs(sample: DataFrame) -> pd.DataFrame:
@@ -108,7 +111,7 @@ def build_trees(counts: pd.DataFrame, texts: dict[str, int]) -> Trees:
     """Turn counts of runs of four bytes into tables of code lengths. ``texts`` has
     the number of labelled texts of each language."""
     languages = sorted(texts)
-    column = counts["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy()
+    column = counts["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy(np.int64)
     run4, n4 = counts["run"].to_numpy(np.int64), counts["n"].to_numpy()
 
     def table(runs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
