@@ -29,6 +29,7 @@ ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
 # Longer words of letters and digits, among which known values may turn up again.
 WORD = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}"
+RUN = 512
 KINDS = ("assign", "access", "hex", "reuse")
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -37,18 +38,27 @@ _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 def _found(matches: str, pattern: str, kind: int) -> Column:
     """Start, kind, end and text of all matches of ``pattern`` in ``text``; the
     matches themselves stand in the column ``matches``. Places count characters
-    from 0, and the end is exclusive."""
+    from 0, and the end is exclusive.
+
+    Lists grow by copying, so places are added up in runs of ``RUN`` matches and the runs
+    joined at the end; a text with very many matches takes time in proportion."""
     return F.expr(f"""
-        case when size({matches}) > 0 then aggregate(
+        case when size({matches}) > 0 then transform(array(
             zip_with(slice(split(text, {_literal(pattern)}, -1), 1, size({matches})), {matches},
-                     (gap, match) -> named_struct('gap', length(gap), 'match', match)),
-            named_struct('at', 0, 'found', cast(array() as {_SPANS})),
-            (s, x) -> named_struct(
-                'at', s.at + x.gap + length(x.match),
-                'found', array_append(s.found, named_struct(
-                    'start', s.at + x.gap, 'kind', {kind},
-                    'end', s.at + x.gap + length(x.match), 'value', x.match))),
-            s -> s.found)
+                     (gap, match) -> named_struct('gap', length(gap), 'match', match))),
+            matched -> flatten(aggregate(
+                sequence(1, size(matched), {RUN}),
+                named_struct('at', 0, 'found', cast(array() as array<{_SPANS}>)),
+                (s, first) -> transform(array(aggregate(
+                    slice(matched, first, {RUN}),
+                    named_struct('at', s.at, 'found', cast(array() as {_SPANS})),
+                    (r, x) -> named_struct(
+                        'at', r.at + x.gap + length(x.match),
+                        'found', array_append(r.found, named_struct(
+                            'start', r.at + x.gap, 'kind', {kind},
+                            'end', r.at + x.gap + length(x.match), 'value', x.match))))),
+                    r -> named_struct('at', r.at, 'found', array_append(s.found, r.found)))[0],
+                s -> s.found)))[0]
         else cast(array() as {_SPANS}) end""")
 
 
