@@ -164,9 +164,11 @@ def ingest_result_schema() -> T.StructType:
 
 
 def archive_media(tables: Tables, store: ReportStore) -> DataFrame:
-    """The stored photo bytes of an ingest, keyed by storage path."""
-    ingest_submissions(tables, store)
-    return store.read_table("media").select("filepath", "content", "length")
+    """The stored photo bytes of a new ingest, keyed by storage path."""
+    batch_id = new_batch_id("ingest")
+    ingest_submissions(tables, store, batch_id=batch_id)
+    return store.read_table("media").filter(F.col("_batch") == batch_id).select(
+        "filepath", "content", "length")
 
 
 def import_dataset(tables: Tables, store: ReportStore, as_of: datetime,
@@ -278,13 +280,12 @@ def dashboard_refresh(images: DataFrame, store: ReportStore, as_of: datetime) ->
         "brightness_series": dashboard.brightness_series(snap),
         "recent_images": dashboard.recent_images(snap),
     }
-    stamp_root = store.write_snapshot("dashboard_marker", spark.range(0))
+    stamp_root = store.new_snapshot("dashboard_marker")
     written = write_all(spark, {name: (df, f"{stamp_root}_tables/{name}", None)
                                 for name, df in outputs.items()})
     counts = [(name, written[name]) for name in outputs]
     manifest = spark.createDataFrame(counts, "output string, rows long")
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{stamp_root}_tables/_manifest")
-    return spark.read.parquet(f"{stamp_root}_tables/_manifest")
+    return spark.read.parquet(store.write_snapshot("dashboard_marker", manifest.coalesce(1), path=stamp_root))
 
 
 MAP_PERIODS = ("24h", "week", "month", "all")
@@ -357,7 +358,7 @@ def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataF
     spark = images.sparkSession
     snap = _classified_snapshot(images, store, "map_input")
     bounds, clusters, heat = map_layers(snap, as_of)
-    stamp_root = store.write_snapshot("map_marker", spark.range(0))
+    stamp_root = store.new_snapshot("map_marker")
     layers = {"marker_bounds": bounds, "marker_clusters": clusters, "heat_grid": heat}
     # A layer holds at most one row per world cell and filter, so each
     # (period, label) slice is written by one task as one file.
@@ -374,8 +375,7 @@ def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataF
             F.lit(name).alias("output"), "period", "label",
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
     manifest = manifest_parts[0].unionByName(manifest_parts[1]).unionByName(manifest_parts[2])
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{stamp_root}_tables/_manifest")
-    return spark.read.parquet(f"{stamp_root}_tables/_manifest")
+    return spark.read.parquet(store.write_snapshot("map_marker", manifest.coalesce(1), path=stamp_root))
 
 
 def map_pyramid(images: DataFrame, store: ReportStore, as_of: datetime, label: str | None = "all",
@@ -424,9 +424,11 @@ def export_payloads(images: DataFrame, store: ReportStore, as_of: datetime,
     heat = maps.heatmap_points(images, as_of, period).select(
         F.lit("heat").alias("kind"),
         F.to_json(F.array("lat", "lng", "weight"), _JSON_OPTS).alias("doc"))
-    root = store.write_snapshot("export_marker", spark.range(0)) + "_json"
+    marker = store.new_snapshot("export_marker")
+    root = marker + "_json"
     for kind, df in (("stats", stats), ("markers", markers), ("heat", heat)):
         df.select("doc").write.mode("errorifexists").text(f"{root}/{kind}")
+    store.write_snapshot("export_marker", spark.range(0), path=marker)
     kinds = {"stats": "stats", "markers": "marker", "heat": "heat"}
     parts = [spark.read.text(f"{root}/{k}").select(F.lit(v).alias("kind"),
                                                   F.col("value").alias("doc"))

@@ -534,7 +534,7 @@ def open_data_export(spark, tables_dir, store_root=None, k=10):
     return batch.open_data_export(batch.current_images(Tables(spark, tables_dir), store), store, k)
 
 
-def export_payloads(spark, tables_dir, store_root=None, as_of=None):
+def export_payloads(spark, tables_dir, store_root=None, label="all", period="all", as_of=None):
     """Statistics, marker and heat-point payloads written as JSON lines."""
     return batch.export_payloads(_images(spark, tables_dir), _store(spark, store_root),
-                                 _as_of(as_of))
+                                 _as_of(as_of), label, period)

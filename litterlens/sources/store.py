@@ -6,8 +6,11 @@ A store is a folder on shared storage:
 * ``quarantine/batch=<id>/attempt=<stamp>/``  rejected inputs with their reason
 * ``media/batch=<id>/attempt=<stamp>/``       original photo bytes by storage path
 * ``snapshots/<name>/<stamp>/``               immutable full snapshots
+* ``<table>/_done/<batch>@<stamp>``           one empty file per finished attempt
+* ``<table>/merged/<stamp>/``                 many old batches written as one
 
-Nothing is ever overwritten or deleted. A batch that runs again (a retried job
+Readers list the small ``_done`` folder instead of one folder per batch, and a history of
+many batches is read from its merged copy and the few batches since. Nothing is ever overwritten or deleted. A batch that runs again (a retried job
 or a replayed stream micro-batch) writes a new attempt folder, and readers take
 only the newest finished attempt of each batch, so a replay never adds rows
 twice. A folder counts as finished once Spark's commit wrote its ``_SUCCESS``
@@ -66,8 +69,11 @@ class ReportStore:
     # Batches -------------------------------------------------------------------------
     def write_batch(self, table: str, df: DataFrame, batch_id,
                     partition_by: list[str] | None = None) -> str:
-        path = f"{self.root}/{table}/batch={batch_id}/attempt={_stamp()}"
+        self._finished(table)
+        stamp = _stamp()
+        path = f"{self.root}/{table}/batch={batch_id}/attempt={stamp}"
         df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
+        self._put(f"{self.root}/{table}/_done/{batch_id}@{stamp}")
         return path
 
     def append_images(self, df: DataFrame, batch_id) -> str:
@@ -79,23 +85,55 @@ class ReportStore:
     def store_media(self, df: DataFrame, batch_id) -> str:
         return self.write_batch("media", df, batch_id)
 
+    def _names(self, path: str) -> list[str]:
+        fs, base = self._fs(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(base)) if fs.exists(base) else []
+
+    def _put(self, path: str, text: str = "") -> None:
+        fs, target = self._fs(path)
+        out = fs.create(target, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def _finished(self, table: str) -> dict[str, str]:
+        """Newest finished attempt of every batch, merged ones included. A table whose
+        batches were written without ``_done`` gets one first."""
+        folder = f"{self.root}/{table}"
+        fs, done = self._fs(f"{folder}/_done")
+        if not fs.exists(done):
+            for batch_dir in self._subdirs(folder):
+                name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
+                if name.startswith("batch="):
+                    for attempt in self._finished_children(batch_dir):
+                        self._put(f"{folder}/_done/{name[len('batch='):]}@{attempt.rsplit('attempt=', 1)[1]}")
+        return dict(name.rsplit("@", 1) for name in self._names(f"{folder}/_done"))
+
+    def _merged(self, table: str) -> tuple[str | None, dict[str, str]]:
+        """The newest merged copy, and the attempts that it holds."""
+        lists = self._names(f"{self.root}/{table}/_covers")
+        if not lists:
+            return None, {}
+        covers = self.spark.read.text(f"{self.root}/{table}/_covers/{lists[-1]}").collect()
+        return f"{self.root}/{table}/merged/{lists[-1]}", dict(r.value.rsplit("@", 1) for r in covers)
+
+    def has_batch(self, table: str, batch_id) -> bool:
+        return str(batch_id) in self._finished(table)
+
     def batch_paths(self, table: str) -> dict[str, str]:
-        """Newest finished attempt of every batch of ``table``."""
-        chosen = {}
-        for batch_dir in self._subdirs(f"{self.root}/{table}"):
-            name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
-            if not name.startswith("batch="):
-                continue
-            attempts = self._finished_children(batch_dir)
-            if attempts:
-                chosen[name[len("batch="):]] = attempts[-1]
-        return chosen
+        """Newest finished attempt of every batch of ``table`` that no merged copy holds."""
+        covered = self._merged(table)[1]
+        return {batch: f"{self.root}/{table}/batch={batch}/attempt={attempt}"
+                for batch, attempt in self._finished(table).items() if covered.get(batch) != attempt}
 
     def read_table(self, table: str, schema=None) -> DataFrame | None:
         """All batches of a table with a ``_batch`` column, or None when empty."""
-        paths = self.batch_paths(table)
+        paths, (merged, _) = self.batch_paths(table), self._merged(table)
+        old = None
+        if merged:
+            # A batch that ran again since then counts as it is now.
+            old = self.spark.read.parquet(merged).filter(~F.col("_batch").isin(list(paths)))
         if not paths:
-            return None
+            return old
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         if schema is not None:
             reader = reader.schema(schema)
@@ -104,13 +142,35 @@ class ReportStore:
             if extra in df.columns:
                 df = df.drop(extra)
         batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([^/]+)/", 1)
-        return df.withColumn("_batch", batch)
+        df = df.withColumn("_batch", batch)
+        return df if old is None else old.unionByName(df, allowMissingColumns=True)
+
+    def merge(self, table: str, keep: int = 20, partition_by: list[str] | None = None) -> bool:
+        """Write all batches but the ``keep`` newest as one, once there are twice as many.
+        Readers before and after see the same rows; the batches themselves stay."""
+        paths = self.batch_paths(table)
+        if len(paths) < 2 * keep:
+            return False
+        attempts = self._finished(table)
+        newest = sorted(paths, key=attempts.__getitem__)[-keep:]
+        stamp = _stamp()
+        rows = self.read_table(table).filter(~F.col("_batch").isin(newest))
+        rows.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(
+            f"{self.root}/{table}/merged/{stamp}")
+        self._put(f"{self.root}/{table}/_covers/{stamp}",
+                  "\n".join(f"{b}@{a}" for b, a in attempts.items() if b not in newest))
+        return True
 
     # Snapshots ---------------------------------------------------------------------------
-    def write_snapshot(self, name: str, df: DataFrame,
-                       partition_by: list[str] | None = None) -> str:
+    def new_snapshot(self, name: str) -> str:
+        """The folder of a snapshot yet to be written. Tables that belong to it are written
+        beside it first, so that whoever finds the snapshot finds them complete."""
+        return f"{self.root}/snapshots/{name}/{_stamp()}"
+
+    def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                       path: str | None = None) -> str:
         """Write ``df`` as a new immutable snapshot folder and return its path."""
-        path = f"{self.root}/snapshots/{name}/{_stamp()}"
+        path = path or self.new_snapshot(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -86,8 +86,9 @@ def apply_annotations_stream(spark: SparkSession, source: str, tables: Tables,
     rows: it writes, per edited id, its valid edit with the highest seq, and
     quarantines edits with an invalid label. The current label of an id is its
     highest-seq edit over all batches, so the result does not depend on
-    arrival order. Edits on ids that are not stored change nothing; they are
-    found once per run and quarantined in one replaceable batch."""
+    arrival order. Each run ends with a new snapshot of all labels. Edits on ids that are
+    not stored change nothing; they are found once per run and quarantined in one
+    replaceable batch."""
     stored = scan_store(tables)
     edits_stream = read_stream(spark, source, ANNOTATION_EDITS_SCHEMA, files_per_batch)
 
@@ -99,6 +100,7 @@ def apply_annotations_stream(spark: SparkSession, source: str, tables: Tables,
                 .agg(F.max_by(F.struct("seq", "manual_label"), "seq").alias("e"))
                 .select("id", "e.seq", "e.manual_label"))
         store.write_batch("label_edits", best, batch_id)
+        store.write_batch("label_log", unique.filter(valid).select("seq", "id"), batch_id)
         store.quarantine(unique.filter(~valid).select(
             F.lit("annotation").alias("log"), "seq", "id", F.lit("bad_label").alias("reason")),
             batch_id)
@@ -107,11 +109,12 @@ def apply_annotations_stream(spark: SparkSession, source: str, tables: Tables,
     written = store.read_table("label_edits")
     if written is None:
         written = spark.createDataFrame([], "id long, seq long, manual_label string")
-    resolved = written.select("seq", "id", "manual_label")
-    unknown = resolved.join(stored.select("id"), "id", "left_anti").select(
-        F.lit("annotation").alias("log"), "seq", "id", F.lit("unknown_id").alias("reason"))
-    store.quarantine(unknown, "unknown_ids")
-    return edits.apply_annotations(stored, resolved)
+    resolved, log = written.select("seq", "id", "manual_label"), store.read_table("label_log")
+    if log is not None:
+        unknown = log.select("seq", "id").distinct().join(stored.select("id"), "id", "left_anti").select(
+            F.lit("annotation").alias("log"), "seq", "id", F.lit("unknown_id").alias("reason"))
+        store.quarantine(unknown, "unknown_ids")
+    return spark.read.parquet(store.write_snapshot("manual_labels", edits.apply_annotations(stored, resolved)))
 
 
 def ingest_stream(spark: SparkSession, source: str, tables: Tables, store: ReportStore,

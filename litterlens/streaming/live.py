@@ -46,7 +46,7 @@ def _count_reports(store: ReportStore, reports: DataFrame, batch_id: str) -> Dat
 
 def start(tables: Tables, store: ReportStore) -> None:
     """Count the reports stored so far, once per store."""
-    if START not in store.batch_paths("figures"):
+    if not store.has_batch("figures", START):
         reports = batch.stored_rows(tables, store).withColumn("automatic_label", automatic_label())
         store.write_batch("figures", _count_reports(store, reports, START), START)
 
@@ -118,6 +118,9 @@ def take_in(tables: Tables, store: ReportStore, rows: DataFrame, batch_id: str,
     if changes:
         merged = reduce(DataFrame.union, changes).groupBy(*figures.KEYS).agg(F.sum("n").alias("n"))
         store.write_batch("figures", merged.filter(F.col("n") != 0), batch_id)
+    for table in ("figures", "applied_edits", "id_max"):
+        store.merge(table)
+    store.merge("states", partition_by=["block"])
 
 
 def follow(tables: Tables, store: ReportStore, uploads: str | None = None, label_edits: str | None = None,
@@ -131,7 +134,7 @@ def follow(tables: Tables, store: ReportStore, uploads: str | None = None, label
     which they arrive makes no difference."""
     start(tables, store)
     spark = store.spark
-    if name not in store.batch_paths("streams"):
+    if not store.has_batch("streams", name):
         newest = store.read_table("states").agg(F.coalesce(F.max("id"), F.lit(0)).alias("newest"))
         store.write_batch("streams", newest, name)
     newest = store.read_table("streams").filter(F.col("_batch") == name).first()["newest"]

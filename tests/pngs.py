@@ -58,3 +58,17 @@ def png_bytes(pixels: np.ndarray, colour: int | None = None, filters=(0,),
 
 def solid(h, w, rgb):
     return np.tile(np.array(rgb, dtype=np.uint8), (h, w, 1))
+
+
+def deep_png(pixels: np.ndarray, colour: int, interlaced: bool = False) -> bytes:
+    """PNG with 16 bits a sample of an (h, w, c) uint16 array."""
+    h, w, _ = pixels.shape
+    steps = [(0, 0, 1, 1)]
+    if interlaced:
+        steps = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2),
+                 (0, 1, 1, 2)]
+    parts = [pixels[y::dy, x::dx] for x, y, dx, dy in steps]
+    raw = b"".join(b"\0" + row.astype(">u2").tobytes() for part in parts if part.size for row in part)
+    header = struct.pack(">IIBBBBB", w, h, 16, colour, 0, 0, int(interlaced))
+    return (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(raw))
+            + _chunk(b"IEND", b""))

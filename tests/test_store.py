@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from litterlens.plans import batch, jobs
 from litterlens.sources.store import ReportStore
 
@@ -91,3 +93,65 @@ def test_nightly_runs_keep_every_report_and_apply_later_edits(spark, tiny_dir, s
     second = {r.source: r for r in jobs.nightly_run(spark, tiny_dir, root).collect()}
     assert {s: r.before for s, r in second.items()} == {s: r.total for s, r in first.items()}
     assert all(r.added == 0 for s, r in second.items() if s != "upload")
+
+
+def test_media_of_an_archive_run_are_its_own(spark, tiny_dir, scratch):
+    """Photos that earlier runs kept in the same store stay out of the result."""
+    first = jobs.archive_media(spark, tiny_dir, scratch)
+    jobs.import_dataset(spark, tiny_dir, scratch)
+    ingested = ReportStore(spark, scratch).read_table("ingested").select("filepath").distinct()
+    again = jobs.archive_media(spark, tiny_dir, scratch)
+    assert again.count() == first.count() == ingested.count()
+
+
+def test_refreshes_and_exports_show_once_complete(spark, tiny_dir, scratch, monkeypatch):
+    """A refresh that fails while it writes leaves the last complete one in place."""
+    store = ReportStore(spark, scratch)
+    jobs.dashboard_refresh(spark, tiny_dir, scratch)
+    complete = store.latest_snapshot("dashboard_marker")
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(batch, "write_all", fail)
+    for job, name in ((jobs.dashboard_refresh, "dashboard_marker"), (jobs.map_refresh, "map_marker")):
+        before = store.latest_snapshot(name)
+        with pytest.raises(OSError):
+            job(spark, tiny_dir, scratch)
+        assert store.latest_snapshot(name) == before
+    assert spark.read.parquet(f"{complete}_tables/dashboard_kpis").count() == 1
+
+
+def test_exports_follow_the_filters_of_the_map(spark, tiny_dir, scratch):
+    docs = jobs.export_payloads(spark, tiny_dir, scratch, label="dirty", period="month")
+    want = jobs.map_markers(spark, tiny_dir, label="dirty", period="month").count()
+    markers = docs.filter("kind = 'marker'")
+    assert 0 < want == markers.count() == markers.filter("doc like '%\"label\":\"dirty\"%'").count()
+
+
+def test_long_histories_are_merged(spark, scratch):
+    """Merging changes no row, also when a merged batch runs again or merging goes on."""
+    store, want = ReportStore(spark, os.path.join(scratch, "store")), {}
+
+    def check():
+        assert {(r._batch, r.x) for r in store.read_table("t").collect()} == set(want.items())
+
+    for i in range(14):
+        store.write_batch("t", spark.range(1).selectExpr(f"{i} as x"), f"b-{i}")
+        want[f"b-{i}"] = i
+        assert store.merge("t", keep=3) == (i in (5, 8, 11))
+        check()
+    assert len(store.batch_paths("t")) == 5 and store.has_batch("t", "b-0") and not store.has_batch("t", "b")
+    store.write_batch("t", spark.range(1).selectExpr("77L as x"), "b-0")
+    want["b-0"] = 77
+    check()
+    store.merge("t", keep=2)
+    check()
+
+
+def test_tables_written_without_a_list_of_batches_are_found(spark, scratch):
+    path = os.path.join(scratch, "store", "t", "batch=old", "attempt=000000000000001-a")
+    spark.range(3).write.parquet(path)
+    store = ReportStore(spark, os.path.join(scratch, "store"))
+    store.write_batch("t", spark.range(2), "new")
+    assert store.read_table("t").groupBy("_batch").count().collect() and store.read_table("t").count() == 5
