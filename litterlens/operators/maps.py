@@ -30,9 +30,10 @@ LEAST_HEAT = 0.01
 
 
 def map_markers(images: DataFrame, as_of: datetime, label: str | None = "all",
-                period: str | None = "all", ranked: bool = True) -> DataFrame:
+                period: str | None = "all", ranked: bool = True, dated: bool = False) -> DataFrame:
     """Markers for geolocated reports after the label and period filters,
-    ranked newest first (ties by higher id)."""
+    ranked newest first (ties by higher id). Unranked ones can keep their
+    ``upload_date`` (``dated``)."""
     kept = filter_period(filter_label_map(filter_geolocated(images), label), as_of, period)
     markers = kept.select(
         "id", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
@@ -43,7 +44,7 @@ def map_markers(images: DataFrame, as_of: datetime, label: str | None = "all",
         F.concat(F.lit("/"), F.col("filepath")).alias("thumbnail"),
         "upload_date")
     if not ranked:
-        return markers.drop("upload_date")
+        return markers if dated else markers.drop("upload_date")
     return with_global_rank(markers, [F.col("upload_date").desc(), F.col("id").desc()]
                             ).drop("upload_date")
 

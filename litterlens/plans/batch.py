@@ -95,6 +95,45 @@ def read_current(store: ReportStore) -> DataFrame | None:
     return None if path is None else store.spark.read.parquet(path)
 
 
+def _day_folders(store: ReportStore) -> dict[str, str]:
+    """Where each day of the current state lies: the newest list of days, or the newest
+    compaction if that is younger."""
+    full, listed = store.latest_snapshot("current_images"), store.latest_snapshot("current_days")
+    if listed and listed.rsplit("/", 1)[1] > full.rsplit("/", 1)[1]:
+        return {r.day: r.folder for r in store.spark.read.parquet(listed).collect()}
+    return {name.split("=", 1)[1]: f"{full}/{name}" for name in store.names(full)
+            if name.startswith(f"{DAY_COLUMN}=")}
+
+
+def read_days(store: ReportStore, days: set[str] | None = None) -> DataFrame | None:
+    """The current state after the latest ``correct_days``, all of it or only some days."""
+    folders = [path for day, path in _day_folders(store).items() if days is None or day in days]
+    return store.spark.read.parquet(*folders).select(*CURRENT_COLUMNS) if folders else None
+
+
+def correct_days(store: ReportStore, label_edits: DataFrame, place_edits: DataFrame,
+                 edited: DataFrame) -> set[str]:
+    """Bring the compacted state up to date with new edits, and return the days rewritten.
+
+    ``edited`` holds the ids with new edits; the two logs are complete, so that an older
+    edit that comes late changes nothing. Only days with an edited report are written
+    again. The new state is a list of day folders, old and new; earlier ones stay
+    readable."""
+    folders = _day_folders(store)
+    touched = (read_days(store).select("id", utc_date("upload_date").cast("string").alias("day"))
+               .join(edited.select("id").distinct(), "id", "left_semi"))
+    days = {r.day for r in touched.select("day").distinct().collect()}
+    if days:
+        rows = edits.current_state(read_days(store, days), label_edits, place_edits).withColumn(
+            "automatic_label", automatic_label()).withColumn(DAY_COLUMN, utc_date("upload_date"))
+        path = store.write_snapshot("corrected_days", rows.repartitionByRange(DAY_COLUMN, "upload_date")
+                                    .sortWithinPartitions(DAY_COLUMN, "upload_date"), [DAY_COLUMN])
+        folders |= {day: f"{path}/{DAY_COLUMN}={day}" for day in days}
+        store.write_snapshot("current_days", store.spark.createDataFrame(
+            list(folders.items()), "day string, folder string").coalesce(1))
+    return days
+
+
 # Ingest --------------------------------------------------------------------------------
 
 def stored_rows(tables: Tables, store: ReportStore, but: str | None = None) -> DataFrame:

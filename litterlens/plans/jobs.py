@@ -20,6 +20,7 @@ from litterlens.operators import (audit, classify, dashboard, display, edits, ev
                                   features, filters, geocode, ingest, learned, maps, photos,
                                   resample, rounds)
 from litterlens.plans import batch
+from litterlens.sources import pages
 from litterlens.sources.tables import Tables, scan_store
 
 
@@ -534,6 +535,28 @@ def open_data_export(spark, tables_dir, store_root=None, k=10):
     return batch.open_data_export(batch.current_images(Tables(spark, tables_dir), store), store, k)
 
 
+def gallery_page(spark, tables_dir, store_root=None, label=None, page=1, rows=pages.PAGE_ROWS):
+    """One page of the gallery. The gallery is sorted on the first call for a label in a
+    store; later pages read one or two files of it."""
+    store, name = _store(spark, store_root), f"gallery_{label or 'all'}"
+    if store.latest_snapshot(name) is None:
+        kept = filters.filter_label_gallery(_images(spark, tables_dir), label)
+        pages.write_ranked(kept, [F.col("id").desc()], store, name)
+    return pages.read_page(store, name, page, rows)
+
+
+def markers_page(spark, tables_dir, store_root=None, label="all", period="all", page=1,
+                 rows=pages.PAGE_ROWS, as_of=None):
+    """One page of the map markers, newest first, read like ``gallery_page``."""
+    store, when = _store(spark, store_root), _as_of(as_of)
+    name = f"markers_{label}_{period}_{when:%Y%m%d%H%M%S}"
+    if store.latest_snapshot(name) is None:
+        moment = F.col("upload_date").desc()
+        markers = maps.map_markers(_images(spark, tables_dir), when, label, period, ranked=False, dated=True)
+        pages.write_ranked(markers, [moment, F.col("id").desc()], store, name)
+    return pages.read_page(store, name, page, rows).drop("upload_date")
+
+
 def export_payloads(spark, tables_dir, store_root=None, label="all", period="all", as_of=None):
     """Statistics, marker and heat-point payloads written as JSON lines."""
     return batch.export_payloads(_images(spark, tables_dir), _store(spark, store_root),

@@ -85,7 +85,8 @@ class ReportStore:
     def store_media(self, df: DataFrame, batch_id) -> str:
         return self.write_batch("media", df, batch_id)
 
-    def _names(self, path: str) -> list[str]:
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders in a folder."""
         fs, base = self._fs(path)
         return sorted(f.getPath().getName() for f in fs.listStatus(base)) if fs.exists(base) else []
 
@@ -106,11 +107,11 @@ class ReportStore:
                 if name.startswith("batch="):
                     for attempt in self._finished_children(batch_dir):
                         self._put(f"{folder}/_done/{name[len('batch='):]}@{attempt.rsplit('attempt=', 1)[1]}")
-        return dict(name.rsplit("@", 1) for name in self._names(f"{folder}/_done"))
+        return dict(name.rsplit("@", 1) for name in self.names(f"{folder}/_done"))
 
     def _merged(self, table: str) -> tuple[str | None, dict[str, str]]:
         """The newest merged copy, and the attempts that it holds."""
-        lists = self._names(f"{self.root}/{table}/_covers")
+        lists = self.names(f"{self.root}/{table}/_covers")
         if not lists:
             return None, {}
         covers = self.spark.read.text(f"{self.root}/{table}/_covers/{lists[-1]}").collect()
