@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litterlens import DEFAULT_AS_OF
+from litterlens.functions.text import strip_space
 from litterlens.functions.time import as_utc
-from litterlens.operators import (audit, classify, dashboard, display, edits, evaluation,
-                                  features, filters, geocode, ingest, learned, maps, photos,
-                                  resample, rounds)
+from litterlens.operators import (addresses, audit, classify, dashboard, display, edits, evaluation,
+                                  features, filters, geocode, history, ingest, learned, maps,
+                                  photos, resample, rounds, routes)
 from litterlens.plans import batch
 from litterlens.sources import pages
 from litterlens.sources.tables import Tables, scan_store
@@ -288,6 +289,11 @@ def kpis_after_edits(spark, tables_dir, as_of=None):
     return dashboard.dashboard_kpis(edits.current_state(store, labels, places), _as_of(as_of))
 
 
+def dashboard_history(spark, tables_dir, as_of=None):
+    """How the dashboard stood at the end of each day, with the corrections known by then."""
+    return history.dashboard_history(*_edit_inputs(spark, tables_dir), _as_of(as_of).date())
+
+
 # Image features ---------------------------------------------------------------------
 
 def extract_features(spark, tables_dir):
@@ -467,6 +473,34 @@ def bins_to_empty(spark, tables_dir, store_root=None):
     return rounds.bins_to_empty(current_images(spark, tables_dir, store_root))
 
 
+def cleanup_times(spark, tables_dir, store_root=None):
+    """Week by week, how long dirty bins stayed dirty; the single spells are kept in the store."""
+    store = _store(spark, store_root)
+    spells = rounds.dirty_spells(batch.current_images(Tables(spark, tables_dir), store))
+    return rounds.cleanup_times(spark.read.parquet(store.write_snapshot("dirty_spells", spells)))
+
+
+def collection_rounds(spark, tables_dir, store_root=None, max_stops=routes.MAX_STOPS):
+    """Short rounds past all places with a dirty bin. Places that no crew can be sent to, for
+    want of a usable position, are listed in the store as ``unlocated_places``."""
+    store = _store(spark, store_root)
+    current = batch.current_images(Tables(spark, tables_dir), store)
+    places = spark.read.parquet(store.write_snapshot(
+        "dirty_places", routes.dirty_places(rounds.bins_to_empty(current), current)))
+    store.write_snapshot("unlocated_places", places.where("not usable").drop("usable"))
+    return routes.collection_rounds(places, max_stops)
+
+
+def unify_addresses(spark, tables_dir, store_root=None):
+    """One spelling for every place. The corrected reports are a new snapshot,
+    ``unified_images``, which keeps the address as reported beside the common one."""
+    store = _store(spark, store_root)
+    unified = addresses.unify_addresses(batch.current_images(Tables(spark, tables_dir), store))
+    written = spark.read.parquet(store.write_snapshot("unified_images", unified))
+    return written.where(strip_space("reported_address") != "").select(
+        "id", F.col("reported_address").alias("location_address"), F.col("location_address").alias("address"))
+
+
 def nightly_run(spark, tables_dir, store_root=None, as_of=None):
     """Import, ingest, corrections, dashboard and map in one run; counts per source."""
     return batch.nightly_run(Tables(spark, tables_dir), _store(spark, store_root), _as_of(as_of))

@@ -1,6 +1,7 @@
 """Collection rounds: full bins, forecast, one cluster's markers, learned labels."""
 
 import random
+import statistics
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
@@ -91,3 +92,25 @@ def test_rule_sets_may_be_long(spark):
                                   "rule_set string, feature string, op string, threshold double, weight int")
     got = classify.classify_configurable(images_df(spark, [image_row(1)]), table, "long").first()
     assert got.score == 150
+
+
+def test_cleanup_times_equal_a_walk_through_each_place(spark):
+    rng = random.Random(8)
+    rows = [image_row(i, location_address=rng.choice("AAAAB") if i % 9 else None,
+                      manual_label=rng.choice(["clean", "dirty", "dirty"]),
+                      upload_date=BASE + timedelta(hours=rng.randrange(24 * 30), seconds=rng.randrange(99)))
+            for i in range(400)]
+    current = images_df(spark, rows).withColumn("automatic_label", classify.automatic_label())
+    since, weeks = {}, defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["upload_date"], r["id"])):
+        place, when = r["location_address"], r["upload_date"]
+        if place and r["manual_label"] == "dirty":
+            since.setdefault(place, when)
+        elif place and place in since:
+            weeks[when.date() - timedelta(days=when.weekday())].append((when - since.pop(place)).total_seconds())
+    got = {r.week: (r.spells, r.median_hours)
+           for r in rounds.cleanup_times(rounds.dirty_spells(current)).collect()}
+    assert got.keys() == weeks.keys() and len(got) > 3
+    for week, seconds in weeks.items():
+        assert got[week][0] == len(seconds)
+        assert abs(got[week][1] - statistics.median(seconds) / 3600) < 1e-9
