@@ -1,9 +1,10 @@
 """Short collection rounds past all places with a dirty bin.
 
 Stops are put in the order in which a Hilbert curve passes them, which keeps
-neighbours together, and the order is cut into rounds of equal size. Within a round,
-series of stops are reversed for as long as that shortens the way. The first part is a
-distributed sort; the second works on one round of bounded size at a time.
+neighbours together, and the order is cut into districts of bounded size. Within a
+district, series of stops are reversed for as long as that shortens the way, so that it
+goes from town to town only once; then it is cut into rounds of equal size. The first
+part is a distributed sort; the second plans all districts in parallel.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from litterlens.functions.ordering import with_global_rank
 
 MAX_STOPS = 40
 CURVE_BITS = 20  # cells of about 40 m
+DISTRICT_STOPS = 1000
 LEAST_GAIN_M = 0.5
 
 
@@ -75,17 +77,32 @@ def shorten(way: np.ndarray) -> np.ndarray:
         leg = way[path[:-1], path[1:]]
         gain = np.triu(leg[:-1, None] + leg[1:] - way[np.ix_(path[:-2], path[1:-1])]
                        - way[np.ix_(path[1:-1], path[2:])], 1)
-        first, last = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[first, last] <= LEAST_GAIN_M:
+        best, last = gain.max(axis=1), gain.argmax(axis=1)
+        free = np.ones(n + 1, bool)  # legs that no reversal of this turn has touched
+        for first in np.argsort(-best):
+            if best[first] <= LEAST_GAIN_M:
+                break
+            stop = last[first] + 1
+            if free[first:stop + 1].all():
+                free[first:stop + 1] = False
+                path[first + 1:stop + 1] = path[first + 1:stop + 1][::-1]
+        if free.all():
             break
-        path[first + 1:last + 2] = path[first + 1:last + 2][::-1]
     return path[1:-1]
 
 
-def _order_round(stops: pd.DataFrame) -> pd.DataFrame:
+def _shortened(stops: pd.DataFrame) -> pd.DataFrame:
+    return stops.iloc[shorten(distances_m(stops.lat.to_numpy(), stops.lng.to_numpy()))]
+
+
+def _plan_district(stops: pd.DataFrame) -> pd.DataFrame:
+    """One short way through the whole district, cut into its rounds, each shortened again
+    because it may start and end anywhere."""
     stops = stops.sort_values("rank")
-    ordered = stops.iloc[shorten(distances_m(stops.lat.to_numpy(), stops.lng.to_numpy()))]
-    return ordered.assign(stop=np.arange(1, len(stops) + 1, dtype=np.int32)).drop(columns="rank")
+    numbers = stops["round"].to_numpy()
+    rounds = [_shortened(r) for _, r in _shortened(stops).assign(round=numbers).groupby("round")]
+    return pd.concat([r.assign(stop=np.arange(1, len(r) + 1, dtype=np.int32)) for r in rounds])[
+        ["address", "last_id", "lat", "lng", "round", "stop"]]
 
 
 def collection_rounds(places: DataFrame, max_stops: int = MAX_STOPS) -> DataFrame:
@@ -97,5 +114,6 @@ def collection_rounds(places: DataFrame, max_stops: int = MAX_STOPS) -> DataFram
     total = ranked.count()
     rounds = math.ceil(total / max_stops)
     number = F.expr(f"(rank - 1) * {rounds}L div {max(total, 1)}L")
-    return ranked.withColumn("round", (number + 1).cast("int")).groupBy("round").applyInPandas(
-        _order_round, "address string, last_id long, lat double, lng double, round int, stop int")
+    district = F.floor((F.col("round") - 1) / max(DISTRICT_STOPS // max_stops, 1)).alias("district")
+    return ranked.withColumn("round", (number + 1).cast("int")).groupBy(district).applyInPandas(
+        _plan_district, "address string, last_id long, lat double, lng double, round int, stop int")
