@@ -92,8 +92,10 @@ def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Put all documents into 40 shards of equal counts that keep equal texts together."""
-    return balanced_shards.shard_documents(table(spark, tables_dir, "documents"), 40).select(
+    """Put all documents into 40 shards of equal counts that keep equal texts together, and
+    similar ones where there is room."""
+    docs = table(spark, tables_dir, "documents")
+    return balanced_shards.shard_documents(docs, 40, links=balanced_shards.similar_texts(docs)).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
