@@ -11,6 +11,9 @@ therefore holds at least one hash of the sketch, whatever its own length, and
 the search misses nothing. Documents that meet a sketch are then verified
 exactly by counting the shingles that they share with the item.
 
+An item of one to four words is a single shingle of all its words. Where there are such
+items, documents are also searched for all runs of as many words.
+
 A single pass reads the texts. It tests shingles against two bit maps of fixed
 size (sketch hashes and all item hashes); what passes is joined with the items'
 hashes, so false hits of the maps fall away. Neither items nor documents are
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from litterlens.llm.common import bit_map, keyed_texts, large_batches, on_map, without, written
 from litterlens.llm.shingles import (SHINGLE_WORDS, batches_by_size, distinct_shingles,
-                                     shingle_hashes, word_characters)
+                                     shingle_hashes, word_characters, word_hashes)
 
 
 def sketch_size(n_shingles: np.ndarray | int, threshold: float) -> np.ndarray:
@@ -41,14 +44,17 @@ def sketch_size(n_shingles: np.ndarray | int, threshold: float) -> np.ndarray:
 def item_shingles(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
                   threshold: float = 0.8) -> DataFrame:
     """One row per item and distinct shingle: ``item_id``, ``item_key``,
-    ``n_shingles``, ``hash`` and whether the hash belongs to the item's sketch.
-    Items without a word give no row."""
+    ``n_shingles``, ``hash``, whether the hash belongs to the item's sketch, and the
+    ``words`` of a shingle (fewer than five only in a shorter item). Items without a word
+    give no row."""
     kind = benchmark.schema[id_col].dataType.simpleString()
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_word = word_characters()
         for batch in large_batches(batches):
-            sets = distinct_shingles(batch["text"].to_pylist(), in_word)
+            texts = batch["text"].to_pylist()
+            sets = distinct_shingles(texts, in_word)
+            words = np.minimum(np.diff(word_hashes(texts, in_word)[1]), SHINGLE_WORDS)
             sizes = np.array([len(s) for s in sets])
             rows = np.repeat(np.arange(len(sets)), sizes)
             if len(rows):
@@ -56,11 +62,12 @@ def item_shingles(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(rows)), batch["text_key"].take(pa.array(rows)),
                      pa.array(sizes[rows]), pa.array(np.concatenate(sets).view(np.int64)),
-                     pa.array(place < sketch_size(sizes, threshold)[rows])],
-                    ["item_id", "item_key", "n_shingles", "hash", "in_sketch"])
+                     pa.array(place < sketch_size(sizes, threshold)[rows]), pa.array(words[rows])],
+                    ["item_id", "item_key", "n_shingles", "hash", "in_sketch", "words"])
 
     return keyed_texts(benchmark, id_col, text_col).distinct().mapInArrow(
-        expand, f"item_id {kind}, item_key long, n_shingles long, hash long, in_sketch boolean")
+        expand, f"item_id {kind}, item_key long, n_shingles long, hash long, in_sketch boolean, "
+                f"words long")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
@@ -76,6 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     """
     items = written(item_shingles(benchmark, item_id_col, item_text_col, threshold), "items")
     sketches, whole = bit_map(items.where("in_sketch"), "hash"), bit_map(items, "hash")
+    short = [r.words for r in items.where(F.col("words") < SHINGLE_WORDS).select("words").distinct().collect()]
     kind = docs.schema[id_col].dataType.simpleString()
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +91,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
         for batch in large_batches(batches):
             texts = batch["text"].to_pylist()
             for part in batches_by_size(texts):
-                found, text = _shared_shingles(texts[part], in_word, sketches, whole)
+                runs = [_shared_shingles(texts[part], in_word, sketches, whole)] + [
+                    _short_runs(texts[part], in_word, whole, n) for n in short]
+                found, text = (np.concatenate(column) for column in zip(*runs))
                 if len(found):
                     rows = pa.array(text + part.start)
                     yield pa.RecordBatch.from_arrays(
@@ -113,8 +123,20 @@ def _shared_shingles(texts: list[str | None], in_word: np.ndarray, sketches: np.
     return hashes[hits[met[text]]], text[met[text]]
 
 
+def _short_runs(texts: list[str | None], in_word: np.ndarray, whole: np.ndarray,
+                n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``n`` words that may be an item, once for each text, and the place of
+    their text."""
+    hashes, bounds = shingle_hashes(texts, in_word, n)
+    hits = np.flatnonzero(on_map(whole, hashes))
+    text = np.searchsorted(bounds, hits, side="right") - 1
+    pairs = np.unique(np.rec.fromarrays([hashes[hits], text]))
+    return pairs["f0"], pairs["f1"]
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
+    """``docs`` without the documents that contain a benchmark item, however short: leave
+    items such as single words out of ``benchmark`` unless every text with them is to go."""
     leaks = find_leaks(docs, benchmark, threshold, id_col, text_col)
     return without(docs, leaks.select(F.col("doc_id").alias("id"), "text_key"), id_col, text_col)
