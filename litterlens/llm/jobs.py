@@ -56,10 +56,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     all spans with those that ownership adds."""
     found = secret_scan.scan_secrets(table(spark, tables_dir, "documents"))
     base = F.filter("found", lambda s: s["kind"] < 3)
-    count = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-             for k, name in enumerate(secret_scan.KINDS[:3])]
+
+    def count(kind):
+        # One parameter only: Spark passes the place in the list as a second one.
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
-        "doc_id", *count, F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        "doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(secret_scan.KINDS[:3])),
+        F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("found")).alias("spans"),
         F.size(F.filter("found", lambda s: s["live"])).cast("long").alias("n_live"))
 

@@ -9,7 +9,7 @@ import time
 import pytest
 
 import corpus_pipeline
-from litterlens.llm import language_id, secret_scan, warc
+from litterlens.llm import jobs, language_id, secret_scan, warc
 
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=%s\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n"
 
@@ -64,3 +64,12 @@ def test_secret_places_equal_a_plain_search(spark):
         want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
         want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
         assert sorted((s.start, s.kind, s.end) for s in found[k]) == sorted(want)
+
+
+def test_secrets_are_counted_by_kind(spark, scratch):
+    # All values are made up for this test.
+    text = f"{'0f1e2d3c' * 2} {'9a8b7c6d' * 2} password=Zz-Yy-Xx-Ww-1 AKIA{'Q7' * 8}"
+    spark.createDataFrame([(1, text, "s"), (2, None, "s")], "doc_id long, text string, source string").write.parquet(
+        f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in jobs.secret_spans(spark, scratch).collect()}
+    assert found == {1: (1, 1, 2), 2: (0, 0, 0)}
