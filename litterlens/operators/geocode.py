@@ -94,15 +94,20 @@ def _nearest(points: DataFrame, gazetteer: DataFrame, radius_m: float) -> DataFr
     parts = F.coalesce("parts", F.lit(1))
     placed = placed.join(F.broadcast(crowded), ["band", "cell"], "left").withColumn(
         "part", F.pmod(F.xxhash64("id"), parts))
-    places = _copied_places(gazetteer, radius_m).join(F.broadcast(crowded), ["band", "cell"], "left").withColumn(
+    # Of places at the same spot only the lowest id can be chosen.
+    spots = gazetteer.groupBy("latitude", "longitude").agg(F.min("place_id").alias("place_id"))
+    places = _copied_places(spots, radius_m).join(F.broadcast(crowded), ["band", "cell"], "left").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    # Candidate pairs carry only ids and the distance.
-    pairs = placed.join(places.drop("parts"), ["band", "cell", "part"]).select(
-        "id", "place_id", haversine_m(F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lng"))
-        .alias("distance_m"))
-    return (pairs.filter(F.col("distance_m") <= F.lit(float(radius_m))).groupBy("id")
-            .agg(F.min(F.struct("distance_m", "place_id")).alias("b"))
-            .select("id", "b.place_id", "b.distance_m"))
+    # Pairs of a report and a place can be far more than either, so they are never sorted
+    # or shuffled: a running minimum for each report is all that a task keeps of them. It
+    # holds a number only, so the place at that distance is looked up in a second pass.
+    distance = haversine_m(F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lng"))
+    places, near = places.drop("parts"), ["band", "cell", "part"]
+    least = (placed.join(places, near).select("id", distance.alias("distance_m"))
+             .filter(F.col("distance_m") <= F.lit(float(radius_m)))
+             .groupBy("id").agg(F.min("distance_m").alias("distance_m")))
+    return (placed.join(least, "id").join(places, near).filter(distance == F.col("distance_m"))
+            .groupBy("id").agg(F.min("place_id").alias("place_id"), F.min("distance_m").alias("distance_m")))
 
 
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame,
