@@ -80,3 +80,13 @@ def test_a_crowded_square_is_spread_over_tasks(spark):
     got = {r.id: r.place_id for r in crowded.collect()}
     assert {i: p for i, p in got.items() if i % 3 == 0} == dict.fromkeys(range(0, 3000, 3), 1)
     assert {p for i, p in got.items() if i % 3} == {4}
+
+
+def test_pairs_of_reports_and_places_are_not_sorted(spark):
+    """Every report of a town may be near every place: what is sorted or shuffled grows
+    with the reports and places, not with their pairs."""
+    places = spark.range(300).selectExpr("id as place_id", "48.0 + id * 1e-6 as latitude", "2.0 as longitude")
+    points = spark.range(2000).selectExpr("id", "48.0 + id * 1e-7 as latitude", "2.0 as longitude")
+    found = geocode._nearest(points, places, 250.0)
+    assert {r.id: r.place_id for r in found.collect() if r.id % 10 == 2} == {i: i // 10 for i in range(2, 2000, 10)}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
