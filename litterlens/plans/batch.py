@@ -277,8 +277,8 @@ def nightly_run(tables: Tables, store: ReportStore, as_of: datetime) -> DataFram
     current = _write_current(edits.current_state(
         stored_rows(tables, store), _edits_in_time(labels, store, "label_seq"),
         _edits_in_time(places, store, "place_seq")), store)
-    dashboard_refresh(current, store, as_of)
-    map_refresh(current, store, as_of)
+    dashboard_refresh(current, store, as_of, snapshot=True)
+    map_refresh(current, store, as_of, snapshot=True)
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     manual = F.col("manual_label")
     after = current.groupBy("source").agg(
@@ -302,12 +302,14 @@ def _classified_snapshot(images: DataFrame, store: ReportStore, name: str) -> Da
     return images.sparkSession.read.parquet(path)
 
 
-def dashboard_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataFrame:
+def dashboard_refresh(images: DataFrame, store: ReportStore, as_of: datetime,
+                      snapshot: bool = False) -> DataFrame:
     """Every dashboard dataset from one snapshot, each written as its own table
     inside one refresh folder; the manifest is written last, so a refresh is
-    visible only once complete and replaces the previous one as a whole."""
+    visible only once complete and replaces the previous one as a whole.
+    ``snapshot`` tells that ``images`` is a written snapshot with its rule label."""
     spark = images.sparkSession
-    snap = _classified_snapshot(images, store, "dashboard_input")
+    snap = images if snapshot else _classified_snapshot(images, store, "dashboard_input")
     outputs = {
         "dashboard_kpis": dashboard.dashboard_kpis(snap, as_of),
         "stats_summary": dashboard.stats_summary(snap),
@@ -393,9 +395,10 @@ def map_layers(images: DataFrame, as_of: datetime, zoom: int = maps.DEFAULT_ZOOM
     return bounds, clusters, heat
 
 
-def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime) -> DataFrame:
+def map_refresh(images: DataFrame, store: ReportStore, as_of: datetime, snapshot: bool = False) -> DataFrame:
+    """Every map layer from one snapshot; ``snapshot`` as in ``dashboard_refresh``."""
     spark = images.sparkSession
-    snap = _classified_snapshot(images, store, "map_input")
+    snap = images if snapshot else _classified_snapshot(images, store, "map_input")
     bounds, clusters, heat = map_layers(snap, as_of)
     stamp_root = store.new_snapshot("map_marker")
     layers = {"marker_bounds": bounds, "marker_clusters": clusters, "heat_grid": heat}

@@ -155,3 +155,10 @@ def test_tables_written_without_a_list_of_batches_are_found(spark, scratch):
     store = ReportStore(spark, os.path.join(scratch, "store"))
     store.write_batch("t", spark.range(2), "new")
     assert store.read_table("t").groupBy("_batch").count().collect() and store.read_table("t").count() == 5
+
+
+def test_nightly_run_publishes_from_its_one_snapshot(spark, tiny_dir, scratch):
+    jobs.nightly_run(spark, tiny_dir, store_root=scratch)
+    store = ReportStore(spark, scratch)
+    assert store.latest_snapshot("dashboard_marker") and store.latest_snapshot("map_marker")
+    assert not {"dashboard_input", "map_input"} & set(store.names(f"{scratch}/snapshots"))
