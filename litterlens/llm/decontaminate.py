@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litterlens.llm.common import bit_map, keyed_texts, large_batches, on_map, without, written
-from litterlens.llm.shingles import (SHINGLE_WORDS, batches_by_size, distinct_shingles,
-                                     shingle_hashes, word_characters, word_hashes)
+from litterlens.llm.shingles import (SHINGLE_WORDS, SLICE_BYTES, distinct_shingles, shingle_hashes,
+                                     text_slices, word_characters, word_hashes)
 
 
 def sketch_size(n_shingles: np.ndarray | int, threshold: float) -> np.ndarray:
@@ -89,10 +89,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_word = word_characters()
         for batch in large_batches(batches):
-            texts = batch["text"].to_pylist()
-            for part in batches_by_size(texts):
-                runs = [_shared_shingles(texts[part], in_word, sketches, whole)] + [
-                    _short_runs(texts[part], in_word, whole, n) for n in short]
+            for part, texts in text_slices(batch["text"], SLICE_BYTES):
+                runs = [_shared_shingles(texts, in_word, sketches, whole)] + [
+                    _short_runs(texts, in_word, whole, n) for n in short]
                 found, text = (np.concatenate(column) for column in zip(*runs))
                 if len(found):
                     rows = pa.array(text + part.start)

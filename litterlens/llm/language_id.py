@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litterlens.llm.common import keyed_texts, large_batches, without
-from litterlens.llm.shingles import batches_by_size
+from litterlens.llm.shingles import SLICE_BYTES, text_slices
 
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 20_000
 UNKNOWN = "und"
@@ -210,14 +210,14 @@ def identify(docs: DataFrame, trees: Trees, id_col: str = "doc_id",
             n = batch.num_rows
             best, share, rate = np.full(n, len(names) - 1), np.zeros(n), np.full(n, np.nan)
             rows = np.flatnonzero(batch["readable"].to_numpy(zero_copy_only=False))
-            texts = batch["text"].take(pa.array(rows)).to_pylist() if scorer else []
-            for part in batches_by_size(texts):
-                bits = scorer.bits(texts[part])
+            readable_texts = batch["text"].take(pa.array(rows if scorer else rows[:0]))
+            for part, texts in text_slices(readable_texts, SLICE_BYTES):
+                bits = scorer.bits(texts)
                 total = bits + trees.prior
                 at = rows[part]
                 best[at] = total.argmin(1)
                 share[at] = 1 / np.exp2(np.maximum(total.min(1)[:, None] - total, -1000)).sum(1)
-                size = np.array([len(t.encode("utf-8", "surrogatepass")) for t in texts[part]])
+                size = np.array([len(t.encode("utf-8", "surrogatepass")) for t in texts])
                 rate[at] = bits.min(1) / size
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["text_key"], pa.array(names[best].tolist(), pa.string()),

@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 
 from litterlens.llm.common import (bit_map, connected_groups, keyed_texts, large_batches,
                                     on_map, without, written)
-from litterlens.llm.shingles import batches_by_size, distinct, mix, shingle_hashes, word_characters
+from litterlens.llm.shingles import (SLICE_BYTES, distinct, mix, shingle_hashes, text_slices,
+                                     word_characters)
 
 BANDS, BAND_VALUES = 30, 6
 STEP = 20  # MinHash values compared between two looks at the posterior
@@ -84,11 +85,10 @@ def shingled(docs: DataFrame) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_word = word_characters()
         for batch in large_batches(batches):
-            texts = batch["text"].to_pylist()
-            for part in batches_by_size(texts):
-                hashes, bounds = shingle_hashes(texts[part], in_word)
+            for part, texts in text_slices(batch["text"], SLICE_BYTES):
+                hashes, bounds = shingle_hashes(texts, in_word)
                 filled = np.flatnonzero(np.diff(bounds))
-                keys, sizes = [None] * len(texts[part]), np.zeros(len(texts[part]), np.int64)
+                keys, sizes = [None] * len(texts), np.zeros(len(texts), np.int64)
                 values = [None] * len(keys)
                 if len(filled):
                     rows = signatures(hashes, np.append(bounds[filled], bounds[-1]), n_values)
@@ -253,9 +253,8 @@ def _verified(texts: DataFrame, classes: DataFrame, groups: DataFrame, threshold
         for batch in large_batches(batches):
             keys = batch["text_key"].to_numpy().view(np.uint64)
             batch = batch.take(pa.array(np.flatnonzero(on_map(wanted, keys))))
-            texts = batch["text"].to_pylist()
-            for part in batches_by_size(texts):
-                hashes, bounds = shingle_hashes(texts[part], in_word)
+            for part, texts in text_slices(batch["text"], SLICE_BYTES):
+                hashes, bounds = shingle_hashes(texts, in_word)
                 sets = [distinct(hashes[x:y]).tobytes() for x, y in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(part.start, len(sets)),

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 SHINGLE_WORDS = 5
+SLICE_BYTES = 300_000  # of texts that are worked on at once
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
