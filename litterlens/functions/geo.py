@@ -28,17 +28,6 @@ def mercator_cell(lat: Column, lng: Column, zoom: int, cell_px: float) -> tuple[
             F.floor(y / F.lit(float(cell_px))).cast("long"))
 
 
-def haversine_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
-                radius: float = EARTH_RADIUS_M) -> Column:
-    """Great-circle distance in metres on a sphere."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlmb = F.radians(lng2) - F.radians(lng1)
-    h = (F.pow(F.sin(dphi / 2), 2)
-         + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2))
-    return F.lit(2.0 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
 def dms_to_degrees(dms: Column, ref: Column, negative_ref: str) -> Column:
     """Degrees from an EXIF (degrees, minutes, seconds) array and hemisphere tag.
 

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litterlens.llm.common import keyed_texts, large_batches, written
+from litterlens.functions.batches import large_batches
+from litterlens.llm.common import keyed_texts, written
 from litterlens.llm.shingles import batches_by_size, shingle_hashes, word_characters
 
 BUCKETS = 4096

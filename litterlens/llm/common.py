@@ -3,10 +3,7 @@ tables and a distributed search for connected groups."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +22,6 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.xxhash64(text).alias("text_key"))
 
 
-def large_batches(batches: Iterator[pa.RecordBatch],
-                  least_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in batches of at least ``least_bytes``, whatever
-    number of rows the session puts into one; array operations on texts pay off
-    in bulk."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= least_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def written(df: DataFrame, kind: str) -> DataFrame:
     """``df`` written once as Parquet in the session's shared folder and read
     back, so that a lost executor never causes the work behind it to run again."""

@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litterlens.llm.common import bit_map, keyed_texts, large_batches, on_map, without, written
+from litterlens.functions.batches import large_batches
+from litterlens.llm.common import bit_map, keyed_texts, on_map, without, written
 from litterlens.llm.shingles import (SHINGLE_WORDS, SLICE_BYTES, distinct_shingles, shingle_hashes,
                                      text_slices, word_characters, word_hashes)
 

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litterlens.llm.common import keyed_texts, large_batches, without
+from litterlens.functions.batches import large_batches
+from litterlens.llm.common import keyed_texts, without
 from litterlens.llm.shingles import SLICE_BYTES, text_slices
 
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 20_000

@@ -29,7 +29,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litterlens.llm.common import keyed_texts, large_batches
+from litterlens.functions.batches import large_batches
+from litterlens.llm.common import keyed_texts
 from litterlens.llm.runs import distinct_runs, gather
 from litterlens.llm.shingles import mix, text_slices
 

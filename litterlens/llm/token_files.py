@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from litterlens.llm.common import keyed_texts, large_batches
+from litterlens.functions.batches import large_batches
+from litterlens.llm.common import keyed_texts
 from litterlens.llm.runs import distinct_runs, gather
 from litterlens.llm.shingles import text_slices
 

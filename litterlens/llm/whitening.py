@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litterlens.llm.common import large_batches, written
+from litterlens.functions.batches import large_batches
+from litterlens.llm.common import written
 
 GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 LARGEST = 2.0 ** 52 / GRID_STEPS  # numbers from here on have no exact place on the grid

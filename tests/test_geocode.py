@@ -90,3 +90,17 @@ def test_pairs_of_reports_and_places_are_not_sorted(spark):
     found = geocode._nearest(points, places, 250.0)
     assert {r.id: r.place_id for r in found.collect() if r.id % 10 == 2} == {i: i // 10 for i in range(2, 2000, 10)}
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_are_shuffled_once_by_their_cell(spark):
+    """However many places are near a report, it goes to its cell and comes back with the answer."""
+    gaz = spark.range(400).selectExpr(
+        "id as place_id", "48.0 + (id div 2) * 1e-5 as latitude", "2.0 + if(id % 2 = 0, 1e-5, -1e-5) as longitude",
+        *(f"cast(null as string) as {n}" for n in ("house_number", "suburb", "city", "town", "village", "postcode",
+                                                   "display_name")), "concat('road ', id) as road")
+    points = spark.range(1000).selectExpr("id", "48.0 + (id % 200) * 1e-5 as latitude",
+                                          "if(id < 900, 2.0, 3.0) as longitude")
+    found = geocode.reverse_geocode(points, gaz, 250.0)
+    got = {r.id: (r.place_id, r.address) for r in found.collect()}
+    assert got == {i: (i % 200 * 2, f"road {i % 200 * 2}") if i < 900 else (None, None) for i in range(1000)}
+    assert "hashpartitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
