@@ -41,6 +41,8 @@ from litterlens.llm.shingles import text_slices
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
 MOST_RUNS = 600_000  # distinct runs that a task remembers
+WORDS_AT_ONCE = 200  # encoded as one text
+_SPACE = "Ġ"  # how a byte-level vocabulary writes a space
 NO_ID = -(1 << 63)  # stands for a null document id
 _RARE_SPACES = "\t\v\f\r\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(
     map(chr, range(0x2000, 0x200B)))
@@ -115,21 +117,37 @@ class BatchEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.rare = np.zeros(0x110000, bool)
         self.rare[[ord(c) for c in _RARE_SPACES]] = True
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that start with a space
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _add(self, runs: list[bytes]) -> None:
-        """Encode runs not met before and remember their ids."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [run.decode("utf-32-le") for run in runs], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+    def _add(self, runs: list[str]) -> None:
+        """Encode runs not met before and remember their ids. Words after a single space
+        are encoded many at a time, and told apart by the tokens that start with a space."""
+        words = [r for r in runs if r[0] == " " and r.split() == [r[1:]]]
+        ids = self._ids(["".join(words[k:k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)])[0]
+        starts = np.flatnonzero(self.spaced[ids])
+        sizes = np.diff(np.append(starts, len(ids)))
+        if len(starts) == len(words):
+            alone = set(words)
+            others = [r for r in runs if r not in alone]
+        else:
+            words, others, ids, sizes = [], runs, ids[:0], sizes[:0]
+        more, more_sizes = self._ids(others)
         first = len(self.known)
-        self.known.update(zip(runs, range(first, first + len(runs))))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        self.known.update(zip(chain(words, others), range(first, first + len(runs))))
+        self.ids = np.concatenate([self.ids, ids, more])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate([sizes, more_sizes])))
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and their number by text."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts laid end to end, with their bounds."""
@@ -155,8 +173,8 @@ class BatchEncoder:
         cut[ends] = True
         starts = np.flatnonzero(cut[:-1])
         run, values, bounds = distinct_runs(codes, starts)
-        data, at = values.tobytes(), (bounds * 4).tolist()
-        runs = [data[a:b] for a, b in zip(at, at[1:])]
+        spelled, at = values.tobytes().decode("utf-32-le"), bounds.tolist()
+        runs = [spelled[a:b] for a, b in zip(at, at[1:])]
         new = [r for r in runs if r not in self.known]
         if len(self.known) + len(new) > MOST_RUNS:
             self._forget()
