@@ -9,9 +9,11 @@ d / (n + d) of a context with n followers of d kinds, that of a byte seen c
 times c / (n + d). A byte without any count costs the escapes and 8 bits. The
 language with the shortest code, its own frequency included, is the answer.
 
-Training takes a bounded sample of labelled texts; scoring reads every byte of
-every text. The trees become a few arrays, so that a batch of texts is scored
-with array look-ups.
+Training counts every byte of every labelled text; scoring reads every byte of
+every text. The trees stay small however much text there is: a run of bytes that
+makes up less than one part in ``PARTS`` of its language counts in its shorter
+context only. They become a few arrays, so that a batch of texts is scored with
+array look-ups.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from litterlens.functions.batches import large_batches
 from litterlens.llm.common import keyed_texts, without
 from litterlens.llm.shingles import SLICE_BYTES, text_slices
 
-SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 20_000
+PARTS = 1 << 20  # most runs of one length that a language's tree can hold
+COUNT_BYTES = 2_000_000  # of texts whose runs are counted at once
 UNKNOWN = "und"
 PLAIN_BITS = 8.0  # a byte; here a code is no shorter than the text itself
 LEAST_TEXTS = 20
@@ -58,40 +61,38 @@ def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def training_sample(docs: DataFrame, texts_per_language: int = SAMPLE_TEXTS, id_col: str = "doc_id",
-                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``lang`` and ``text`` of about ``texts_per_language`` labelled texts of each
-    language (all, if it has no more), drawn by a hash of the id. Of a text with more
-    than ``SAMPLE_CHARS`` characters that many are taken, from a hashed place on."""
-    text = docs[text_col]
-    known = docs.select(docs[lang_col].alias("lang"), text.alias("text"), docs[id_col].alias("id")).where(
+def training_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``lang`` and ``text`` of all labelled texts, whole."""
+    return docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0))
-    # One row per language goes to every task, so that texts are drawn where they are read.
-    counts = known.groupBy("lang").count().collect()
-    shares = docs.sparkSession.createDataFrame([(r["lang"], texts_per_language / r["count"]) for r in counts],
-                                               "lang string, share double")
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
-    start = F.pmod(F.xxhash64("id", F.lit(1)), spare + 1).cast("int") + 1
-    return (known.join(F.broadcast(shares), "lang").where(draw < F.col("share") * (1 << 30))
-            .select("lang", F.substring("text", start, SAMPLE_CHARS).alias("text")))
 
 
 def _count_runs(sample: DataFrame) -> pd.DataFrame:
-    """Counts of all runs of four bytes by language."""
+    """Counts of all runs of four bytes by language. Rare runs are counted together by
+    their last three bytes, and if these are rare too by the last two; ``size`` tells how
+    many bytes of a run are left."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in large_batches(batches):
-            table = pa.Table.from_batches([batch])
-            for lang in table["lang"].unique().to_pylist():
-                own = table.filter(pa.compute.equal(table["lang"], lang))["text"].to_pylist()
-                runs, n = np.unique(np.concatenate([_runs([t])[0] for t in own]),
-                                    return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(runs)), pa.array(runs.astype(np.int64)), pa.array(n)],
-                    ["lang", "run", "n"])
-
-    return (sample.mapInArrow(count, "lang string, run long, n long")
-            .groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas())
+            for lang in batch["lang"].unique().to_pylist():
+                own = batch.filter(pa.compute.equal(batch["lang"], lang))["text"]
+                for _, texts in text_slices(own, COUNT_BYTES):
+                    runs, n = np.unique(_runs(texts)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(runs)), pa.array(runs.astype(np.int64)), pa.array(n)],
+                        ["lang", "run", "n"])
+
+    sizes = sample.groupBy("lang").agg((F.sum(F.octet_length("text")) / PARTS).alias("least")).collect()
+    least = sample.sparkSession.createDataFrame(sizes, "lang string, least double")
+    runs = (sample.mapInArrow(count, "lang string, run long, n long")
+            .groupBy("lang", "run").agg(F.sum("n").alias("n"))
+            .join(F.broadcast(least), "lang").withColumn("size", F.lit(4)))
+    for size in (4, 3):
+        rare = (F.col("size") == size) & (F.col("n") < F.col("least"))
+        last = F.col("run").bitwiseAND(F.lit(256 ** (size - 1) - 1))
+        runs = (runs.select("lang", "least", "n", F.when(rare, last).otherwise(F.col("run")).alias("run"),
+                            F.when(rare, size - 1).otherwise(F.col("size")).alias("size"))
+                .groupBy("lang", "least", "size", "run").agg(F.sum("n").alias("n")))
+    return runs.select("lang", "size", "run", "n").toPandas()
 
 
 def _runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,16 +110,18 @@ def _runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_trees(counts: pd.DataFrame, texts: dict[str, int]) -> Trees:
-    """Turn counts of runs of four bytes into tables of code lengths. ``texts`` has
-    the number of labelled texts of each language."""
+    """Turn counts of runs of up to four bytes into tables of code lengths. ``texts``
+    has the number of labelled texts of each language."""
     languages = sorted(texts)
     column = counts["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy(np.int64)
-    run4, n4 = counts["run"].to_numpy(np.int64), counts["n"].to_numpy()
+    run, n, length = (counts[name].to_numpy(np.int64) for name in ("run", "n", "size"))
+    run3, run4 = run[length == 3], run[length == 4]
 
     def table(runs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Counts, context totals and kinds of followers for runs of ``size`` bytes."""
         seen = np.zeros((len(runs), len(languages)))
-        np.add.at(seen, (np.searchsorted(runs, run4 & (256 ** size - 1)), column), n4)
+        own = length >= size
+        np.add.at(seen, (np.searchsorted(runs, run[own] & (256 ** size - 1)), column[own]), n[own])
         context, place = np.unique(runs >> 8, return_inverse=True)
         total, kinds = np.zeros((2, len(context), len(languages)))
         np.add.at(total, place, seen)
@@ -134,7 +137,7 @@ def build_trees(counts: pd.DataFrame, texts: dict[str, int]) -> Trees:
 
     code1, _, _ = bits(*table(np.arange(256), 1), 8.0)
     code2, escape2, _ = bits(*table(np.arange(65536), 2), np.tile(code1, (256, 1)))
-    runs3 = np.unique(np.concatenate([run4 & 0xFFFFFF, run4 >> 8]))
+    runs3 = np.unique(np.concatenate([run3, run4 & 0xFFFFFF, run4 >> 8]))
     code3, escape, context = bits(*table(runs3, 3), code2[runs3 & 0xFFFF])
     escape_of2 = np.zeros((65536, len(languages)))
     escape_of2[context] = escape
@@ -151,7 +154,7 @@ def build_trees(counts: pd.DataFrame, texts: dict[str, int]) -> Trees:
 
 
 def train(sample: DataFrame, labelled: DataFrame, lang_col: str = "lang") -> Trees:
-    """Trees from a training sample; ``labelled`` gives the languages' frequencies."""
+    """Trees from the texts of ``sample``; ``labelled`` gives the languages' frequencies."""
     texts = dict(labelled.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect())
     counts = _count_runs(sample)
     return build_trees(counts, {k: n for k, n in texts.items() if k in set(counts["lang"])})
@@ -235,7 +238,7 @@ def code_bounds(docs: DataFrame, quantile: float = 0.99, margin: float = 1.5,
                 id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, float]:
     """The bits a byte up to which a text counts as written in a language.
 
-    Labelled texts that are held out are coded by trees that the others trained.
+    All labelled texts that are held out are coded by trees that all others trained.
     ``quantile`` of those recognised as their own language need no more than some
     length, and ``margin`` times that is the bound, since short texts and those with
     names, numbers or quotations take longer codes than most. A language with fewer
@@ -243,11 +246,14 @@ def code_bounds(docs: DataFrame, quantile: float = 0.99, margin: float = 1.5,
     """
     apart = held_out(docs[id_col])
     known = docs.where(~apart)
-    trees = train(training_sample(known, SAMPLE_TEXTS, id_col, text_col, lang_col), known, lang_col)
-    found = identify(training_sample(docs.where(apart), SAMPLE_TEXTS, id_col, text_col, lang_col),
+    trees = train(training_sample(known, text_col, lang_col), known, lang_col)
+    found = identify(training_sample(docs.where(apart), text_col, lang_col),
                      trees, "lang", "text").where(F.col("doc_id") == F.col("lang_pred"))
-    rates = found.groupBy("doc_id").agg(F.percentile("bits_per_byte", F.lit(quantile)).alias("rate"),
-                                        F.count(F.lit(1)).alias("texts"))
+    # Texts of equal length to a thousandth of a bit are counted first, so that the
+    # quantile needs a few thousand numbers, whatever the number of texts.
+    rates = (found.groupBy("doc_id", F.round("bits_per_byte", 3).alias("bits")).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("doc_id").agg(F.percentile("bits", F.lit(quantile), F.col("n")).alias("rate"),
+                                    F.sum("n").alias("texts")))
     return {r["doc_id"]: min(PLAIN_BITS, margin * r["rate"])
             for r in rates.where(F.col("texts") >= LEAST_TEXTS).collect()}
 

@@ -36,7 +36,7 @@ from litterlens.llm.shingles import mix, text_slices
 
 SPACE_MARK = "▁"
 _NEVER = np.iinfo(np.int32).max
-_CHARS, _WORDS = 2_500_000, 40_000  # taken at once
+_CHARS, _WORDS = 1_000_000, 40_000  # taken at once
 _SHIFT = np.uint64(44)
 _LONG = 200  # symbols from which a word gets an agenda of its own
 _MASK = (1 << 64) - 1

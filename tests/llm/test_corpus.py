@@ -195,11 +195,26 @@ def test_a_language_with_long_texts_only_is_learned(spark):
         (10 + i, " ".join(rng.choice(["kyv", "zhu", "wyk", "huzz"]) for _ in range(8000)), "long") for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     sample = language_id.training_sample(docs)
-    assert sample.agg(F.max(F.length("text"))).first()[0] == language_id.SAMPLE_CHARS
+    assert sample.agg(F.max(F.length("text"))).first()[0] == max(len(r[1]) for r in rows)
     found = language_id.identify(docs, language_id.train(sample, docs)).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {r[0]: r[2] for r in rows}
 
 
+def test_every_labelled_text_counts_and_rare_runs_keep_their_ends(spark, monkeypatch):
+    rows = [(i, "abcd" if i else "wxyz", "one") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def ends(size, text):
+        found = language_id._count_runs(language_id.training_sample(docs))
+        run = int.from_bytes(text.encode(), "big")
+        rows = found[(found["size"] >= size) & (found["run"] & (256 ** size - 1) == run)]
+        return int(rows["n"].sum())
+
+    assert (ends(4, "abcd"), ends(4, "wxyz")) == (2999, 1)
+    monkeypatch.setattr(language_id, "PARTS", 100)
+    assert (ends(4, "abcd"), ends(4, "wxyz"), ends(3, "xyz"), ends(2, "yz")) == (2999, 0, 0, 1)
+
+
 def test_texts_in_a_language_without_labels_are_dropped(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     has_label = (F.col("lang") != "es") & (F.col("doc_id") % 5 > 0)
